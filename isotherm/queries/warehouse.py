@@ -12,7 +12,7 @@ from isotherm.operators import stations
 from isotherm.plans.backfill import backfill
 from isotherm.plans.incremental import DailySummaryTable, ReadingsTable
 from isotherm.plans.star_schema import StarSchema
-from isotherm.queries.shared_sql import AS_READING_SQL, SUMMARY_SQL
+from isotherm.queries.shared_sql import AS_READING_SQL, CITY_DAYS_SQL, PLACE_OF_CITY_SQL, SUMMARY_SQL
 from isotherm.sources.inputs import load
 from isotherm.sources.tables import store
 from isotherm.workspace import new_folder
@@ -121,3 +121,11 @@ def star_schema_load(spark: SparkSession, data_dir: str, output_dir: str | None
     star = StarSchema(spark, output_dir or new_folder(spark, "star"))
     star.load(load(spark, data_dir, "observations"), load(spark, data_dir, "places"))
     return star.read()
+
+
+# The joined star schema without its location keys, whose values are arbitrary.
+DAILY_FACTS_SQL = f"""
+    SELECT city, day, strftime(day, '%Y%m%d')::INT AS date_key, place_id, country,
+           readings, mean_temp, low_temp, high_temp
+    FROM {CITY_DAYS_SQL} LEFT JOIN {PLACE_OF_CITY_SQL} USING (city)
+"""
