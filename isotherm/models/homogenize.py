@@ -40,23 +40,26 @@ def homogenize_series(observations: DataFrame, places: DataFrame, test: ShiftTes
     all later steps. A city without enough neighbours is returned unadjusted.
 
     A shift also shows, more faintly, in the comparisons of its neighbours. Each pass therefore
-    accepts only the clearest shift of a neighbourhood, corrects it and compares again.
+    accepts only the clearest new break of a neighbourhood, corrects that city and compares again.
+    No month can be a city's break twice, so the passes come to an end.
     """
     days = checkpoint(city_days(observations).select("city", "day", "mean_temp"))
     links = checkpoint(_baseline_links(days, places, test))
     differences = checkpoint(_monthly_differences(days, links, test))
 
-    found = shifts = checkpoint(_clearest_shifts(differences, links, test))
-    while not found.isEmpty():
-        differences = checkpoint(_corrected(differences, found))
-        found = checkpoint(_clearest_shifts(differences, links, test))
-        shifts = shifts.union(found)
+    steps = differences.select("city", "month_start", F.lit(0.0).alias("shift")).limit(0)
+    while True:
+        departures = checkpoint(_departures(differences, steps, test))
+        if departures.where(F.col("score").isNotNull()).isEmpty():
+            break
+        steps = steps.union(checkpoint(_remaining_steps(departures, _clearest_breaks(departures, links))))
 
     later_months = Window.partitionBy("city").orderBy(F.desc("month_start")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.groupBy("city", month_start("day").alias("month_start"))
-        .agg(F.count("*").alias("days_present"), F.avg("mean_temp").alias("raw_mean"))
-        .join(shifts, ["city", "month_start"], "left")
+        days.withColumn("month_start", month_start("day"))
+        .unionByName(steps, allowMissingColumns=True)
+        .groupBy("city", "month_start")
+        .agg(F.count("day").alias("days_present"), F.avg("mean_temp").alias("raw_mean"), F.sum("shift").alias("shift"))
         .withColumn("adjustment", F.coalesce(F.sum("shift").over(later_months), F.lit(0.0)))
         .withColumn("adjusted_mean", F.col("raw_mean") + F.col("adjustment"))
     )
@@ -84,68 +87,78 @@ def _monthly_differences(days: DataFrame, links: DataFrame, test: ShiftTest) ->
         .groupBy("city", "neighbour", month_start("day").alias("month_start"))
         .agg(F.median(F.col("mean_temp") - F.col("their_temp")).alias("difference"), F.count("*").alias("shared_days"))
         .where(F.col("shared_days") >= test.least_shared_days)
-        .select("city", "neighbour", "month_start", "difference", F.lit(False).alias("settled"))
+        .drop("shared_days")
     )
 
 
-def _clearest_shifts(differences: DataFrame, links: DataFrame, test: ShiftTest) -> DataFrame:
-    """``city``, ``month_start`` and ``shift`` of the steps that no neighbour has a clearer one than."""
-    steps = _best_steps(differences, test)
-    rivals = steps.select(F.col("city").alias("neighbour"), F.struct("score", "city").alias("rival"))
-    return (
-        steps.join(links.join(rivals, "neighbour").groupBy("city").agg(F.max("rival").alias("rival")), "city", "left")
-        .where(F.col("rival").isNull() | (F.struct("score", "city") > F.col("rival")))
-        .select("city", "month_start", "shift")
-    )
+def _departures(differences: DataFrame, steps: DataFrame, test: ShiftTest) -> DataFrame:
+    """How far each city's month lies from its baseline once the known ``steps`` are corrected on both sides.
+
+    ``segment`` is the month of the city's last known break, and ``score`` marks a possible new one.
+    """
+    month = F.col("month_start")
+    known = steps.groupBy("city").agg(F.collect_list(F.struct("month_start", "shift")).alias("own"))
 
+    def correction(name: str) -> Column:
+        later = F.filter(name, lambda step: step["month_start"] > month)
+        return F.coalesce(F.aggregate(later, F.lit(0.0), lambda total, step: total + step["shift"]), F.lit(0.0))
 
-def _best_steps(differences: DataFrame, test: ShiftTest) -> DataFrame:
-    """Each city's most significant step against its baseline, by a two-sample t-test at every month."""
+    segment = F.array_max(F.filter("own.month_start", lambda start: start <= month))
     usual = F.avg("difference").over(Window.partitionBy("city", "neighbour"))
     departures = (
-        differences.repartition("city")
+        differences.join(known.toDF("neighbour", "theirs"), "neighbour", "left")
+        .repartition("city")
+        .join(known, "city", "left")
+        .withColumn("difference", F.col("difference") + correction("own") - correction("theirs"))
         .withColumn("departure", F.col("difference") - usual)
-        .groupBy("city", "month_start", "settled")
+        .groupBy("city", "month_start", segment.alias("segment"))
         .agg(F.median("departure").alias("departure"), F.count("*").alias("compared"))
         .where(F.col("compared") >= test.least_baseline_places)
     )
-    by_month = Window.partitionBy("city").orderBy("month_start")
+    return departures.withColumn("score", _break_score(test))
 
-    def side(first: int, last: int) -> Column:
-        rows = by_month.rowsBetween(first, last)
-        months = F.count("departure").over(rows)
-        squares = F.var_pop("departure").over(rows) * months
-        return F.struct(months.alias("months"), F.avg("departure").over(rows).alias("mean"), squares.alias("squares"))
 
-    before, after, shift = F.col("before"), F.col("after"), F.col("shift")
-    variance = F.try_divide(before["squares"] + after["squares"], before["months"] + after["months"] - 2)
-    error = F.sqrt(variance * F.try_divide(before["months"] + after["months"], before["months"] * after["months"]))
-    return (
-        departures.withColumns({"before": side(Window.unboundedPreceding, -1), "after": side(0, Window.unboundedFollowing)})
-        .where(~F.col("settled") & (F.least(before["months"], after["months"]) >= test.least_months))
-        .withColumn("shift", after["mean"] - before["mean"])
-        .withColumn("score", F.abs(shift) / F.greatest(error, F.lit(1e-9)))
-        .where((F.col("score") >= test.least_score) & (F.abs(shift) >= test.least_degrees))
+def _break_score(test: ShiftTest) -> Column:
+    """The two-sample t statistic for splitting a segment just before this month; null unless significant."""
+    in_segment = Window.partitionBy("city", "segment").orderBy("month_start")
+    sides = in_segment.rowsBetween(Window.unboundedPreceding, -1), in_segment.rowsBetween(0, Window.unboundedFollowing)
+    before, after = (F.count("departure").over(side) for side in sides)
+    mean_before, mean_after = (F.avg("departure").over(side) for side in sides)
+    spread_before, spread_after = (F.var_pop("departure").over(side) for side in sides)
+
+    size = F.abs(mean_after - mean_before)
+    variance = F.try_divide(before * spread_before + after * spread_after, before + after - 2)
+    score = size / F.greatest(F.sqrt(variance * F.try_divide(before + after, before * after)), F.lit(1e-9))
+    long_enough = F.least(before, after) >= test.least_months
+    return F.when(long_enough & (size >= test.least_degrees) & (score >= test.least_score), score)
+
+
+def _clearest_breaks(departures: DataFrame, links: DataFrame) -> DataFrame:
+    """``city`` and ``new_break`` for the cities whose best break is clearer than that of any neighbour."""
+    best = (
+        departures.where(F.col("score").isNotNull())
         .groupBy("city")
-        .agg(F.max(F.struct("score", "month_start", "shift")).alias("best"))
-        .select("city", "best.*")
+        .agg(F.max(F.struct("score", "city", "month_start")).alias("best"))
+    )
+    rivals = links.join(best.toDF("neighbour", "rival"), "neighbour").groupBy("city").agg(F.max("rival").alias("rival"))
+    return (
+        best.join(rivals, "city", "left")
+        .where(F.col("rival").isNull() | (F.col("best") > F.col("rival")))
+        .select("city", F.col("best.month_start").alias("new_break"))
     )
 
 
-def _corrected(differences: DataFrame, shifts: DataFrame) -> DataFrame:
-    """The differences with each shifted city's earlier months raised to its later level.
+def _remaining_steps(departures: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The ``shift`` left at each break, old or new, of the cities that gain one.
 
-    The month of a shift is marked as settled and not tested again, so the passes come to an end.
+    The size of an old step was estimated as if the new one did not exist, and is put right here.
     """
-    month, step = F.col("month_start"), F.struct("month_start", "shift")
-
-    def correction(name: str) -> Column:
-        return F.when(month < F.col(name)["month_start"], F.col(name)["shift"]).otherwise(0.0)
-
+    segment = F.greatest("segment", F.when(F.col("month_start") >= F.col("new_break"), F.col("new_break")))
+    level_before = F.lag("level").over(Window.partitionBy("city").orderBy("start"))
     return (
-        differences.join(shifts.select("city", step.alias("own")), "city", "left")
-        .join(shifts.select(F.col("city").alias("neighbour"), step.alias("theirs")), "neighbour", "left")
-        .withColumn("difference", F.col("difference") + correction("own") - correction("theirs"))
-        .withColumn("settled", F.col("settled") | month.eqNullSafe(F.col("own.month_start")))
-        .select(differences.columns)
+        departures.join(breaks, "city")
+        .groupBy("city", segment.alias("start"))
+        .agg(F.avg("departure").alias("level"))
+        .select("city", F.col("start").alias("month_start"), (F.col("level") - level_before).alias("shift"))
+        .where(F.col("shift").isNotNull())
     )

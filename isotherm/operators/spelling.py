@@ -77,7 +77,11 @@ def _sharing_a_remnant(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
     Places that leave the same remnant by the same cuts are reached by the same edits, so only the
     first of them is kept. That bounds the places per remnant by the length of a name.
     """
-    index = _with_remnants(listed, "name").groupBy("remnant", "first_cut", "second_cut").agg(F.min("place").alias("place"))
+    index = (
+        _with_remnants(listed, "name")
+        .groupBy("remnant", F.length("name"), "first_cut", "second_cut")
+        .agg(F.min("place").alias("place"))
+    )
     typed = _with_remnants(misspelt, "typed_name").select("typed_name", "remnant")
     return balanced_join(typed, index.select("remnant", "place"), ["remnant"], ["typed_name"])
 

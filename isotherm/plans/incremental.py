@@ -55,14 +55,14 @@ class ReadingsTable:
 
     def merge(self, observations: DataFrame) -> None:
         """Insert new readings and update revised ones. Rows without a city or time are set aside."""
-        merge_no = (self._keyless.last_batch() or 0) + 1
-        self._keyless.append(observations.where(~has_city_and_time()), merge_no)
+        merge_no = (self._table.last_batch() or 0) + 1
+        self._keyless.batch(merge_no).replace(observations.where(~has_city_and_time()))
         changes = as_readings(observations.where(has_city_and_time()), "landed_at")
         self._table.merge(changes, lambda stored, new: self._newest(stored, new, merge_no), merge_no)
 
     def read(self) -> DataFrame:
         """The readings, with the ``action`` of the last merge on each: ``inserted``, ``updated`` or ``kept``."""
-        in_last_merge = F.col("merge_no") == (self._keyless.last_batch() or 0)
+        in_last_merge = F.col("merge_no") == self._table.last_batch()
         action = F.when(in_last_merge, F.col("action")).otherwise("kept")
         return self._table.read().select(*self._COLUMNS, action.alias("action"))
 

@@ -132,10 +132,14 @@ class SlicedTable(VersionedFolder):
         version = self.require()
         return self._read_slices(version, version.notes["slices"])
 
+    def last_batch(self) -> int | None:
+        """The number of the last batch that was merged."""
+        current = self.current()
+        return current.notes["batch"] if current else None
+
     def has_applied(self, batch: int) -> bool:
         """Whether this batch, or a later one, has been merged."""
-        current = self.current()
-        last = current.notes["batch"] if current else None
+        last = self.last_batch()
         return last is not None and batch <= last
 
     def merge(
@@ -151,13 +155,14 @@ class SlicedTable(VersionedFolder):
         current = self.current()
         stored, untouched = changes.limit(0), {}
         if current is not None:
+            batch = current.notes["batch"] if batch is None else batch
             touched = {str(row[0]) for row in changes.select(self._slice).distinct().collect()}
             if not touched:
+                self.publish(lambda _: {**current.notes, "batch": batch})
                 return
             slices = current.notes["slices"]
             stored = self._read_slices(current, sorted(touched & slices.keys()))
             untouched = {name: folder for name, folder in slices.items() if name not in touched}
-            batch = current.notes["batch"] if batch is None else batch
 
         def write(folder: str) -> dict:
             merged = combine(stored, changes).select("*", self._slice)

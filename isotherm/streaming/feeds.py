@@ -39,7 +39,7 @@ class FeedWarehouse(StreamJob):
     """
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        return [self._sink("events", events, self._write, reduce=lambda batch: batch.distinct())]
+        return [self._sink("events", events, self._write)]
 
     def result(self) -> DataFrame:
         """The warehouse: ``event_id``, ``feed`` and the record of each accepted event."""
@@ -63,7 +63,7 @@ class FeedWarehouse(StreamJob):
             same_span = lake.read().where(F.col("published_at").between(wall_time(earliest), wall_time(latest)))
             events = events.join(same_span, "event_id", "left_anti")
         accepted = F.col("reason").isNull()
-        with persisted(judge_events(_with_feed_restored(lake.append(events, batch)))) as judged:
+        with persisted(judge_events(_with_feed_restored(lake.append(events.distinct(), batch)))) as judged:
             self._log("warehouse").append(judged.where(accepted).select("event_id", "feed", "record.*"), batch)
             self._log("quarantine").append(judged.where(~accepted).drop("record"), batch)
 

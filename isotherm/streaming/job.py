@@ -1,12 +1,12 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.sources.tables import BatchLog, SlicedTable
-from isotherm.workspace import checkpoint
+from isotherm.workspace import persisted
 
 
 class StreamJob:
@@ -48,25 +48,43 @@ class StreamJob:
         return SlicedTable(self.spark, f"{self.folder}/{name}", slice_by)
 
     def _sink(
-        self,
-        name: str,
-        stream: DataFrame,
-        write: Callable[[DataFrame, int], object],
-        mode: str = "append",
-        reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        self, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Start a query that hands ``reduce(batch)`` and the batch's number to ``write``."""
+        """Start a query that hands each batch and its number to ``write``."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-
-        def write_batch(batch: DataFrame, number: int) -> None:
-            # Spark saves a query's state as the batch is read, so it must be read to the end even
-            # if the output has it already. The checkpoint also lets ``write`` use it several times.
-            write(checkpoint(reduce(batch)), number)
-
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.folder}/progress/{name}")
             .trigger(**trigger)
-            .foreachBatch(write_batch)
+            .foreachBatch(write)
             .start()
         )
+
+    def _append(self, name: str, stream: DataFrame) -> StreamingQuery:
+        """Start a query that appends a stream to the log of that name."""
+        log = self._log(name)
+
+        def write(rows: DataFrame, batch: int) -> None:
+            if log.batch(batch).current():
+                drain(rows)
+            else:
+                log.append(rows, batch)
+
+        return self._sink(name, stream, write)
+
+    def _upsert(self, name: str, aggregates: DataFrame, table: SlicedTable, key: Sequence[str]) -> StreamingQuery:
+        """Start a query that keeps the latest value of each streaming aggregate in a table."""
+
+        def write(rows: DataFrame, batch: int) -> None:
+            if table.has_applied(batch):
+                drain(rows)
+            else:
+                with persisted(rows):
+                    table.upsert(rows, key, batch)
+
+        return self._sink(name, aggregates, write, "update")
+
+
+def drain(batch: DataFrame) -> None:
+    """Read a batch that the output has already. Spark saves a query's state only as its batch is read."""
+    batch.write.format("noop").mode("append").save()

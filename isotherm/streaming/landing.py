@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.sources.landing import records_in, unreadable_in, without_record_text
 from isotherm.streaming.job import StreamJob
+from isotherm.workspace import persisted
 
 
 class LandingLoad(StreamJob):
@@ -23,5 +24,6 @@ class LandingLoad(StreamJob):
         return self._log("unreadable").read()
 
     def _write(self, lines: DataFrame, batch: int) -> None:
-        self._log("records").append(records_in(lines, "file_name", "source"), batch)
-        self._log("unreadable").append(unreadable_in(lines), batch)
+        with persisted(lines):
+            self._log("records").append(records_in(lines, "file_name", "source"), batch)
+            self._log("unreadable").append(unreadable_in(lines), batch)

@@ -20,10 +20,7 @@ class DistinctReadings(StreamJob):
 
     def start(self, observations: DataFrame) -> list[StreamingQuery]:
         distinct = as_readings(on_time_observations(observations), "event_time").dropDuplicates().drop("event_time")
-        return [
-            self._sink("readings", distinct, self._log("readings").append),
-            self._sink("diverted", observations.where(~is_on_time()), self._log("diverted").append),
-        ]
+        return [self._append("readings", distinct), self._append("diverted", observations.where(~is_on_time()))]
 
     def result(self) -> DataFrame:
         return self._log("readings").read()
@@ -46,7 +43,7 @@ class DailySummary(StreamJob):
             .withColumn("day", day_of(from_instant(F.col("window.start"))))
             .drop("window")
         )
-        return [self._sink("days", days, lambda rows, batch: self._days().upsert(rows, ["day", "on_time"], batch), "update")]
+        return [self._upsert("days", days, self._days(), ["day", "on_time"])]
 
     def result(self) -> DataFrame:
         return self._days().read().where("on_time").select("day", "readings", *summary_of_tally())
@@ -66,13 +63,14 @@ class _BestRows(StreamJob):
     """
 
     def start(self, observations: DataFrame) -> list[StreamingQuery]:
-        return [self._sink("best", self._candidates(observations), self._write, reduce=self._best)]
+        return [self._sink("best", self._candidates(observations), self._write)]
 
     def result(self) -> DataFrame:
         return self._rows().read()
 
-    def _write(self, challengers: DataFrame, batch: int) -> None:
-        self._rows().merge(challengers, lambda stored, new: self._best(stored.unionByName(new)), batch)
+    def _write(self, candidates: DataFrame, batch: int) -> None:
+        with persisted(self._best(candidates)) as challengers:
+            self._rows().merge(challengers, lambda stored, new: self._best(stored.unionByName(new)), batch)
 
     def _candidates(self, observations: DataFrame) -> DataFrame:
         raise NotImplementedError

@@ -39,7 +39,7 @@ class FailureRate(StreamJob):
             .agg(*[figure.alias(name) for name, figure in figures.items()])
             .select(from_instant(F.col("window.start")).alias("window_start"), *figures)
         )
-        return [self._sink("windows", windows, lambda rows, batch: self._windows().upsert(rows, ["window_start"], batch), "update")]
+        return [self._upsert("windows", windows, self._windows(), ["window_start"])]
 
     def result(self) -> DataFrame:
         return self._windows().read()
@@ -49,7 +49,11 @@ class FailureRate(StreamJob):
 
 
 class LookupOutcomes(StreamJob):
-    """Writes for each lookup, once its ``deadline`` has passed, whether it was answered, failed or is overdue."""
+    """Writes for each lookup whether it was answered, failed or is overdue.
+
+    That is settled once both streams have moved past its ``deadline``. After a restart, each of
+    them must deliver a row or a heartbeat before time moves on.
+    """
 
     deadline = "10 minutes"
 
@@ -69,7 +73,7 @@ class LookupOutcomes(StreamJob):
             .agg(F.count("reply_to").alias("replies"), F.min("accepted_at").alias("answered_at"))
             .select("request_id", "replies", "answered_at", outcome.alias("outcome"))
         )
-        return [self._sink("outcomes", outcomes, self._log("outcomes").append)]
+        return [self._append("outcomes", outcomes)]
 
     def result(self) -> DataFrame:
         return self._log("outcomes").read()

@@ -10,8 +10,8 @@ from isotherm.operators.series import along_series, is_plausible
 from isotherm.records import FREEZING
 from isotherm.sources.tables import SlicedTable
 from isotherm.streaming.event_time import after_watermark, on_time_observations
-from isotherm.streaming.job import StreamJob
-from isotherm.workspace import session_setting
+from isotherm.streaming.job import StreamJob, drain
+from isotherm.workspace import persisted, session_setting
 
 
 def _plausible_on_time(observations: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ class FrostEpisodes(StreamJob):
         )
         # Each task then merges its own readings into episodes, so a busy city shuffles only a few rows.
         with session_setting(self.spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-            return [self._sink("episodes", episodes, self._log("episodes").append)]
+            return [self._append("episodes", episodes)]
 
     def result(self) -> DataFrame:
         return self._log("episodes").read()
@@ -79,13 +79,19 @@ class HeatAlerts(StreamJob):
 
     def _write(self, signals: DataFrame, batch: int) -> None:
         last_changes = self._last_changes()
-        if last_changes.has_applied(batch):
-            return
+        with persisted(signals):
+            drain(signals)
+            logged = self._log("alerts").append(self._changes(signals), batch)
+        last_changes.merge(logged, _latest_per_city, batch)
+
+    def _changes(self, signals: DataFrame) -> DataFrame:
+        """The signals that differ from the one before them, starting from the alerts that are on."""
         timeline = signals.withColumn("is_new", F.lit(True))
-        if last_changes.current() is not None:
+        if self._last_changes().current() is not None:
             timeline = timeline.unionByName(self.active().withColumn("is_new", F.lit(False)))
-        changes = along_series(timeline, 1, lambda window: {"before": F.lag("alert", 1, "cleared").over(window)}).where(
-            F.col("is_new") & (F.col("alert") != F.col("before"))
-        )
-        logged = self._log("alerts").append(changes.select(signals.columns), batch)
-        last_changes.merge(logged, lambda stored, new: keep_greatest(stored.unionByName(new), ["city"], ["timestamp"]), batch)
+        compared = along_series(timeline, 1, lambda window: {"before": F.lag("alert", 1, "cleared").over(window)})
+        return compared.where(F.col("is_new") & (F.col("alert") != F.col("before"))).select(signals.columns)
+
+
+def _latest_per_city(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return keep_greatest(stored.unionByName(new), ["city"], ["timestamp"])

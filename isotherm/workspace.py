@@ -37,11 +37,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor.
+
+    They are written as Parquet rather than by ``DataFrame.checkpoint``. Later steps can then skip
+    columns, and are planned on the true size instead of an estimate that grows with every join.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

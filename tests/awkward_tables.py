@@ -17,11 +17,11 @@ NAMES = [
     "Alba",
     "alba",
     " Alba ",
-    "Alba ",
+    "Alba\u00a0",
     "Brin",
     "Cova",
-    "Dún & Co",
-    "Dún & Co",
+    "D\u00fan & Co",
+    "Du\u0301n & Co",
     'Camp "E", Old Town',
     "two\nlines",
     "two\r\nlines\r",

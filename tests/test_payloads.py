@@ -12,7 +12,7 @@ def test_each_event_is_accepted_or_has_a_reason(spark):
     cases = {
         ("json", record_text(city=" Alba ")): "Alba",
         ("csv", f'{TIME},2,n/a,,1,2,"Camp ""E"", Old\nTown"'): 'Camp "E", Old\nTown',
-        ("csv", f'"{TIME}","2",,,,,Alba \r\n'): "Alba ",
+        ("csv", f'"{TIME}","2",,,,,Alba\u00a0\r\n'): "Alba\u00a0",
         ("xml", f"<obs>{XML}<city> D&#250;n &amp; Co </city></obs>"): "Dún & Co",
         ("xml", f'<?xml version="1.0"?>\n<obs id="1">\n {XML}\n <city><![CDATA[</obs>]]></city><wind/></obs>\n'): "</obs>",
         ("json", record_text() + ","): "malformed",

@@ -188,7 +188,7 @@ def test_lookup_outcomes_wait_for_replies_across_restarts(rig):
     too_late = deadline + datetime.timedelta(microseconds=1)
     job = rig.deliver(
         LookupOutcomes,
-        lookup_requests=[],
+        lookup_requests=[{"requested_at": later}],
         api_responses=[reply(2, 2, received_at=deadline), reply(4, received_at=too_late), reply(9, 2, received_at=later)],
     )
     assert sorted(job.result().collect()) == [
