@@ -51,16 +51,13 @@ def bounding_box() -> Column:
     return F.struct(_per_axis(F.min).alias("low"), _per_axis(F.max).alias("high"))
 
 
-def cells_near(box: Column, reach_km: float, side_km: float) -> Column:
-    """An array of all cells that could hold a point within ``reach_km`` of a box."""
-
-    def span(axis: str) -> Column:
-        return F.sequence(F.floor((box["low"][axis] - reach_km) / side_km), F.floor((box["high"][axis] + reach_km) / side_km))
-
-    def column(x: Column, y: Column) -> Column:
-        return F.transform(span("z"), lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
-
-    return F.flatten(F.transform(span("x"), lambda x: F.flatten(F.transform(span("y"), lambda y: column(x, y)))))
+def with_cells_near(rows: DataFrame, name: str, box: Column, reach_km: float, side_km: float) -> DataFrame:
+    """Each row once for every cell, added as ``name``, that could hold a point within ``reach_km`` of its box."""
+    columns = rows.columns
+    for axis in AXES:
+        first, last = (F.floor(end / side_km) for end in (box["low"][axis] - reach_km, box["high"][axis] + reach_km))
+        rows = rows.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    return rows.select(*columns, _per_axis(lambda axis: F.col(f"cell_{axis}")).alias(name))
 
 
 def _length(component: Callable[[str], Column]) -> Column:

@@ -39,25 +39,24 @@ def answer_from_history(lookups: DataFrame, observations: DataFrame, max_age_hou
     blocks of ``max_age_hours``, each of which starts with the best reading of the block before.
     """
     max_age = max_age_hours * HOUR
-    at, block = F.col("at"), block_of(F.col("at"), max_age)
-    requests = lookups.where(is_by_city()).select(
-        "request_id", "requested_at", normalized("city_text").alias("name"), to_micros(F.col("requested_at")).alias("at")
-    )
-    readings = (
-        observations.dropna(subset=["city", "timestamp", "temp"])
-        .select(
-            normalized("city").alias("name"),
-            to_micros(F.greatest("timestamp", "landed_at")).alias("at"),
-            F.struct("timestamp", "landed_at", "temp").alias("reading"),
-        )
-        .withColumn("at", F.explode(F.array(at, (block + 1) * max_age)))
-        .withColumn("block", block)
-    )
-    moments = requests.where(F.col("name") != "").select("name", "at", block.alias("block"), F.lit(True).alias("asked"))
+    at, block = F.col("at"), F.col("block")
+    asked_at = to_micros(F.col("requested_at")).alias("at")
+    known_at = to_micros(F.greatest("timestamp", "landed_at")).alias("at")
+    reading = F.struct("timestamp", "landed_at", "temp").alias("reading")
+
+    requests = lookups.where(is_by_city()).withColumn("name", normalized("city_text"))
+    requests = requests.select("request_id", "requested_at", "name", asked_at)
+    moments = requests.where(F.col("name") != "").select("name", at, block_of(at, max_age).alias("block"))
+    readings = observations.dropna(subset=["city", "timestamp", "temp"]).withColumn("name", normalized("city"))
+    wanted_blocks = moments.select("name", F.explode(F.array(block - 1, block)).alias("block")).distinct()
     so_far = Window.partitionBy("name", "block").orderBy("at")
     answers = (
-        readings.join(moments.select("name", "block").distinct(), ["name", "block"], "left_semi")
-        .unionByName(moments, allowMissingColumns=True)
+        readings.select("name", known_at, reading)
+        .withColumn("block", block_of(at, max_age))
+        .join(wanted_blocks, ["name", "block"], "left_semi")
+        .withColumn("block", F.explode(F.array(block, block + 1)))
+        .withColumn("at", F.greatest(at, block * max_age))
+        .unionByName(moments.withColumn("asked", F.lit(True)), allowMissingColumns=True)
         .groupBy("name", "block", "at")
         .agg(F.max("reading").alias("reading"), F.max("asked").alias("asked"))
         .withColumn("reading", F.max("reading").over(so_far))

@@ -26,15 +26,17 @@ def place_means(observations: DataFrame, places: DataFrame, period: Column, *col
     return means.join(place_of_city(places, *columns), "city")
 
 
-def _zone_names(spark: SparkSession) -> list[str]:
-    """The IANA zone names that this Spark installation can convert to."""
-    convertible = spark._jvm.java.lang.String.join(" ", spark._jvm.java.time.ZoneId.getAvailableZoneIds()).split()
-    return sorted(name for name in convertible if not name.startswith("SystemV/"))
+def _is_known_zone(spark: SparkSession, column: str) -> Column:
+    """Whether a column holds an IANA zone name that this Spark installation can convert to."""
+    java = spark._jvm.java
+    convertible = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    names = ", ".join(f"'{name}'" for name in sorted(convertible) if not name.startswith("SystemV/"))
+    return F.expr(f"{column} IN ({names})")
 
 
 def local_day_summary(observations: DataFrame, places: DataFrame) -> DataFrame:
     """The temperature summary by each place's own calendar day. Rows without a known zone use UTC."""
-    zones = place_of_city(places, "time_zone").where(F.col("time_zone").isin(_zone_names(places.sparkSession)))
+    zones = place_of_city(places, "time_zone").where(_is_known_zone(places.sparkSession, "time_zone"))
     readings = as_readings(observations.where(F.col("timestamp").isNotNull()))
     zoned = balanced_join(readings, zones.withColumnRenamed("city", "location"), ["location"], ["date_time"], "left")
     local_day = day_of(in_zone(F.col("date_time"), F.coalesce("time_zone", F.lit("UTC"))))
@@ -70,23 +72,26 @@ def neighbour_check(
     day = day_of("timestamp").alias("day")
     means = checkpoint(place_means(observations, places, day, "place_id", "latitude", "longitude").drop("city"))
     reporting = means.select("place_id", "latitude", "longitude").distinct()
-    links = (
-        places_within(reporting, reporting, radius_km)
-        .select("place_id", F.col("place.place_id").alias("checked_id"))
-    )
+    links = places_within(reporting, reporting, radius_km).select(F.col("place_id").alias("from_id"), "place.place_id")
     # Every place is linked to itself, which brings its own mean into the same group as its neighbours'.
-    own = F.col("place_id") == F.col("checked_id")
+    own, mean = F.col("own"), F.col("mean_temp")
+    group = Window.partitionBy("place_id", "day").orderBy(own, mean)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_middle = ~own & (F.abs(2 * F.col("rank") - F.col("neighbours") - 1) <= 1)
     return (
-        means.join(links, "place_id")
-        .groupBy("checked_id", "day")
+        means.withColumnRenamed("place_id", "from_id")
+        .join(links, "from_id")
+        .withColumn("own", F.col("from_id") == F.col("place_id"))
+        .withColumns({"rank": F.row_number().over(group), "neighbours": F.count_if(~own).over(whole_group)})
+        .where((F.col("neighbours") >= least_neighbours) & (own | in_middle))
+        .groupBy("place_id", "day")
         .agg(
-            F.max(F.when(own, F.col("mean_temp"))).alias("day_mean"),
-            F.count_if(~own).alias("neighbours"),
-            F.median(F.when(~own, F.col("mean_temp"))).alias("neighbour_median"),
+            F.max(F.when(own, mean)).alias("day_mean"),
+            F.max("neighbours").alias("neighbours"),
+            F.avg(F.when(~own, mean)).alias("neighbour_median"),
         )
-        .where(F.col("day_mean").isNotNull() & (F.col("neighbours") >= least_neighbours))
+        .where(F.col("day_mean").isNotNull())
         .withColumn("deviation", F.col("day_mean") - F.col("neighbour_median"))
-        .withColumnRenamed("checked_id", "place_id")
     )
 
 

@@ -30,7 +30,7 @@ def _as_targets(places: DataFrame, same: Sequence[str]) -> DataFrame:
 def _probes(points: DataFrame, reach_km: float) -> DataFrame:
     """Each point once for every cell of side ``2 * reach_km`` that its reach overlaps: eight as a rule."""
     boxed = grid.located(points).select(*points.columns, grid.point_box().alias("point_box"))
-    return boxed.withColumn("cell", F.explode(grid.cells_near(F.col("point_box"), reach_km, 2 * reach_km)))
+    return grid.with_cells_near(boxed, "cell", F.col("point_box"), reach_km, 2 * reach_km)
 
 
 def _measured(candidates: DataFrame, columns: Sequence[str], radius_km: float) -> DataFrame:

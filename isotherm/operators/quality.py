@@ -10,6 +10,7 @@ from isotherm.functions.geo import on_globe
 from isotherm.operators.quantiles import exact_percentiles
 from isotherm.operators.series import along_series, has_city_and_time, is_plausible, revised_series
 from isotherm.records import BY_CITY, BY_LOCATION
+from isotherm.workspace import checkpoint
 
 _TEMPERATURES = ("temp", "temp_max", "temp_min")
 
@@ -108,8 +109,8 @@ def late_arrival_profile(observations: DataFrame, late_after_seconds: int = DAY
     """How long readings took to land, in seconds, per source and month of arrival."""
     key = ["source", "month_start"]
     delay, count = F.col("delay"), F.col("count")
-    histogram = (
-        observations.dropna(subset=["timestamp", "source", "landed_at"])
+    histogram = checkpoint(
+        observations.where(F.col("timestamp").isNotNull())
         .groupBy(
             "source",
             month_start("landed_at").alias("month_start"),

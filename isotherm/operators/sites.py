@@ -70,10 +70,8 @@ def _touching_cells(points: DataFrame, side_km: float, link_km: float, pair_capa
     reach = chord_km(link_km) + grid.SLACK_KM
     one, other = F.col("one"), F.col("other")
     edge = [one["node"].alias("node"), other["node"].alias("other")]
-    surroundings = F.explode(grid.cells_near(one["box"], reach, side_km * grid.SPLIT))
     pairs = (
-        _cells(points, side_km, "one")
-        .withColumn("other_within", surroundings)
+        grid.with_cells_near(_cells(points, side_km, "one"), "other_within", one["box"], reach, side_km * grid.SPLIT)
         .join(_cells(points, side_km, "other"), "other_within")
         .where(one["node"] < other["node"])
     )

@@ -1,8 +1,8 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Keeping work evenly divided among tasks, even when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key outside the thousand most frequent holds less than a thousandth of the rows.
@@ -10,6 +10,19 @@ _HOT_KEYS = 1000
 _ROWS_PER_SALT = 1000
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Divide rows among all shuffle tasks before a step that multiplies them.
+
+    Spark sizes tasks by their input, and would give a few megabytes that are about to grow a
+    hundredfold to a single task.
+    """
+    return rows.repartition(_shuffle_tasks(rows), *key)
+
+
 def _spark_will_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark expects of ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -31,19 +44,21 @@ def balanced_join(
         return rows.join(lookup, list(on), how)
 
     key_hash = F.xxhash64(*on).alias("key_hash")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * _shuffle_tasks(rows)))
     hot_keys = (
         rows.groupBy(key_hash)
         .count()
         .where(F.col("count") > _ROWS_PER_SALT)
         .orderBy(F.desc("count"), "key_hash")
         .limit(_HOT_KEYS)
-        .select("key_hash", F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * tasks)).alias("salts"))
+        .select("key_hash", salts.alias("salts"))
     )
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(F.broadcast(hot_keys), "key_hash", "left").fillna({"salts": 1})
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        # The broadcast holds at most _HOT_KEYS rows of two numbers.
+        with_salts = side.select("*", key_hash).join(F.broadcast(hot_keys), "key_hash", "left").fillna({"salts": 1})
+        return with_salts.select(*side.columns, salt.alias("salt"))
 
-    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), "salts").alias("salt"))
-    copied = with_salts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-    return spread.join(copied, [*on, "salt"], how).drop("salt")
+    one_salt = F.pmod(F.xxhash64(*spread_by), "salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return salted(rows, one_salt).join(salted(lookup, every_salt), [*on, "salt"], how).drop("salt")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.lookups import is_by_city, normalized
-from isotherm.operators.skew import balanced_join
+from isotherm.operators.skew import spread
 from isotherm.workspace import checkpoint
 
 MAX_EDITS = 2
@@ -28,29 +28,31 @@ def suggest_city_names(lookups: DataFrame, places: DataFrame) -> DataFrame:
 
     Ties go to the smallest ``place_id``. Case and surrounding spaces are ignored.
     """
-    listed = (
-        places.groupBy(normalized("place_name").alias("name"))
-        .agg(F.min("place_id").alias("place_id"), F.min_by("place_name", "place_id").alias("place_name"))
+    names = checkpoint(
+        typed_names(lookups)
+        .toDF("name")
+        .unionByName(places.select(normalized("place_name").alias("name"), "place_id"), allowMissingColumns=True)
         .where(F.col("name") != "")
-        .select("name", F.struct("place_id", "place_name", "name").alias("place"))
+        .groupBy("name")
+        .agg(F.count_if(F.col("place_id").isNull()).alias("requests"), F.min("place_id").alias("place_id"))
     )
-    requests = typed_names(lookups).groupBy("typed_name").agg(F.count("*").alias("requests"))
-    typed = checkpoint(requests.join(listed.withColumnRenamed("name", "typed_name"), "typed_name", "left"))
+    listed = names.where(F.col("place_id").isNotNull()).select("name", "place_id")
+    typed = names.where(F.col("requests") > 0).withColumnRenamed("name", "typed_name")
+    misspelt = typed.where(F.col("place_id").isNull()).select("typed_name")
 
-    misspelt = typed.where(F.col("place").isNull()).select("typed_name")
-    edits = F.levenshtein("typed_name", "place.name", MAX_EDITS)
-    match = F.struct("edits", "place.place_id", "place.place_name")
+    candidates = typed.unionByName(_candidates(misspelt, listed), allowMissingColumns=True)
+    match = F.when(F.col("edits") >= 0, F.struct("edits", "place_id", "place_name"))
     return (
-        typed.unionByName(_candidates(misspelt, listed), allowMissingColumns=True)
-        .withColumn("edits", edits)
+        candidates.join(places, "place_id", "left")
+        .withColumn("edits", F.levenshtein("typed_name", normalized("place_name"), MAX_EDITS))
         .groupBy("typed_name")
-        .agg(F.max("requests").alias("requests"), F.min(F.when(F.col("edits") >= 0, match)).alias("best"))
+        .agg(F.max("requests").alias("requests"), F.min(match).alias("best"))
         .select("typed_name", "requests", "best.place_id", "best.place_name", "best.edits")
     )
 
 
 def _candidates(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
-    """Pairs of ``typed_name`` and ``place`` that are sure to include each name's best match."""
+    """Pairs of ``typed_name`` and ``place_id`` that are sure to include each name's best match."""
     listed_thirds = _listed_thirds(listed.where(F.length("name") > _SHORT_NAME))
     typed_thirds = _typed_thirds(misspelt.where(F.length("typed_name") > _SHORT_NAME - MAX_EDITS))
 
@@ -60,15 +62,15 @@ def _candidates(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
         .agg((F.count("*") > F.pow(F.max(F.length("name")), 2) / 2).alias("crowded"))
         .where("crowded")
     )
-    by_third = balanced_join(typed_thirds, listed_thirds.join(crowded, "third", "left_anti"), ["third"], ["typed_name"])
+    by_third = typed_thirds.join(listed_thirds.join(crowded, "third", "left_anti"), "third")
 
     short_listed = listed.where(F.length("name") <= _SHORT_NAME)
     short_typed = misspelt.where(F.length("typed_name") <= _SHORT_NAME + MAX_EDITS)
     by_remnant = _sharing_a_remnant(
-        short_typed.union(typed_thirds.join(crowded, "third", "left_semi").select("typed_name").distinct()),
-        short_listed.union(listed_thirds.join(crowded, "third", "left_semi").select(listed.columns).distinct()),
+        short_typed.union(typed_thirds.join(crowded, "third", "left_semi").select(misspelt.columns)),
+        short_listed.union(listed_thirds.join(crowded, "third", "left_semi").select(listed.columns)),
     )
-    return by_third.select("typed_name", "place").union(by_remnant.select("typed_name", "place"))
+    return by_third.select("typed_name", "place_id").union(by_remnant).distinct()
 
 
 def _sharing_a_remnant(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
@@ -79,23 +81,26 @@ def _sharing_a_remnant(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
     """
     index = (
         _with_remnants(listed, "name")
-        .groupBy("remnant", F.length("name"), "first_cut", "second_cut")
-        .agg(F.min("place").alias("place"))
+        .repartition("remnant")
+        .groupBy("remnant", "length", "first_cut", "second_cut")
+        .agg(F.min("place_id").alias("place_id"))
     )
-    typed = _with_remnants(misspelt, "typed_name").select("typed_name", "remnant")
-    return balanced_join(typed, index.select("remnant", "place"), ["remnant"], ["typed_name"])
+    return _with_remnants(misspelt, "typed_name").join(index, "remnant").select("typed_name", "place_id")
 
 
 def _with_remnants(names: DataFrame, column: str) -> DataFrame:
     """Each name once per way of cutting out up to two characters. A cut just past the end removes nothing."""
-    past_end = F.length(column) + 1
+    past_end = F.col("length") + 1
     first, second = F.col("first_cut"), F.col("second_cut")
 
     def without(text: Column, position: Column) -> Column:
         return F.overlay(text, F.lit(""), position, 1)
 
     return (
-        names.withColumn("first_cut", F.explode(F.sequence(F.lit(1), past_end)))
+        spread(names, column)
+        .distinct()
+        .withColumn("length", F.length(column))
+        .withColumn("first_cut", F.explode(F.sequence(F.lit(1), past_end)))
         .withColumn("second_cut", F.explode(F.sequence(F.least(first + 1, past_end), past_end)))
         .withColumn("remnant", without(without(F.col(column), second), first))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.operators.readings import keep_greatest
 from isotherm.operators.series import time_block
 from isotherm.records import BY_CITY
+from isotherm.workspace import checkpoint
 
 
 def location_history(observations: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def location_history(observations: DataFrame) -> DataFrame:
     a return to an earlier one. Stays are found within blocks of time and then numbered across
     blocks, so no task holds a whole city, however often its station moves.
     """
-    stays = _stays_within_blocks(observations)
+    stays = checkpoint(_stays_within_blocks(observations))
     in_block = Window.partitionBy("city", "block").orderBy("stay_no")
     return (
         stays.join(_block_context(stays), ["city", "block"])
