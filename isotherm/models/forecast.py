@@ -66,7 +66,8 @@ def train_mean_model(training: DataFrame) -> LinearModel:
 
 def forecast_means(rows: DataFrame, model: LinearModel) -> DataFrame:
     """The ``forecast`` of each outlook's daily mean, beside the actual and the previous mean."""
-    return rows.select("city", "day", "actual", "previous_mean", (F.col("previous_mean") + model.score()).alias("forecast"))
+    forecast = F.col("previous_mean") + model.score()
+    return rows.select("city", "day", "actual", "previous_mean", forecast.alias("forecast"))
 
 
 def train_frost_model(training: DataFrame) -> LinearModel:

@@ -18,8 +18,9 @@ _FULL_WEIGHT_READINGS = 30
 def _features() -> dict[str, Column]:
     """Warmth falls with latitude and height. Seasons grow with latitude and swap at the equator."""
     north = F.col("latitude") / 90
+    polar = F.abs(north)
     season, east = 2 * math.pi * F.col("month_only") / 12, F.radians("longitude")
-    by_latitude = {"north": north, "polar": F.abs(north), "polar_squared": north * north, "north_squared": north * F.abs(north)}
+    by_latitude = {"north": north, "polar": polar, "polar_squared": polar * polar, "north_squared": north * polar}
     return {
         **by_latitude,
         **{f"{name}_season_sin": term * F.sin(season) for name, term in by_latitude.items()},
@@ -54,5 +55,6 @@ def expected_temperatures(places: DataFrame, model: LinearModel) -> DataFrame:
 
 def with_actual_means(expected: DataFrame, observations: DataFrame, places: DataFrame, year: int) -> DataFrame:
     """Add the ``actual`` mean of each place and month in ``year``, or null if there is none."""
-    actual = _place_months(observations, places, year).select("place_id", "month_only", F.col("mean_temp").alias("actual"))
-    return expected.join(actual, ["place_id", "month_only"], "left")
+    key = ["place_id", "month_only"]
+    actual = _place_months(observations, places, year).select(*key, F.col("mean_temp").alias("actual"))
+    return expected.join(actual, key, "left")

@@ -43,7 +43,8 @@ class LinearModel:
 
     def score(self) -> Column:
         """The weighted sum of a row's features."""
-        return total([F.lit(self.intercept), *[F.col(name).cast("double") * weight for name, weight in self.weights.items()]])
+        terms = [F.col(name).cast("double") * weight for name, weight in self.weights.items()]
+        return total([F.lit(self.intercept), *terms])
 
     def probability(self) -> Column:
         """The score of a logistic model, as a probability."""

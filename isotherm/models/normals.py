@@ -41,7 +41,8 @@ def clipped_monthly_normals(observations: DataFrame, deviations: float = 3.0, ta
         return _clip_within_rows(values, deviations)
     marked = balanced_join(values, checkpoint(large), _GROUP, ["temp"], "left")
     is_large = F.col("readings").isNotNull()
-    return _clip_within_rows(marked.where(~is_large), deviations).union(_clip_in_passes(marked.where(is_large), deviations))
+    small_groups = _clip_within_rows(marked.where(~is_large), deviations)
+    return small_groups.union(_clip_in_passes(marked.where(is_large), deviations))
 
 
 def _limit(squares: Column, count: Column, deviations: float) -> Column:

@@ -28,9 +28,10 @@ def fit_seasonal_curves(observations: DataFrame, least_months: int = 9) -> DataF
     at once by aggregation. A city needs data in ``least_months`` different months of the year.
     """
     city, day = Window.partitionBy("city"), F.col("day")
+    # y is the daily mean, s and c are the sine and cosine, and two letters name their covariance.
     days = (
         city_days(observations)
-        .select("city", "day", F.col("mean_temp").alias("y"), F.sin(_angle(day)).alias("s"), F.cos(_angle(day)).alias("c"))
+        .withColumns({"y": F.col("mean_temp"), "s": F.sin(_angle(day)), "c": F.cos(_angle(day))})
         .withColumns({pair: F.covar_pop(*pair).over(city) for pair in ("ss", "cc", "sc", "sy", "cy")})
         .withColumns({f"mean_{name}": F.avg(name).over(city) for name in "ysc"})
     )

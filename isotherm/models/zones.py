@@ -41,9 +41,10 @@ def assign_zones(profiles: DataFrame, centres: Centres) -> DataFrame:
     def sum_of(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
-    distances = F.transform(
-        _as_column(centres), lambda centre: sum_of(F.zip_with("profile", centre, lambda own, other: F.pow(own - other, 2)))
-    )
+    def squared_distance(centre: Column) -> Column:
+        return sum_of(F.zip_with("profile", centre, lambda own, other: F.pow(own - other, 2)))
+
+    distances = F.transform(_as_column(centres), squared_distance)
     return profiles.select(
         "city",
         (sum_of(F.col("profile")) / len(_MONTHS)).alias("annual_mean"),

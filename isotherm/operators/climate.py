@@ -96,7 +96,8 @@ def record_highs(observations: DataFrame) -> DataFrame:
         _daily_highs(observations)
         .withColumn("record", F.max(_high_and_day()).over(earlier_days))
         .where(F.col("day_high") > record["day_high"])
-        .select("city", "day", "day_high", record["day_high"].alias("previous_record"), record["day"].alias("previous_day"))
+        .withColumns({"previous_record": record["day_high"], "previous_day": record["day"]})
+        .drop("record")
     )
 
 

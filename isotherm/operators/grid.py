@@ -60,17 +60,18 @@ def with_cells_near(rows: DataFrame, name: str, box: Column, reach_km: float, si
     return rows.select(*columns, _per_axis(lambda axis: F.col(f"cell_{axis}")).alias(name))
 
 
-def _length(component: Callable[[str], Column]) -> Column:
-    return F.sqrt(total(F.pow(component(axis), 2) for axis in AXES))
+def _gap(lower: Column, upper: Column, axis: str) -> Column:
+    """How far ``upper`` starts beyond the end of ``lower``; negative if they overlap or lie the other way."""
+    return upper["low"][axis] - lower["high"][axis]
 
 
 def least_distance(one: Column, other: Column) -> Column:
     """No point of one box is nearer than this, in a straight line, to a point of the other."""
-    return _length(
-        lambda axis: F.greatest(one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis], F.lit(0.0))
-    )
+    gaps = [F.greatest(_gap(one, other, axis), _gap(other, one, axis), F.lit(0.0)) for axis in AXES]
+    return F.sqrt(total(gap * gap for gap in gaps))
 
 
 def greatest_distance(one: Column, other: Column) -> Column:
     """No point of one box is farther than this, in a straight line, from a point of the other."""
-    return _length(lambda axis: F.greatest(one["high"][axis] - other["low"][axis], other["high"][axis] - one["low"][axis]))
+    spans = [F.least(_gap(one, other, axis), _gap(other, one, axis)) for axis in AXES]
+    return F.sqrt(total(span * span for span in spans))

@@ -51,14 +51,8 @@ def check_declarations(declarations: DataFrame, lines: DataFrame) -> DataFrame:
     An invalid declaration gives one row with ``field_no`` 0. The lines are read once, into a
     profile of every field name under every type, however many schemas there are.
     """
-    pair = F.split("pair", " ")
-    valid = F.forall(F.split("declaration", ","), lambda each: each.rlike(rf"\A{PAIR_PATTERN}\z"))
-    fields = declarations.select(
-        "schema_name", F.posexplode_outer(F.when(valid, F.split("declaration", ","))).alias("position", "pair")
-    ).select("schema_name", F.coalesce(F.col("position") + 1, F.lit(0)).alias("field_no"), pair[0].alias("field_name"), pair[1].alias("word"))
-
     # Each field meets two rows of the profile: its own, and the one without a name that counts all records.
-    wanted = fields.withColumn("wanted", F.explode(F.array("field_name", F.lit(None))))
+    wanted = _declared_fields(declarations).withColumn("wanted", F.explode(F.array("field_name", F.lit(None))))
     met = wanted.join(_field_profile(lines), F.col("wanted").eqNullSafe(F.col("key")), "left")
 
     def total(condition: Column, count: Column) -> Column:
@@ -72,6 +66,18 @@ def check_declarations(declarations: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _declared_fields(declarations: DataFrame) -> DataFrame:
+    """One row per pair of a valid declaration, with its ``field_name`` and the ``word`` for its type."""
+    pairs, pair = F.split("declaration", ","), F.split("pair", " ")
+    valid = F.forall(pairs, lambda each: each.rlike(rf"\A{PAIR_PATTERN}\z"))
+    return declarations.select("schema_name", F.posexplode_outer(F.when(valid, pairs)).alias("index", "pair")).select(
+        "schema_name",
+        F.coalesce(F.col("index") + 1, F.lit(0)).alias("field_no"),
+        pair[0].alias("field_name"),
+        pair[1].alias("word"),
+    )
+
+
 def _field_profile(lines: DataFrame) -> DataFrame:
     """Per top-level ``key``, how many records have a value and how many of those fit each declarable type."""
     fields = parse_whole(F.col("line_text"), T.MapType(T.StringType(), T.VariantType()), trailing_comma=True)
@@ -98,6 +104,6 @@ def _field_profile(lines: DataFrame) -> DataFrame:
 
 def _last_of_each_key(fields: Column) -> Column:
     """The entries of a parsed JSON object. Of a key that is written twice, the last counts."""
-    keys, entries = F.map_keys(fields), F.map_entries(fields)
-    last_only = F.filter(F.reverse(entries), lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) == index + 1)
+    keys, entries = F.reverse(F.map_keys(fields)), F.map_entries(fields)
+    last_only = F.filter(F.reverse(entries), lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import HOUR, block_of, to_micros, whole_seconds
-from isotherm.functions.lookups import is_by_city, is_by_coordinates, lookup_source, normalized, request_url, typed_position
+from isotherm.functions.lookups import (
+    is_by_city,
+    is_by_coordinates,
+    lookup_source,
+    normalized,
+    request_url,
+    typed_position,
+)
 from isotherm.operators.places import NEIGHBOURHOOD_KM
 from isotherm.operators.proximity import nearest_places
 from isotherm.operators.skew import balanced_join

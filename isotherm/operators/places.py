@@ -1,6 +1,6 @@
 """Observations seen through the list of places: by local day, by country and against neighbours."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import day_of, in_zone, month_start
@@ -40,7 +40,8 @@ def local_day_summary(observations: DataFrame, places: DataFrame) -> DataFrame:
     readings = as_readings(observations.where(F.col("timestamp").isNotNull()))
     zoned = balanced_join(readings, zones.withColumnRenamed("city", "location"), ["location"], ["date_time"], "left")
     local_day = day_of(in_zone(F.col("date_time"), F.coalesce("time_zone", F.lit("UTC"))))
-    return zoned.groupBy(local_day.alias("local_day")).agg(*tally()).select("local_day", "readings", *summary_of_tally())
+    days = zoned.groupBy(local_day.alias("local_day")).agg(*tally())
+    return days.select("local_day", "readings", *summary_of_tally())
 
 
 def country_month_rollup(observations: DataFrame, places: DataFrame) -> DataFrame:

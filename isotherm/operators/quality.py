@@ -124,5 +124,6 @@ def late_arrival_profile(observations: DataFrame, late_after_seconds: int = DAY
         F.sum(F.when(delay > late_after_seconds, count).otherwise(0)).alias("late"),
         F.max(delay).alias("max_delay"),
     )
-    percentiles = exact_percentiles(histogram, key, "delay", {"median_delay": 50, "p99_delay": 99})
-    return totals.join(percentiles, key).select(*key, "readings", "early", "late", "median_delay", "p99_delay", "max_delay")
+    percents = {"median_delay": 50, "p99_delay": 99}
+    profile = totals.join(exact_percentiles(histogram, key, "delay", percents), key)
+    return profile.select(*key, "readings", "early", "late", *percents, "max_delay")

@@ -20,19 +20,19 @@ def exact_percentiles(histogram: DataFrame, key: Sequence[str], value: str, perc
     """
     banded = histogram.withColumn("band", block_of(F.col(value), _BAND_WIDTH))
     group = Window.partitionBy(*key)
-    before, in_band, in_group = F.col("before"), F.col("in_band"), F.col("in_group")
+    before, in_band = F.col("before"), F.col("in_band")
+    wanted_ranks = {name: block_of(F.col("in_group") * percent + 99, 100) for name, percent in percents.items()}
     deciding_bands = (
         banded.groupBy(*key, "band")
         .agg(F.sum("count").alias("in_band"))
         .withColumn("before", F.sum(in_band).over(group.orderBy("band")) - in_band)
         .withColumn("in_group", F.sum(in_band).over(group))
-        .where(any_of((in_group * share).between(before * 100 + 1, (before + in_band) * 100) for share in percents.values()))
+        .where(any_of(rank.between(before + 1, before + in_band) for rank in wanted_ranks.values()))
     )
-    up_to_value = before + F.sum("count").over(Window.partitionBy(*key, "band").orderBy(value))
-    reached = {name: F.col("up_to_value") * 100 >= in_group * share for name, share in percents.items()}
+    reaching = {name: F.when(F.col("up_to_value") >= rank, F.col(value)) for name, rank in wanted_ranks.items()}
     return (
         banded.join(deciding_bands, [*key, "band"])
-        .withColumn("up_to_value", up_to_value)
+        .withColumn("up_to_value", before + F.sum("count").over(Window.partitionBy(*key, "band").orderBy(value)))
         .groupBy(*key)
-        .agg(*[F.min(F.when(condition, F.col(value))).alias(name) for name, condition in reached.items()])
+        .agg(*[F.min(candidate).alias(name) for name, candidate in reaching.items()])
     )

@@ -35,8 +35,10 @@ def plan_cached_lookups(lookups: DataFrame, lifetime_seconds: int = 600) -> Data
 
     # At most one request is sent in a slot of one lifetime, and its reply lasts into the next slot at most.
     slot = block_of(at, lifetime)
-    replies = chained.join(_reached_from_starts(chained), "request_id", "left_semi").select(
-        "lookup", F.explode(F.array(slot, slot + 1)).alias("slot"), at.alias("sent_at"), F.col("request_id").alias("served_by")
+    replies = (
+        chained.join(_reached_from_starts(chained), "request_id", "left_semi")
+        .select("lookup", F.explode(F.array(slot, slot + 1)).alias("slot"), "at", "request_id")
+        .withColumnsRenamed({"at": "sent_at", "request_id": "served_by"})
     )
     return (
         balanced_join(requests.withColumn("slot", slot), replies, ["lookup", "slot"], ["request_id"])
@@ -59,8 +61,9 @@ def _with_successors(moments: DataFrame, lifetime: int) -> DataFrame:
     """
     size = lifetime * _LIFETIMES_PER_BLOCK
     at, is_expiry, before, after = F.col("at"), F.col("is_expiry"), F.col("before"), F.col("after")
+    blocks_in_reach = F.sequence(block_of(at - 2 * lifetime, size), block_of(at + lifetime, size))
     timeline = (
-        moments.withColumn("block", F.explode(F.sequence(block_of(at - 2 * lifetime, size), block_of(at + lifetime, size))))
+        moments.withColumn("block", F.explode(blocks_in_reach))
         .withColumn("is_expiry", F.explode(F.lit([False, True])))
         .withColumn("position", F.when(is_expiry, at + lifetime).otherwise(at))
     )
@@ -88,7 +91,7 @@ def _reached_from_starts(chained: DataFrame) -> DataFrame:
     twice as long. A burst of n calls takes about log2(n) passes.
     """
     reached = [chained.where("starts_burst").select("request_id")]
-    links = chained.where(F.col("successor").isNotNull()).select("request_id", "successor", F.col("starts_burst").alias("sent"))
+    links = chained.select("request_id", "successor", F.col("starts_burst").alias("sent")).dropna()
     while not links.isEmpty():
         arrivals = links.where("sent").select(F.col("successor").alias("request_id"))
         reached.append(arrivals)

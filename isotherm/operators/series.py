@@ -70,7 +70,8 @@ def along_series(series: DataFrame, reach: int, columns: Callable[[WindowSpec],
     across_blocks = Window.partitionBy("city").orderBy("timestamp")
 
     def deeper_than(rows: int) -> Column:
-        return F.lag("timestamp", rows).over(in_block).isNotNull() & F.lead("timestamp", rows).over(in_block).isNotNull()
+        behind, ahead = (F.lead("timestamp", offset).over(in_block) for offset in (-rows, rows))
+        return behind.isNotNull() & ahead.isNotNull()
 
     blocked = series.withColumn("block", time_block()).withColumn("inner", deeper_than(reach))
     inner = blocked.withColumns(columns(in_block)).where("inner")

@@ -85,7 +85,8 @@ def _touching_cells(points: DataFrame, side_km: float, link_km: float, pair_capa
 
         linked = judged.where("linked").select("node", "other")
         undecided = judged.where(~F.col("linked"))
-        edges.append(checkpoint(linked.union(_linked_points(undecided.where("small"), points, side_km, link_km)).distinct()))
+        linked_on_inspection = _linked_points(undecided.where("small"), points, side_km, link_km)
+        edges.append(checkpoint(linked.union(linked_on_inspection).distinct()))
         crowded = undecided.where(~F.col("small"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, edges)
@@ -101,8 +102,8 @@ def _touching_cells(points: DataFrame, side_km: float, link_km: float, pair_capa
 
 def _linked_points(cell_pairs: DataFrame, points: DataFrame, side_km: float, link_km: float) -> DataFrame:
     """The pairs of cells in which some point of one is linked to some point of the other."""
+    members = points.select(grid.cell_of(side_km), F.struct("latitude", "longitude"))
     compared = cell_pairs
-    for name in ("one", "other"):
-        members = points.select(grid.cell_of(side_km).alias(f"{name}_within"), F.struct("latitude", "longitude").alias(f"{name}_point"))
-        compared = balanced_join(members, compared, [f"{name}_within"], [f"{name}_point"])
+    for cell, point in (("one_within", "one_point"), ("other_within", "other_point")):
+        compared = balanced_join(members.toDF(cell, point), compared, [cell], [point])
     return compared.where(distance_km(F.col("one_point"), F.col("other_point")) <= link_km).select("node", "other")

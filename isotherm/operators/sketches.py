@@ -60,4 +60,5 @@ def top_lookups(lookups: DataFrame, count: int = 20, tracked: int = 40_000) -> D
     frequent = checkpoint(names.agg(sketched.alias("top")).select(F.inline("top")).toDF("typed_name", "requests"))
     if frequent.count() == count:
         return frequent
-    return names.groupBy("typed_name").agg(F.count("*").alias("requests")).orderBy(F.desc("requests"), "typed_name").limit(count)
+    exact = names.groupBy("typed_name").agg(F.count("*").alias("requests"))
+    return exact.orderBy(F.desc("requests"), "typed_name").limit(count)

@@ -20,7 +20,8 @@ _SHORT_NAME = 32
 
 def typed_names(lookups: DataFrame) -> DataFrame:
     """The normalized ``typed_name`` of every lookup by city that has one."""
-    return lookups.where(is_by_city()).select(normalized("city_text").alias("typed_name")).where(F.col("typed_name") != "")
+    name = normalized("city_text")
+    return lookups.where(is_by_city() & (name != "")).select(name.alias("typed_name"))
 
 
 def suggest_city_names(lookups: DataFrame, places: DataFrame) -> DataFrame:

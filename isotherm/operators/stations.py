@@ -34,8 +34,9 @@ def location_history(observations: DataFrame) -> DataFrame:
 
 def _stays_within_blocks(observations: DataFrame) -> DataFrame:
     """Unbroken stretches at one position, numbered from 1 within each city and block."""
-    reports = observations.where(F.col("source") == BY_CITY).select("city", "timestamp", "landed_at", "latitude", "longitude")
-    positions = keep_greatest(reports.dropna(), ["city", "timestamp"], ["landed_at", "latitude", "longitude"])
+    key, ranking = ["city", "timestamp"], ["landed_at", "latitude", "longitude"]
+    reports = observations.where(F.col("source") == BY_CITY).select(*key, *ranking).dropna()
+    positions = keep_greatest(reports, key, ranking)
     in_block = Window.partitionBy("city", "block").orderBy("timestamp")
     position = F.struct("latitude", "longitude")
     return (

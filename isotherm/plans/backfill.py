@@ -29,7 +29,8 @@ def daily_runs(
         as_readings(observations, day_of("landed_at").alias("landed_on"))
         .groupBy(landed_on)
         .agg(*tally())
-        .select(landed_on, F.col("readings").alias("arrivals"), stands_until.alias("stands_until"), *running_tally(by_day))
+        .withColumns({"arrivals": F.col("readings"), "stands_until": stands_until})
+        .select(landed_on, "arrivals", "stands_until", *running_tally(by_day))
         .withColumn("run_date", F.explode(F.sequence(F.unix_date(landed_on), F.unix_date("stands_until"))))
         .withColumn("run_date", F.date_from_unix_date(run_date))
         .select(

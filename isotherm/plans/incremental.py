@@ -7,7 +7,7 @@ from isotherm.functions.clock import day_of, month_number
 from isotherm.operators.readings import READING_COLUMNS, as_readings
 from isotherm.operators.series import has_city_and_time
 from isotherm.operators.summaries import merged_tally, summary_of_tally, tally
-from isotherm.sources.tables import BatchLog, SlicedTable
+from isotherm.sources.tables import SlicedTable, Table
 from isotherm.workspace import checkpoint
 
 
@@ -46,7 +46,7 @@ class ReadingsTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = SlicedTable(spark, f"{folder}/readings", month_number("date_time"))
-        self._keyless = BatchLog(spark, f"{folder}/keyless")
+        self._folder = folder
 
     def create_if_missing(self, readings: DataFrame) -> None:
         """Start the table from readings that have a ``landed_at`` and are unique by location and time."""
@@ -55,8 +55,8 @@ class ReadingsTable:
 
     def merge(self, observations: DataFrame) -> None:
         """Insert new readings and update revised ones. Rows without a city or time are set aside."""
-        merge_no = (self._table.last_batch() or 0) + 1
-        self._keyless.batch(merge_no).replace(observations.where(~has_city_and_time()))
+        merge_no = self._table.next_batch()
+        self._keyless(merge_no).replace(observations.where(~has_city_and_time()))
         changes = as_readings(observations.where(has_city_and_time()), "landed_at")
         self._table.merge(changes, lambda stored, new: self._newest(stored, new, merge_no), merge_no)
 
@@ -66,18 +66,20 @@ class ReadingsTable:
         action = F.when(in_last_merge, F.col("action")).otherwise("kept")
         return self._table.read().select(*self._COLUMNS, action.alias("action"))
 
-    def set_aside(self) -> DataFrame:
-        """The observations that could not be merged for lack of a key."""
-        return self._keyless.read()
+    def set_aside(self, merge_no: int | None = None) -> DataFrame:
+        """The observations that a merge, by default the last, could not use for lack of a key."""
+        return self._keyless(merge_no or self._table.last_batch()).read()
+
+    def _keyless(self, merge_no: int) -> Table:
+        return Table(self._table.spark, f"{self._folder}/keyless/{merge_no}")
 
     def _newest(self, stored: DataFrame, changes: DataFrame, merge_no: int) -> DataFrame:
         """One aggregation picks among each key's changes and its stored row, which wins a tie in arrival."""
-        versions = [rows.select(*self._COLUMNS, F.lit(rows is stored).alias("stored")) for rows in (stored, changes)]
         ranking = F.struct("landed_at", "stored", "temperature", "max_temperature", "min_temperature")
         action = F.when(F.col("newest.stored"), "kept").when(F.col("existed"), "updated").otherwise("inserted")
         return (
-            versions[0]
-            .union(versions[1])
+            stored.select(*self._COLUMNS, F.lit(True).alias("stored"))
+            .union(changes.select(*self._COLUMNS, F.lit(False)))
             .groupBy(*self._KEY)
             .agg(F.max(ranking).alias("newest"), F.bool_or("stored").alias("existed"))
             .select(*self._KEY, "newest.*", action.alias("action"), F.lit(merge_no).alias("merge_no"))

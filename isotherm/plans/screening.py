@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.errors import LoadCheckError
 from isotherm.operators.landing_checks import with_verdicts
 from isotherm.operators.quality import with_broken_rules
-from isotherm.sources.database import LoadCheckError
 from isotherm.sources.landing import parse_lines
 from isotherm.sources.tables import store
 from isotherm.workspace import persisted

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotherm.errors import LoadCheckError
 from isotherm.functions.clock import month_number
 from isotherm.operators.places import place_of_city
 from isotherm.operators.series import city_days
-from isotherm.sources.database import LoadCheckError
 from isotherm.sources.tables import Table
 from isotherm.workspace import checkpoint
 
@@ -27,8 +27,8 @@ class StarSchema:
     def load(self, observations: DataFrame, places: DataFrame) -> None:
         """Extend the dimensions, check every fact's keys against them, and only then replace the facts."""
         days = checkpoint(city_days(observations))
-        described = self._location_keys(days).join(place_of_city(places, "place_id", "country", "district"), "city", "left")
-        locations = self.locations.replace(described)
+        descriptions = place_of_city(places, "place_id", "country", "district")
+        locations = self.locations.replace(self._location_keys(days).join(descriptions, "city", "left"))
         dates = self.dates.replace(self._calendar(days))
         facts = (
             days.join(locations, "city", "left")

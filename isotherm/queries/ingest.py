@@ -129,7 +129,8 @@ PAYLOAD_FIELD_DRIFT_SQL = """
 def ingest_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land all lookups, and return the outcome of each with its record."""
     ingest, _ = _ingest(spark, data_dir, output_dir)
-    return ingest.run(load(spark, data_dir, "lookup_requests")).select("request_id", "source", "outcome", *RECORD_FIELDS)
+    outcomes = ingest.run(load(spark, data_dir, "lookup_requests"))
+    return outcomes.select("request_id", "source", "outcome", *RECORD_FIELDS)
 
 
 INGEST_LOOKUPS_SQL = f"""

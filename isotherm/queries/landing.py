@@ -99,7 +99,8 @@ def quarantine_landing_lines(spark: SparkSession, data_dir: str, output_dir: str
 
 
 _BAD_FIELDS_SQL = ", ".join(
-    f"CASE WHEN {name} IS NULL AND json_type(document, '$.{name}') <> 'NULL' THEN '{name}' END" for name in RECORD_FIELDS
+    f"CASE WHEN {name} IS NULL AND json_type(document, '$.{name}') <> 'NULL' THEN '{name}' END"
+    for name in RECORD_FIELDS
 )
 
 QUARANTINE_LANDING_LINES_SQL = f"""
@@ -128,8 +129,8 @@ def sink_landing_json(
     zone = LandingZone(spark, output_dir or new_folder(spark, "landing"))
     observations = load(spark, data_dir, "observations")
     earlier = F.col("landed_at") < wall_time(split_at)
-    zone.append(observations.where(earlier).select("source", *RECORD_FIELDS), delivery="earlier")
-    zone.append(observations.where(~earlier).select("source", *RECORD_FIELDS), delivery="later")
+    for delivery in (earlier, ~earlier):
+        zone.append(observations.where(delivery).select("source", *RECORD_FIELDS))
     return zone.records()
 
 

@@ -2,23 +2,25 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -32,8 +34,8 @@ def numbers_in(spark: SparkSession, folder: str, key: str) -> list[int]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new path, which must not be taken."""
-    file_system, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
+    file_system, origin = resolve(spark, source)
+    _, destination = resolve(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
@@ -43,7 +45,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -54,7 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears complete or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, draft)
+    file_system, location = resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())

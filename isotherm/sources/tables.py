@@ -1,12 +1,12 @@
 """Parquet outputs that change all at once or not at all.
 
 Every write goes to a new folder ``version=<n>`` and ends by placing a small commit file in it.
-Readers take the highest committed version, so a job that stops midway leaves the earlier content
-in force. Nothing is ever deleted; ``superseded`` lists what a retention job may clear away.
+Readers follow the highest commit, so a job that stops midway leaves the earlier content in force.
+Nothing is deleted; ``superseded`` lists what a retention job may clear away. A table must have
+only one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -29,9 +29,9 @@ class Version:
     notes: dict
 
     @property
-    def identity(self) -> str:
-        """A name that no other write has, here or in any other folder."""
-        return self.notes["identity"]
+    def parts(self) -> dict[str, str]:
+        """For a table built up over several writes, the folder of each part within the table."""
+        return self.notes.get("parts", {})
 
 
 class VersionedFolder:
@@ -60,7 +60,7 @@ class VersionedFolder:
         """Let ``write`` fill a new folder, then put that folder in force with the notes it returns."""
         number = max(self._numbers(), default=0) + 1
         folder = self._folder(number)
-        notes = {**(write(folder) or {}), "identity": uuid.uuid4().hex}
+        notes = write(folder) or {}
         files.create_text(self.spark, f"{folder}/{_COMMIT_FILE}", json.dumps(notes))
         return Version(number, folder, notes)
 
@@ -69,9 +69,9 @@ class VersionedFolder:
         current = self.current()
         if current is None:
             return []
-        needed = {f"{self.path}/{name}" for name in current.notes.get("slices", {}).values()}
+        needed = {part.split("/")[0] for part in current.parts.values()}
         earlier = [self._folder(number) for number in self._numbers() if number < current.number]
-        return [folder for folder in earlier if folder not in needed]
+        return [folder for folder in earlier if self._relative(folder) not in needed]
 
     def _numbers(self) -> list[int]:
         return files.numbers_in(self.spark, self.path, "version")
@@ -79,6 +79,9 @@ class VersionedFolder:
     def _folder(self, number: int) -> str:
         return f"{self.path}/version={number}"
 
+    def _relative(self, folder: str) -> str:
+        return folder.removeprefix(f"{self.path}/")
+
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a write with many partitions: few files for each, yet a large one spread over tasks."""
@@ -90,11 +93,12 @@ def _write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str]) ->
     return {"schema": rows.schema.jsonValue()}
 
 
-def _read_parquet(spark: SparkSession, root: str, folders: Sequence[str], version: Version) -> DataFrame:
+def _read_parquet(table: VersionedFolder, version: Version, parts: Iterable[str]) -> DataFrame:
     schema = T.StructType.fromJson(version.notes["schema"])
+    folders = [f"{table.path}/{part}" for part in parts]
     if not folders:
-        return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.fieldNames())
+        return table.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return table.spark.read.schema(schema).option("basePath", table.path).parquet(*folders).select(schema.fieldNames())
 
 
 class Table(VersionedFolder):
@@ -102,13 +106,14 @@ class Table(VersionedFolder):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        version = self.publish(lambda folder: _write_parquet(rows, folder, partition_by))
-        return _read_parquet(self.spark, version.folder, [version.folder], version)
+        return self._content(self.publish(lambda folder: _write_parquet(rows, folder, partition_by)))
 
     def read(self) -> DataFrame:
         """The table's content."""
-        version = self.require()
-        return _read_parquet(self.spark, version.folder, [version.folder], version)
+        return self._content(self.require())
+
+    def _content(self, version: Version) -> DataFrame:
+        return _read_parquet(self, version, [self._relative(version.folder)])
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +121,62 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return Table(rows.sparkSession, path).replace(rows, partition_by)
 
 
-class SlicedTable(VersionedFolder):
+class _BatchedTable(VersionedFolder):
+    """A table that is changed by batches, which are numbered in rising order."""
+
+    def last_batch(self) -> int | None:
+        """The number of the last batch that was applied."""
+        current = self.current()
+        return current.notes["batch"] if current else None
+
+    def next_batch(self) -> int:
+        """A number for the next batch, counting from 1."""
+        return (self.last_batch() or 0) + 1
+
+    def has_applied(self, batch: int) -> bool:
+        """Whether this batch, or a later one, has been applied."""
+        last = self.last_batch()
+        return last is not None and batch <= last
+
+
+class BatchLog(_BatchedTable):
+    """An append-only table that takes each batch at most once."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self._partition_by = partition_by
+
+    def append(self, rows: DataFrame, batch: int, label: object = None) -> DataFrame:
+        """Store ``rows`` as this batch unless it exists already, and return the batch as stored.
+
+        ``label`` is any small JSON value that the caller wants to keep with the batch.
+        """
+        version = self.current()
+        if version is None or batch > version.notes["batch"]:
+            parts, labels = (version.parts, version.notes["labels"]) if version else ({}, {})
+            version = self.publish(
+                lambda folder: {
+                    **_write_parquet(rows, folder, self._partition_by),
+                    "batch": batch,
+                    "parts": parts | {str(batch): self._relative(folder)},
+                    "labels": labels if label is None else labels | {str(batch): label},
+                }
+            )
+        return _read_parquet(self, version, [version.parts[str(batch)]])
+
+    def labels(self) -> dict[int, object]:
+        """The label of each batch that has one."""
+        current = self.current()
+        return {int(batch): label for batch, label in current.notes["labels"].items()} if current else {}
+
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some batches, or of all."""
+        version = self.require()
+        names = version.parts if batches is None else map(str, batches)
+        return _read_parquet(self, version, [version.parts[name] for name in names])
+
+
+class SlicedTable(_BatchedTable):
     """A keyed table that takes changes by rewriting only the slices they touch.
 
     ``slice_by`` derives a whole number from the key, such as its month. It should have no more
@@ -130,45 +190,31 @@ class SlicedTable(VersionedFolder):
     def read(self) -> DataFrame:
         """The table's content."""
         version = self.require()
-        return self._read_slices(version, version.notes["slices"])
+        return _read_parquet(self, version, version.parts.values()).drop(_SLICE)
 
-    def last_batch(self) -> int | None:
-        """The number of the last batch that was merged."""
-        current = self.current()
-        return current.notes["batch"] if current else None
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int) -> None:
+        """Replace the touched slices with ``combine(their stored rows, changes)``, unless the batch is a repeat.
 
-    def has_applied(self, batch: int) -> bool:
-        """Whether this batch, or a later one, has been merged."""
-        last = self.last_batch()
-        return last is not None and batch <= last
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Replace the touched slices with ``combine(their stored rows, changes)``.
-
-        Batches are numbered in rising order, and one that has been merged before is skipped.
         ``changes`` is read twice, so persist it if it is costly to compute.
         """
-        if batch is not None and self.has_applied(batch):
-            return
         current = self.current()
         stored, untouched = changes.limit(0), {}
         if current is not None:
-            batch = current.notes["batch"] if batch is None else batch
-            touched = {str(row[0]) for row in changes.select(self._slice).distinct().collect()}
+            if batch <= current.notes["batch"]:
+                return
+            touched = {str(row[_SLICE]) for row in changes.select(self._slice).distinct().collect()}
             if not touched:
                 self.publish(lambda _: {**current.notes, "batch": batch})
                 return
-            slices = current.notes["slices"]
-            stored = self._read_slices(current, sorted(touched & slices.keys()))
-            untouched = {name: folder for name, folder in slices.items() if name not in touched}
+            stored = _read_parquet(self, current, [current.parts[name] for name in touched & current.parts.keys()])
+            untouched = {name: part for name, part in current.parts.items() if name not in touched}
 
         def write(folder: str) -> dict:
-            merged = combine(stored, changes).select("*", self._slice)
+            merged = combine(stored.drop(_SLICE), changes).select("*", self._slice)
             notes = _write_parquet(clustered(merged, _SLICE), folder, [_SLICE])
-            written = {str(name): folder.rpartition("/")[2] for name in files.numbers_in(self.spark, folder, _SLICE)}
-            return {**notes, "slices": untouched | written, "batch": batch}
+            names = files.numbers_in(self.spark, folder, _SLICE)
+            written = {str(name): self._relative(f"{folder}/{_SLICE}={name}") for name in names}
+            return {**notes, "batch": batch, "parts": untouched | written}
 
         self.publish(write)
 
@@ -179,39 +225,4 @@ class SlicedTable(VersionedFolder):
             same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
             return new.unionByName(stored.alias("stored").join(new.alias("new"), same_key, "left_anti"))
 
-        self.merge(changes, overlay, batch)
-
-    def _read_slices(self, version: Version, names: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/{version.notes['slices'][name]}/{_SLICE}={name}" for name in names]
-        return _read_parquet(self.spark, self.path, folders, version).drop(_SLICE)
-
-
-class BatchLog:
-    """An append-only table of numbered batches, each of which is written at most once."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self._partition_by = partition_by
-
-    def batch(self, number: int) -> Table:
-        """One batch, as a table of its own."""
-        return Table(self.spark, f"{self.path}/batch={number}")
-
-    def last_batch(self) -> int | None:
-        """The number of the last batch that was written completely."""
-        numbers = files.numbers_in(self.spark, self.path, "batch")
-        return next((number for number in reversed(numbers) if self.batch(number).current()), None)
-
-    def append(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store ``rows`` as this batch unless it exists already, and return the batch as stored."""
-        batch = self.batch(number)
-        return batch.read() if batch.current() else batch.replace(rows, self._partition_by)
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        batches = [self.batch(number).current() for number in files.numbers_in(self.spark, self.path, "batch")]
-        versions = [version for version in batches if version is not None]
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        return _read_parquet(self.spark, self.path, [version.folder for version in versions], versions[-1])
+        self.merge(changes, overlay, self.next_batch() if batch is None else batch)

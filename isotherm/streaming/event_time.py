@@ -19,7 +19,8 @@ ALLOWED_DELAY = "24 hours"
 def is_on_time() -> Column:
     """Whether an observation landed at its timestamp or within the allowed delay after it. Never null."""
     landed_at = F.col("landed_at")
-    return F.coalesce(F.col("timestamp").between(landed_at - F.expr(f"INTERVAL {ALLOWED_DELAY}"), landed_at), F.lit(False))
+    earliest = landed_at - F.expr(f"INTERVAL {ALLOWED_DELAY}")
+    return F.coalesce(F.col("timestamp").between(earliest, landed_at), F.lit(False))
 
 
 def with_event_time(stream: DataFrame, time: Column, delay: str = "0 seconds", name: str = "event_time") -> DataFrame:

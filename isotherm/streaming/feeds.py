@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import wall_time
+from isotherm.functions.clock import to_micros
 from isotherm.functions.columns import computed_once
 from isotherm.functions.payloads import FEED_FORMATS, feed_record
 from isotherm.sources.tables import BatchLog
@@ -34,8 +34,8 @@ class FeedWarehouse(StreamJob):
     """Puts every event in the lake once, and then in either the warehouse or the quarantine.
 
     An event may be delivered again at any later time, so no watermark could bound the ids to
-    remember. The lake itself is asked instead. Copies share their ``published_at``, which lets
-    Parquet's statistics skip all of the lake outside the batch's span of time.
+    remember. The lake itself is asked instead. Copies share their ``published_at``, so only those
+    of its batches are read whose span of time overlaps that of the new one.
     """
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
@@ -58,12 +58,15 @@ class FeedWarehouse(StreamJob):
 
     def _write(self, events: DataFrame, batch: int) -> None:
         lake = self._lake()
-        if lake.last_batch() is not None:
-            earliest, latest = events.agg(*[bound("published_at").cast("string") for bound in (F.min, F.max)]).first()
-            same_span = lake.read().where(F.col("published_at").between(wall_time(earliest), wall_time(latest)))
-            events = events.join(same_span, "event_id", "left_anti")
+        first, last = events.agg(to_micros(F.min("published_at")), to_micros(F.max("published_at"))).first()
+        span = None if first is None else (first, last)
+        overlapping = [old for old, (start, end) in lake.labels().items() if span and start <= last and first <= end]
+        fresh = events.distinct()
+        if overlapping:
+            fresh = fresh.join(lake.read(overlapping), "event_id", "left_anti")
+
         accepted = F.col("reason").isNull()
-        with persisted(judge_events(_with_feed_restored(lake.append(events.distinct(), batch)))) as judged:
+        with persisted(judge_events(_with_feed_restored(lake.append(fresh, batch, span)))) as judged:
             self._log("warehouse").append(judged.where(accepted).select("event_id", "feed", "record.*"), batch)
             self._log("quarantine").append(judged.where(~accepted).drop("record"), batch)
 

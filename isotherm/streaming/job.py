@@ -65,7 +65,7 @@ class StreamJob:
         log = self._log(name)
 
         def write(rows: DataFrame, batch: int) -> None:
-            if log.batch(batch).current():
+            if log.has_applied(batch):
                 drain(rows)
             else:
                 log.append(rows, batch)

@@ -37,8 +37,9 @@ class DailySummary(StreamJob):
     def start(self, observations: DataFrame) -> list[StreamingQuery]:
         # A row that is left out is counted apart, under the day on which it landed.
         counted_at = F.when(is_on_time(), F.col("timestamp")).otherwise(F.col("landed_at"))
+        timed = with_event_time(observations, counted_at, ALLOWED_DELAY)
         days = (
-            as_readings(with_event_time(observations, counted_at, ALLOWED_DELAY), "event_time", is_on_time().alias("on_time"))
+            as_readings(timed, "event_time", is_on_time().alias("on_time"))
             .groupBy(F.window("event_time", "1 day"), "on_time")
             .agg(*tally())
             .withColumn("day", day_of(from_instant(F.col("window.start"))))

@@ -61,11 +61,11 @@ class LookupOutcomes(StreamJob):
         asked, replied = F.col("request_time"), F.col("reply_time")
         timed = with_event_time(lookups, F.col("requested_at"), name="request_time")
         requests = after_watermark(timed, has_valid_choice(), "request_time").select("request_id", asked)
-        answers = _distinct_replies(replies).select(
-            F.col("request_id").alias("reply_to"), replied, F.when(is_accepted(), F.col("received_at")).alias("accepted_at")
-        )
+        accepted_at = F.when(is_accepted(), F.col("received_at")).alias("accepted_at")
+        answers = _distinct_replies(replies).select(F.col("request_id").alias("reply_to"), replied, accepted_at)
         timely = (replied >= asked) & (replied <= asked + F.expr(f"INTERVAL {self.deadline}"))
-        outcome = F.when(F.col("answered_at").isNotNull(), "answered").when(F.col("replies") > 0, "failed").otherwise("overdue")
+        answered, replied_to = F.col("answered_at").isNotNull(), F.col("replies") > 0
+        outcome = F.when(answered, "answered").when(replied_to, "failed").otherwise("overdue")
         outcomes = (
             requests.join(answers, (F.col("request_id") == F.col("reply_to")) & timely, "left")
             .drop("reply_time")

@@ -10,7 +10,7 @@ from isotherm.operators.series import along_series, is_plausible
 from isotherm.records import FREEZING
 from isotherm.sources.tables import SlicedTable
 from isotherm.streaming.event_time import after_watermark, on_time_observations
-from isotherm.streaming.job import StreamJob, drain
+from isotherm.streaming.job import StreamJob
 from isotherm.workspace import persisted, session_setting
 
 
@@ -80,9 +80,10 @@ class HeatAlerts(StreamJob):
     def _write(self, signals: DataFrame, batch: int) -> None:
         last_changes = self._last_changes()
         with persisted(signals):
-            drain(signals)
-            logged = self._log("alerts").append(self._changes(signals), batch)
-        last_changes.merge(logged, _latest_per_city, batch)
+            # Counting reads the whole batch, without which Spark would not save the query's state.
+            if signals.count() > 0 or last_changes.current() is None:
+                logged = self._log("alerts").append(self._changes(signals), batch)
+                last_changes.merge(logged, _latest_per_city, batch)
 
     def _changes(self, signals: DataFrame) -> DataFrame:
         """The signals that differ from the one before them, starting from the alerts that are on."""

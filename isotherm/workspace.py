@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,10 +43,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     They are written as Parquet rather than by ``DataFrame.checkpoint``. Later steps can then skip
     columns, and are planned on the true size instead of an estimate that grows with every join.
+    The folder is new, and is removed again when the Spark process ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    file_system, location = files.resolve(spark, folder)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -57,7 +57,19 @@ TEMPERATURES = [-999.0, -90.01, -90.0, -7.5, -0.0, 0.0, 0.01, 10.0, 24.99, 25.0,
 # Around changes to and from summer time, the ends of months and years, and a leap day.
 ANCHORS = ["2023-03-12 02:00", "2023-03-26 00:00", "2023-11-05 00:00", "2024-01-01", "2024-02-29", "2024-07-01"]
 DELAYS = [0, 0, 0, 600, 600, 1200.5, 86_399.999999, 86_400, 86_400.000001, 86_401, 4_000_000, -0.5, -7200]
-MISTYPED = ["12.5", "NaN", "", True, [1], {"value": 1}, 7, 1.5, "2023-02-30 10:00:00", "2023-01-10T08:00:00", "2023-01-10"]
+MISTYPED = [
+    "12.5",
+    "NaN",
+    "",
+    True,
+    [1],
+    {"value": 1},
+    7,
+    1.5,
+    "2023-02-30 10:00:00",
+    "2023-01-10T08:00:00",
+    "2023-01-10",
+]
 
 
 def generate(seed: int) -> dict[str, list[dict]]:
@@ -82,7 +94,9 @@ def _maybe(rng: random.Random, value):
 
 
 def _time(rng: random.Random) -> datetime.datetime:
-    return at(rng.choice(ANCHORS), hours=6 * rng.randint(-14, 14), seconds=rng.choice([0, 0, 0, 0, 1800, -0.000001, 0.25]))
+    return at(
+        rng.choice(ANCHORS), hours=6 * rng.randint(-14, 14), seconds=rng.choice([0, 0, 0, 0, 1800, -0.000001, 0.25])
+    )
 
 
 def _name(rng: random.Random) -> str:
@@ -114,7 +128,13 @@ def _observations(rng: random.Random) -> list[dict]:
     scattered = [_observation(rng) for _ in range(2500)]
     sticky = [
         observation(city, at("2023-01-01", hours=step * number), float(number // run_length % 2))
-        for city, step, run_length in [("Five", 130, 5), ("Six", 130, 6), ("Seven", 7, 7), ("Rare", 900, 6), ("Two days", 48, 1)]
+        for city, step, run_length in [
+            ("Five", 130, 5),
+            ("Six", 130, 6),
+            ("Seven", 7, 7),
+            ("Rare", 900, 6),
+            ("Two days", 48, 1),
+        ]
         for number in range(14 if city == "Rare" else 90)
     ]
     nothing = observation(None, None, None, latitude=None, longitude=None)
@@ -123,7 +143,11 @@ def _observations(rng: random.Random) -> list[dict]:
 
 
 def _archive(rng: random.Random, observations: list[dict]) -> list[dict]:
-    keyed = {(row["city"], row["timestamp"]): row for row in observations[:300] if row["city"] is not None and row["timestamp"]}
+    keyed = {
+        (row["city"], row["timestamp"]): row
+        for row in observations[:300]
+        if row["city"] is not None and row["timestamp"]
+    }
     keyed["Gone", at("2022-03-13 02:30:00.000001")] = observation()
     return [
         {
@@ -139,7 +163,16 @@ def _archive(rng: random.Random, observations: list[dict]) -> list[dict]:
 
 
 def _places(rng: random.Random) -> list[dict]:
-    zones = ["Europe/Rome", "Asia/Kathmandu", "America/New_York", "Africa/Monrovia", "Pacific/Kiritimati", "unknown", "+02:00", ""]
+    zones = [
+        "Europe/Rome",
+        "Asia/Kathmandu",
+        "America/New_York",
+        "Africa/Monrovia",
+        "Pacific/Kiritimati",
+        "unknown",
+        "+02:00",
+        "",
+    ]
     names = [*NAMES[:-6], "Alba", "Brin", *[f"Silent {number}" for number in range(12)]]
     return [
         place(
@@ -156,7 +189,16 @@ def _places(rng: random.Random) -> list[dict]:
 
 def _lookups(rng: random.Random) -> list[dict]:
     typed = [(str(latitude), str(longitude)) for latitude, longitude in POSITIONS]
-    typed += [(" +10.55 ", "020.2"), ("10,5", "20"), ("1e1", "2"), ("10.", ".5"), ("NaN", "1"), ("90.01", "0"), ("1\n", "2"), ("", "")]
+    typed += [
+        (" +10.55 ", "020.2"),
+        ("10,5", "20"),
+        ("1e1", "2"),
+        ("10.", ".5"),
+        ("NaN", "1"),
+        ("90.01", "0"),
+        ("1\n", "2"),
+        ("", ""),
+    ]
     rows = []
     for request_id in rng.sample(range(-50, 5000), 700):
         lat_text, lon_text = rng.choice(typed)
@@ -182,14 +224,18 @@ def _replies(rng: random.Random, lookups: list[dict]) -> list[dict]:
         mistyped = reply_body(**{rng.choice(["dt", "name", "temp", "coord", "main"]): rng.choice([*MISTYPED, None])})
         nested = reply_body(**{"a.b": 1, "a": {"b": 2, "": {"deep": {"er": [{"unseen": 1}]}}}, "Name": None})
         spoilt = [sound[:-9], sound + " trailing", sound + ",", f"[{sound}]", "<html></html>", "", "null", None]
-        return rng.choice([sound] * 6 + [mistyped, mistyped, nested, json.dumps(json.loads(sound), indent=2), rng.choice(spoilt)])
+        return rng.choice(
+            [sound] * 6 + [mistyped, mistyped, nested, json.dumps(json.loads(sound), indent=2), rng.choice(spoilt)]
+        )
 
     rows = [
         reply(
             row["request_id"],
             attempt,
             rng.choice([200] * 7 + [304, 399, 400, 404, 429, 499, 500, 503, None, None]),
-            received_at=row["requested_at"] + datetime.timedelta(seconds=rng.choice([0, 0.2, 300, 600, 600.000001, 7200, -1])),
+            received_at=row["requested_at"] + datetime.timedelta(
+                seconds=rng.choice([0, 0.2, 300, 600, 600.000001, 7200, -1])
+            ),
             error_kind=rng.choice([None, "timeout", "connection"]),
             latency_ms=_maybe(rng, rng.randint(1, 30_000)),
             body=body(),
@@ -213,11 +259,25 @@ def _record(rng: random.Random) -> dict:
 def _lines(rng: random.Random) -> list[dict]:
     def line() -> str:
         text = json.dumps(_record(rng), ensure_ascii=rng.random() < 0.5)
-        spoilt = [text[:-1], text[:30], text + ",,", text + "]", text + text, f"{text},{text},", f"[{text}]", text + ", x"]
+        spoilt = [
+            text[:-1],
+            text[:30],
+            text + ",,",
+            text + "]",
+            text + text,
+            f"{text},{text},",
+            f"[{text}]",
+            text + ", x",
+        ]
         junk = ["", "  ", "\t", ",", "{}", "{},", "null,", "42", '"text"', "[", "{'temp': 1},"]
         return rng.choice([f"{text},"] * 6 + [text, f"  {text} , ", rng.choice(spoilt), rng.choice(junk)])
 
-    names = {"a.json": "by_city", "b by_location.json": "by_city", "c+1%20é.json": "by_location", "d.json": "by_location"}
+    names = {
+        "a.json": "by_city",
+        "b by_location.json": "by_city",
+        "c+1%20é.json": "by_location",
+        "d.json": "by_location",
+    }
     return [
         {"file_name": name, "line_no": number, "source": source, "line_text": line()}
         for name, source in names.items()
@@ -228,7 +288,17 @@ def _lines(rng: random.Random) -> list[dict]:
 def _documents(rng: random.Random) -> list[dict]:
     arrays = [json.dumps([_record(rng) for _ in range(rng.randint(0, 9))], indent=2) for _ in range(20)]
     one = json.dumps(_record(rng), indent=1)
-    spoilt = [one[:-2], f"{one},{one}", f"[{one}, 3]", f"[{one}, null]", f"[[{one}]]", f"[{one}] x", f"[{one}", "null", "3"]
+    spoilt = [
+        one[:-2],
+        f"{one},{one}",
+        f"[{one}, 3]",
+        f"[{one}, null]",
+        f"[[{one}]]",
+        f"[{one}] x",
+        f"[{one}",
+        "null",
+        "3",
+    ]
     texts = [*arrays, one, f"\r\n\t[{one},\r\n{one}]\n", "[{}]", "[]\n", "", " \n", *spoilt]
     return [{"file_name": f"export {number}.json", "file_text": text} for number, text in enumerate(texts)]
 
@@ -240,7 +310,9 @@ def _events(rng: random.Random) -> list[dict]:
         return line.getvalue().removesuffix("\r\n")
 
     def as_xml(record: dict) -> str:
-        texts = {name: escape(str(record[name]).replace("\r", "")) for name in RECORD_FIELDS if record.get(name) is not None}
+        texts = {
+            name: escape(str(record[name]).replace("\r", "")) for name in RECORD_FIELDS if record.get(name) is not None
+        }
         return "<obs>" + "".join(f"<{name}>{text}</{name}>" for name, text in texts.items()) + "</obs>"
 
     rows = []
@@ -253,7 +325,9 @@ def _events(rng: random.Random) -> list[dict]:
                 "feed": rng.choice(["roofs", "a/b=c", "007", ""]),
                 "published_at": _time(rng),
                 "payload_format": rng.choice([payload_format] * 12 + ["text", "JSON", None]),
-                "payload": rng.choice([payload] * 10 + [payload[:-1], payload[:25], payload + ",x", payload * 2, "ping", None]),
+                "payload": rng.choice(
+                    [payload] * 10 + [payload[:-1], payload[:25], payload + ",x", payload * 2, "ping", None]
+                ),
             }
         )
     return _with_repeats(rng, rows)
@@ -262,7 +336,8 @@ def _events(rng: random.Random) -> list[dict]:
 def _declarations() -> list[dict]:
     texts = [
         "city StringType(),timestamp TimestampType(),temp FloatType()",
-        "temp IntegerType(),temp StringType(),timestamp DateType(),City StringType(),extra IntegerType(),a.b FloatType()",
+        "temp IntegerType(),temp StringType(),timestamp DateType()",
+        "City StringType(),extra IntegerType(),a.b FloatType()",
         "city StringType(),",
         "city  StringType()",
         "city StringType()\n",

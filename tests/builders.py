@@ -60,7 +60,14 @@ def plausible_rows(data_dir: str) -> list[dict]:
 
 def observation(city="Alba", timestamp=at("2023-01-10 08:00"), temp=10.0, **others) -> dict:
     usual = {"temp_max": temp, "temp_min": temp, "latitude": 10.5, "longitude": 20.25, "source": "by_city"}
-    return {"city": city, "timestamp": timestamp, "temp": temp, "landed_at": timestamp or at("2023-01-10"), **usual, **others}
+    return {
+        "city": city,
+        "timestamp": timestamp,
+        "temp": temp,
+        "landed_at": timestamp or at("2023-01-10"),
+        **usual,
+        **others,
+    }
 
 
 def place(place_id: int, place_name="Alba", latitude=10.5, longitude=20.25, **others) -> dict:

@@ -45,5 +45,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert list(zip(actual.column_names, actual.schema.types)) == list(
+        zip(expected.column_names, expected.schema.types)
+    )
     assert_same_rows(rows_of(actual), rows_of(expected))

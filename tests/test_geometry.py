@@ -20,13 +20,18 @@ CENTRES = [(45.0, 7.0), (-16.0, 179.99), (89.97, 0.0)]
 def _distances(starts, ends) -> np.ndarray:
     start, end = (np.radians(np.array(points).reshape(-1, 2)) for points in (starts, ends))
     half = np.sin((start[:, None] - end[None, :]) / 2) ** 2
-    return 2 * 6371 * np.arcsin(np.sqrt(half[..., 0] + np.outer(np.cos(start[:, 0]), np.cos(end[:, 0])) * half[..., 1]).clip(0, 1))
+    return 2 * 6371 * np.arcsin(
+        np.sqrt(half[..., 0] + np.outer(np.cos(start[:, 0]), np.cos(end[:, 0])) * half[..., 1]).clip(0, 1)
+    )
 
 
 def _scatter(rng: random.Random, count: int, degrees: float) -> list[tuple[float, float]]:
     """Points around a town, the 180th meridian and the North Pole."""
     return [
-        (min(latitude + rng.uniform(-degrees, degrees), 90.0), (longitude + rng.uniform(-spread, spread) + 180) % 360 - 180)
+        (
+            min(latitude + rng.uniform(-degrees, degrees), 90.0),
+            (longitude + rng.uniform(-spread, spread) + 180) % 360 - 180,
+        )
         for latitude, longitude in CENTRES
         for spread in [180 if latitude > 89 else degrees] * count
     ]
@@ -81,11 +86,15 @@ def test_components_are_found_across_many_small_batches(spark):
     chain, star, sparse = nodes[:600], nodes[600:1000], nodes[1000:]
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], *[rng.sample(sparse, 2) for _ in range(300)]]
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "200"):
-        rows = connected_components(frame(spark, "node bigint, other bigint", [{"node": a, "other": b} for a, b in edges]))
+        rows = connected_components(
+            frame(spark, "node bigint, other bigint", [{"node": a, "other": b} for a, b in edges])
+        )
     found = defaultdict(list)
     for node, component in rows.collect():
         found[component].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, _groups({n for edge in edges for n in edge}, edges)))
+    assert sorted(map(sorted, found.values())) == sorted(
+        map(sorted, _groups({n for edge in edges for n in edge}, edges))
+    )
 
 
 def test_sites_of_the_observations(spark, data_dir):

@@ -7,13 +7,23 @@ from pathlib import Path
 import pytest
 
 from isotherm import cli
-from isotherm.config import ConfigError, JobConfig
+from isotherm.config import JobConfig
+from isotherm.errors import ConfigError
 from isotherm.plans import refresh
-from isotherm.sources.declarations import DeclarationError
 from isotherm.sources.service import ReplayClient
 from isotherm.sources.tables import Table
 from isotherm.streaming.landing import LandingLoad
-from tests.builders import at, embedded_database, frame, lookup, observation, record_text, reply, reply_body, write_tables
+from tests.builders import (
+    at,
+    embedded_database,
+    frame,
+    lookup,
+    observation,
+    record_text,
+    reply,
+    reply_body,
+    write_tables,
+)
 
 MINIMAL = "[job]\nwork_folder = w\n[database]\nurl = u\ndriver = d\n[landing]\nfolder = l\n"
 
@@ -49,7 +59,7 @@ def test_the_example_configuration_is_valid():
     ["", MINIMAL + "[retries]\nmax_calls = many", MINIMAL + "[service]\nkey = x", MINIMAL + "schema = temp Decimal()"],
 )
 def test_faulty_settings_are_refused(text):
-    with pytest.raises((ConfigError, DeclarationError)):
+    with pytest.raises(ConfigError):
         JobConfig.from_ini(text)
 
 
@@ -66,9 +76,13 @@ def test_a_refresh_that_failed_at_the_database_gives_the_same_table_when_retried
         report = {row.location: row for row in config.database.read_table(spark, "weather_report").collect()}
         assert report["Cova"][:4] == ("reading", "Cova", at("2023-01-10 08:00"), 12.0)
         assert report[None][-4:] == (6.0, 2.0, "Alba", "Brin")
-    assert [row.line_text for row in Table(spark, f"{config.work_folder}/unreadable_lines").read().collect()] == ["write failed"]
+    assert [
+        row.line_text for row in Table(spark, f"{config.work_folder}/unreadable_lines").read().collect()
+    ] == ["write failed"]
     rejected = refresh.configured_ingest(spark, config).rejected()
-    assert sorted(rejected.select("request_id", "outcome").collect()) == [(2, "failed"), (3, "no_reply"), (4, "bad_choice")]
+    assert sorted(
+        rejected.select("request_id", "outcome").collect()
+    ) == [(2, "failed"), (3, "no_reply"), (4, "bad_choice")]
 
 
 def test_the_loading_commands_fill_the_configured_tables(spark, ini):
@@ -103,4 +117,6 @@ def test_queries_are_listed_and_their_results_stored(spark, tmp_path, capsys):
     assert "daily_summary: The average" in capsys.readouterr().out
     data_dir = write_tables(tmp_path, observations=[observation()])
     cli.main(["query", "daily_summary", "--data", data_dir, "--output", f"{tmp_path}/result"])
-    assert Table(spark, f"{tmp_path}/result").read().collect() == [(datetime.date(2023, 1, 10), 10.0, 10.0, "Alba", "Alba")]
+    assert Table(spark, f"{tmp_path}/result").read().collect() == [
+        (datetime.date(2023, 1, 10), 10.0, 10.0, "Alba", "Alba")
+    ]

@@ -52,7 +52,11 @@ def test_clipped_normals_of_the_observations(spark, data_dir):
 
 @pytest.mark.parametrize("task_capacity", [1000, 2])
 def test_clipping_goes_on_until_nothing_is_removed(spark, task_capacity):
-    temps = {"Layered": [9.0, 10.0, 11.0] * 20 + [10.0**power for power in range(2, 14, 2)], "Lone": [4.0], "Level": [0.1] * 30}
+    temps = {
+        "Layered": [9.0, 10.0, 11.0] * 20 + [10.0**power for power in range(2, 14, 2)],
+        "Lone": [4.0],
+        "Level": [0.1] * 30,
+    }
     rows = [observation(city, temp=temp) for city, values in temps.items() for temp in values]
     normals = clipped_monthly_normals(frame(spark, "observations", rows), task_capacity=task_capacity).collect()
     assert_same_rows(normals, _expected_normals(rows))
@@ -92,7 +96,9 @@ def test_the_country_index_minimizes_the_penalized_squares(spark, data_dir):
 
 def test_each_city_is_nearest_to_the_mean_of_its_own_zone(spark, data_dir, folder):
     by_month = _means(plausible_rows(data_dir), lambda time: time.month)
-    profiles = {city: np.array([means[month] for month in range(1, 13)]) for city, means in by_month.items() if len(means) == 12}
+    profiles = {
+        city: np.array([means[month] for month in range(1, 13)]) for city, means in by_month.items() if len(means) == 12
+    }
     rows = models.climate_zones(spark, data_dir, folder).collect()
     assert_same_rows([row[:2] for row in rows], [(city, profile.mean()) for city, profile in profiles.items()])
 
@@ -126,15 +132,23 @@ def test_forecasts_cover_every_later_day_that_follows_a_day_with_data(spark, dat
     assert all(0 <= row.risk <= 1 for row in risks)
 
     if len(expected) >= 2000:
-        assert _rms(row.forecast - row.actual for row in means) <= 0.95 * _rms(row.previous_mean - row.actual for row in means)
-        assert _rms(row.risk - row.frost for row in risks) ** 2 <= 0.85 * _rms(row.frost_before - row.frost for row in risks) ** 2
+        assert _rms(row.forecast - row.actual for row in means) <= 0.95 * _rms(
+            row.previous_mean - row.actual for row in means
+        )
+        assert _rms(row.risk - row.frost for row in risks) ** 2 <= 0.85 * _rms(
+            row.frost_before - row.frost for row in risks
+        ) ** 2
 
 
 def test_a_forecast_does_not_depend_on_its_own_day_or_later_ones(spark, sample_dir, folder):
     day = models.FIRST_TEST_DAY
-    original = models.next_day_forecast(spark, sample_dir, folder).where(F.col("day") == day).select("city", "forecast").collect()
+    original = models.next_day_forecast(
+        spark, sample_dir, folder
+    ).where(F.col("day") == day).select("city", "forecast").collect()
     later, temp = F.to_date("timestamp") >= day, F.col("temp")
-    altered = load(spark, sample_dir, "observations").withColumn("temp", F.when(later & temp.between(-90, 60), 0.0).otherwise(temp))
+    altered = load(spark, sample_dir, "observations").withColumn(
+        "temp", F.when(later & temp.between(-90, 60), 0.0).otherwise(temp)
+    )
     training, held_out = forecast.split_at(forecast.outlooks(altered), day)
     for model in (forecast.train_mean_model(training), LinearModel.load(spark, folder)):
         again = forecast.forecast_means(held_out.where(F.col("day") == day), model)
@@ -145,12 +159,16 @@ def test_a_forecast_does_not_depend_on_its_own_day_or_later_ones(spark, sample_d
 def test_every_place_and_month_gets_an_expected_temperature(spark, data_dir):
     places = sorted(read_rows(data_dir, "places"), key=lambda row: -row["place_id"])
     id_of = {row["place_name"]: row["place_id"] for row in places}
-    held_out = _means([row for row in plausible_rows(data_dir) if row["timestamp"].year == 2024], lambda time: time.month)
+    held_out = _means(
+        [row for row in plausible_rows(data_dir) if row["timestamp"].year == 2024], lambda time: time.month
+    )
     actual = {(id_of.get(city), month): mean for city, months in held_out.items() for month, mean in months.items()}
     keys = [(row["place_id"], month) for row in places for month in range(1, 13)]
 
     rows = models.temperature_from_geography(spark, data_dir).collect()
-    assert_same_rows([(row.place_id, row.month_only, row.actual) for row in rows], [(*key, actual.get(key)) for key in keys])
+    assert_same_rows(
+        [(row.place_id, row.month_only, row.actual) for row in rows], [(*key, actual.get(key)) for key in keys]
+    )
     assert all(math.isfinite(row.predicted) for row in rows)
     tested = [row for row in rows if row.actual is not None]
     if len(tested) >= 500:
@@ -167,15 +185,21 @@ def test_planted_shifts_are_found_at_the_right_station_and_removed(spark):
     for number in range(730):
         time, weather = at("2023-01-01", days=number), 10 * math.sin(number / 58) + rng.gauss(0, 4)
         for offset, city in enumerate(cities):
-            level = sum(size for (name, since), size in (planted | unseen).items() if name == city and since <= time.date())
+            level = sum(
+                size for (name, since), size in (planted | unseen).items() if name == city and since <= time.date()
+            )
             if city != "Patchy" or number % 90 < 50:
                 rows.append(observation(city, time, weather + offset + level + rng.gauss(0, 0.4)))
-    places = [place(number, city, 60.0 if city == "Remote" else 45 + number / 100) for number, city in enumerate(cities)]
+    places = [
+        place(number, city, 60.0 if city == "Remote" else 45 + number / 100) for number, city in enumerate(cities)
+    ]
 
     series = homogenize_series(frame(spark, "observations", rows), frame(spark, "places", places)).collect()
     assert {(row.city, row.month_start): row.shift for row in series if row.shift} == pytest.approx(planted, abs=0.3)
     for row in series:
-        still_to_come = sum(size for (name, since), size in planted.items() if name == row.city and since > row.month_start)
+        still_to_come = sum(
+            size for (name, since), size in planted.items() if name == row.city and since > row.month_start
+        )
         assert row.adjusted_mean == pytest.approx(row.raw_mean + still_to_come, abs=0.3)
 
 

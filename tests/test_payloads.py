@@ -14,7 +14,9 @@ def test_each_event_is_accepted_or_has_a_reason(spark):
         ("csv", f'{TIME},2,n/a,,1,2,"Camp ""E"", Old\nTown"'): 'Camp "E", Old\nTown',
         ("csv", f'"{TIME}","2",,,,,Alba\u00a0\r\n'): "Alba\u00a0",
         ("xml", f"<obs>{XML}<city> D&#250;n &amp; Co </city></obs>"): "Dún & Co",
-        ("xml", f'<?xml version="1.0"?>\n<obs id="1">\n {XML}\n <city><![CDATA[</obs>]]></city><wind/></obs>\n'): "</obs>",
+        (
+            "xml", f'<?xml version="1.0"?>\n<obs id="1">\n {XML}\n <city><![CDATA[</obs>]]></city><wind/></obs>\n'
+        ): "</obs>",
         ("json", record_text() + ","): "malformed",
         ("csv", f"{TIME},2,,,,Alba"): "malformed",
         ("csv", f"{TIME},2,,,,,Alba,"): "malformed",
@@ -39,7 +41,9 @@ def test_each_event_is_accepted_or_has_a_reason(spark):
 
 def test_local_text_follows_summer_time(spark):
     seconds = [1679792399, 1679792400, 10**15, 1679792400.0]
-    replies = frame(spark, "api_responses", [reply(number, body=reply_body(dt=dt)) for number, dt in enumerate(seconds)])
+    replies = frame(
+        spark, "api_responses", [reply(number, body=reply_body(dt=dt)) for number, dt in enumerate(seconds)]
+    )
     rows = sorted(flatten_replies(replies, "Europe/Rome").collect())
     assert [(row.timestamp, row.local_text, row.city) for row in rows] == [
         (at("2023-03-26 00:59:59"), "2023-03-26 01:59:59", "Alba"),
@@ -50,7 +54,14 @@ def test_local_text_follows_summer_time(spark):
 
 
 def test_drift_reaches_any_depth_and_counts_a_reply_once(spark):
-    bodies = ['{"a":' * 150 + "true" + "}" * 150, '{"k": 1, "k": 2}', '{"k": 1.5}', '{"k": NaN}', "[1]", "OBJECT<k: BIGINT>"]
+    bodies = [
+        '{"a":' * 150 + "true" + "}" * 150,
+        '{"k": 1, "k": 2}',
+        '{"k": 1.5}',
+        '{"k": NaN}',
+        "[1]",
+        "OBJECT<k: BIGINT>",
+    ]
     replies = frame(spark, "api_responses", [reply(number, body=body) for number, body in enumerate(bodies)] * 2)
     found = {(row.field_path, row.json_kind): row.replies for row in field_drift(replies).collect()}
     assert found.pop(("k", "number")) == 2

@@ -79,4 +79,9 @@ def test_combined_sources_show_where_each_reading_came_from(spark, readings):
     only_archived = ("Dún", at("2022-05-01"), None, 1.0, 1.0)
     archive = frame(spark, "archive_readings", [dict(zip(columns, row)) for row in (FIRST, UNMEASURED, only_archived)])
     combined = {row[:5]: row[5:] for row in operators.combine_sources(readings, archive).collect()}
-    assert combined == {**dict.fromkeys(DISTINCT, (False, 1)), FIRST: (True, 2), UNMEASURED: (True, 1), only_archived: (True, 0)}
+    assert combined == {
+        **dict.fromkeys(DISTINCT, (False, 1)),
+        FIRST: (True, 2),
+        UNMEASURED: (True, 1),
+        only_archived: (True, 0),
+    }

@@ -24,7 +24,12 @@ def _expected(lookups: list[dict], places: list[dict]) -> list[tuple]:
     listed = sorted((row["place_id"], row["place_name"]) for row in places if row["place_name"].strip(" "))
 
     def best(name: str) -> tuple:
-        matches = ((*entry, edits) for edits in range(3) for entry in listed if _within(name, entry[1].strip(" ").lower(), edits))
+        matches = (
+            (*entry, edits)
+            for edits in range(3)
+            for entry in listed
+            if _within(name, entry[1].strip(" ").lower(), edits)
+        )
         return next(matches, (None, None, None))
 
     return [(name, count, *best(name)) for name, count in typed.items() if name]

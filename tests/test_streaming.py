@@ -36,7 +36,9 @@ class Rig:
             (self.folder / name).mkdir(exist_ok=True)
             pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), self.folder / name / f"{self.deliveries}.parquet")
         job = job_type(self.spark, str(self.folder / "job"))
-        job.run(*[self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(str(self.folder / name)) for name in tables])
+        job.run(
+            *[self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(str(self.folder / name)) for name in tables]
+        )
         return job
 
     def forget_last_commit(self) -> None:
@@ -68,7 +70,9 @@ def arrivals(awkward_dir):
 
 @pytest.fixture(scope="module")
 def on_time(arrivals):
-    return [row for row in arrivals if row["timestamp"] and row["landed_at"] - DAY <= row["timestamp"] <= row["landed_at"]]
+    return [
+        row for row in arrivals if row["timestamp"] and row["landed_at"] - DAY <= row["timestamp"] <= row["landed_at"]
+    ]
 
 
 def _reading(row: dict) -> tuple:
@@ -97,7 +101,9 @@ def test_a_reading_is_remembered_exactly_as_long_as_it_can_recur(spark, rig):
     assert sorted(row.location for row in job.result().collect()) == ["Alba", "Brin", "Cova"]
 
     inbox = rig.folder / "observations"
-    pq.write_table(arrow_table(INPUT_SCHEMAS["observations"], [observation("Dún", start + 3 * DAY)]), inbox / "last.parquet")
+    pq.write_table(
+        arrow_table(INPUT_SCHEMAS["observations"], [observation("Dún", start + 3 * DAY)]), inbox / "last.parquet"
+    )
     queries = job.start(spark.readStream.schema(INPUT_SCHEMAS["observations"]).parquet(str(inbox)))
     for query in queries:
         query.awaitTermination()
@@ -189,7 +195,11 @@ def test_lookup_outcomes_wait_for_replies_across_restarts(rig):
     job = rig.deliver(
         LookupOutcomes,
         lookup_requests=[{"requested_at": later}],
-        api_responses=[reply(2, 2, received_at=deadline), reply(4, received_at=too_late), reply(9, 2, received_at=later)],
+        api_responses=[
+            reply(2, 2, received_at=deadline),
+            reply(4, received_at=too_late),
+            reply(9, 2, received_at=later),
+        ],
     )
     assert sorted(job.result().collect()) == [
         (1, 1, asked, "answered"),
@@ -206,7 +216,7 @@ def test_every_event_is_in_the_lake_once_and_in_the_warehouse_or_the_quarantine(
     assert_same_rows(job.lake().collect(), {tuple(row.values()) for row in rows})
     accepted, rejected = ([row.event_id for row in table.collect()] for table in (job.result(), job.quarantine()))
     assert accepted and sorted(accepted + rejected) == sorted({row["event_id"] for row in rows})
-    assert any(rig.folder.glob("job/lake/*/*/feed=roofs/*.parquet"))
+    assert any(rig.folder.glob("job/lake/*/feed=roofs/*.parquet"))
 
 
 def test_each_landing_file_is_loaded_once(spark, rig):

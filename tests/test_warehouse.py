@@ -39,7 +39,11 @@ def test_rerunning_some_dates_leaves_the_other_runs_as_they_were(spark, folder):
 
 
 def test_a_late_row_restates_its_day_and_a_repeated_batch_does_not(spark, folder):
-    batches = {1: [observation("Alba", temp=2.0), observation(timestamp=None)], 2: [observation("Brin", temp=-4.0)], 3: []}
+    batches = {
+        1: [observation("Alba", temp=2.0), observation(timestamp=None)],
+        2: [observation("Brin", temp=-4.0)],
+        3: [],
+    }
     for batch in (1, 1, 2, 1, 3, 2):
         DailySummaryTable(spark, folder).apply(_observations(spark, *batches[batch]), batch)
     assert_same_rows(
@@ -80,7 +84,9 @@ def test_the_star_schema_holds_each_city_day(spark, data_dir):
 def test_a_later_load_keeps_the_location_keys_already_given(spark, folder):
     star, keys = StarSchema(spark, folder), {}
     for cities, country in [(["Brin", "Cova"], "North"), (["Alba", "Cova"], "North"), (["Brin", "Dún"], "South")]:
-        star.load(_observations(spark, *map(observation, cities)), frame(spark, "places", [place(1, "Brin", country=country)]))
+        star.load(
+            _observations(spark, *map(observation, cities)), frame(spark, "places", [place(1, "Brin", country=country)])
+        )
         rows = star.read().collect()
         assert {row.city: row.country for row in rows} == {city: country if city == "Brin" else None for city in cities}
         assert all(keys.setdefault(row.city, row.location_key) == row.location_key for row in rows)
