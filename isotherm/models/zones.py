@@ -1,6 +1,6 @@
 """Climate zones: groups of cities whose temperature takes a similar course through the year."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from isotherm.sources.tables import Table
 Centres = list[list[float]]
 
 _MONTHS = range(1, 13)
+_MOST_STARTS = 10
 
 
 def city_profiles(observations: DataFrame) -> DataFrame:
@@ -30,11 +31,20 @@ def fit_zone_centres(profiles: DataFrame, zones: int = 5, starts: int = 2) -> Ce
     if len(different) <= zones:
         return sorted((row.profile for row in different), key=sum)
     points = profiles.select(array_to_vector("profile").alias("features"))
-    fits = [KMeans(k=zones, seed=seed, initSteps=zones, tol=0.0, maxIter=300).fit(points) for seed in range(starts)]
-    best = max(fits, key=lambda fit: (sum(size > 0 for size in fit.summary.clusterSizes), -fit.summary.trainingCost))
+    fits = []
+    for seed in range(_MOST_STARTS):
+        # Later starts sample more candidate centres, in case the earlier ones left a zone empty.
+        fits.append(KMeans(k=zones, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=300).fit(points))
+        best = max(fits, key=lambda fit: (_occupied_zones(fit), -fit.summary.trainingCost))
+        if len(fits) >= starts and _occupied_zones(best) == zones:
+            break
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
 
 
+def _occupied_zones(fit: KMeansModel) -> int:
+    return sum(size > 0 for size in fit.summary.clusterSizes)
+
+
 def assign_zones(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Each city's ``annual_mean`` and the number of the ``zone`` whose centre is nearest."""
 

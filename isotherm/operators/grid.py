@@ -18,10 +18,18 @@ AXES = ("x", "y", "z")
 # A crowded cell is divided into this many parts along each axis. A power of two divides exactly.
 SPLIT = 4
 
+# Cells this small are never split: rounding could no longer tell their points apart.
+SMALLEST_CELL_KM = 1e-7
+
 # Added to every limit on distance, so that rounding never rules out a true match.
 SLACK_KM = 1e-9
 
 
+def position() -> Column:
+    """A row's latitude and longitude as one value."""
+    return F.struct("latitude", "longitude")
+
+
 def located(rows: DataFrame) -> DataFrame:
     """Add ``x``, ``y`` and ``z`` to rows that have a latitude and a longitude."""
     return rows.withColumns(cartesian(F.col("latitude"), F.col("longitude")))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import day_of, in_zone, month_start
-from isotherm.operators.proximity import groups_nearby, nearest_places, places_within
+from isotherm.operators.neighbourhoods import shared_neighbourhoods
+from isotherm.operators.proximity import groups_nearby, nearest_places
 from isotherm.operators.readings import as_readings
 from isotherm.operators.series import city_periods
 from isotherm.operators.skew import balanced_join
@@ -68,30 +69,29 @@ def neighbour_check(
 ) -> DataFrame:
     """Each place's daily mean beside the median of the other places within ``radius_km`` on that day.
 
-    Neighbours are found once, among the places that report at all, and not again for every day.
+    Neighbourhoods are found once, among the places that report at all. Each is then sorted once a
+    day, and every place at its centre reads off the median of the rest.
     """
     day = day_of("timestamp").alias("day")
     means = checkpoint(place_means(observations, places, day, "place_id", "latitude", "longitude").drop("city"))
-    reporting = means.select("place_id", "latitude", "longitude").distinct()
-    links = places_within(reporting, reporting, radius_km).select(F.col("place_id").alias("from_id"), "place.place_id")
-    # Every place is linked to itself, which brings its own mean into the same group as its neighbours'.
-    own, mean = F.col("own"), F.col("mean_temp")
-    group = Window.partitionBy("place_id", "day").orderBy(own, mean)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_middle = ~own & (F.abs(2 * F.col("rank") - F.col("neighbours") - 1) <= 1)
+    members = shared_neighbourhoods(means.select("place_id", "latitude", "longitude").distinct(), radius_km)
+
+    by_mean = Window.partitionBy("neighbourhood", "day").orderBy("mean_temp")
+    everyone = by_mean.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank, neighbours = F.col("rank"), F.col("neighbours")
+
+    def of_the_others(wanted: Column) -> Column:
+        """The mean that has rank ``wanted`` once this row's own is left out."""
+        at_rank, above = (F.max(F.when(rank == wanted + skip, F.col("mean_temp"))).over(everyone) for skip in (0, 1))
+        return F.when(wanted < rank, at_rank).otherwise(above)
+
+    median = (of_the_others(F.ceil(neighbours / 2)) + of_the_others(F.floor(neighbours / 2) + 1)) / 2
     return (
-        means.withColumnRenamed("place_id", "from_id")
-        .join(links, "from_id")
-        .withColumn("own", F.col("from_id") == F.col("place_id"))
-        .withColumns({"rank": F.row_number().over(group), "neighbours": F.count_if(~own).over(whole_group)})
-        .where((F.col("neighbours") >= least_neighbours) & (own | in_middle))
-        .groupBy("place_id", "day")
-        .agg(
-            F.max(F.when(own, mean)).alias("day_mean"),
-            F.max("neighbours").alias("neighbours"),
-            F.avg(F.when(~own, mean)).alias("neighbour_median"),
-        )
-        .where(F.col("day_mean").isNotNull())
+        means.join(members, "place_id")
+        .withColumns({"rank": F.row_number().over(by_mean), "neighbours": F.count("*").over(everyone) - 1})
+        .withColumn("neighbour_median", median)
+        .where(F.col("is_centre") & (neighbours >= least_neighbours))
+        .select("place_id", "day", F.col("mean_temp").alias("day_mean"), neighbours, "neighbour_median")
         .withColumn("deviation", F.col("day_mean") - F.col("neighbour_median"))
     )
 

@@ -1,4 +1,4 @@
-"""Joins by distance. Both sides have ``latitude`` and ``longitude``, and places a ``place_id``.
+"""Finding the places nearest to a point. Both have ``latitude`` and ``longitude``, and places a ``place_id``.
 
 Each point meets only the grid cells around it, so these are ordinary joins on equal keys.
 """
@@ -6,7 +6,7 @@ Each point meets only the grid cells around it, so these are ordinary joins on e
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import chord_km, distance_km
@@ -14,13 +14,6 @@ from isotherm.operators import grid
 from isotherm.operators.skew import balanced_join
 from isotherm.workspace import checkpoint
 
-# Cells this small are never split: rounding could no longer tell their places apart.
-_SMALLEST_CELL_KM = 1e-7
-
-
-def _position() -> Column:
-    return F.struct("latitude", "longitude")
-
 
 def _as_targets(places: DataFrame, same: Sequence[str]) -> DataFrame:
     place = F.struct(*[name for name in places.columns if name not in same])
@@ -34,18 +27,10 @@ def _probes(points: DataFrame, reach_km: float) -> DataFrame:
 
 
 def _measured(candidates: DataFrame, columns: Sequence[str], radius_km: float) -> DataFrame:
-    distance = distance_km(_position(), F.col("place")).alias("distance_km")
+    distance = distance_km(grid.position(), F.col("place")).alias("distance_km")
     return candidates.select(*columns, "place", distance).where(F.col("distance_km") <= radius_km)
 
 
-def places_within(points: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """Each point with every place at most ``radius_km`` away, as the struct ``place`` and ``distance_km``."""
-    reach = chord_km(radius_km) + grid.SLACK_KM
-    targets = _as_targets(places, []).select("place", grid.cell_of(2 * reach).alias("cell"))
-    candidates = balanced_join(_probes(points, reach), targets, ["cell"], points.columns)
-    return _measured(candidates, points.columns, radius_km)
-
-
 def nearest_places(
     points: DataFrame,
     places: DataFrame,
@@ -78,7 +63,7 @@ def nearest_places(
         members = targets.select(*same, "place", grid.cell_of(side).alias("cell"))
         return balanced_join(searching.select(*points.columns, "cell"), members, on_cell, points.columns)
 
-    while side > _SMALLEST_CELL_KM and not cells.where(crowded).isEmpty():
+    while side > grid.SMALLEST_CELL_KM and not cells.where(crowded).isEmpty():
         met = balanced_join(probes, cells, on_cell, points.columns)
         promising = checkpoint(_promising(met, points.columns, count, reach))
         candidates.append(meet_places(promising.where(~crowded)))

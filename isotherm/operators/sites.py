@@ -18,7 +18,6 @@ from isotherm.operators.skew import balanced_join
 from isotherm.workspace import checkpoint
 
 _BITS_PER_AXIS = 21
-_SMALLEST_CELL_KM = 1e-7
 
 
 def merge_nearby_sites(observations: DataFrame, link_km: float = 1.0, pair_capacity: int = 1024) -> DataFrame:
@@ -40,7 +39,7 @@ def merge_nearby_sites(observations: DataFrame, link_km: float = 1.0, pair_capac
         "latitude", "longitude", "readings", F.coalesce("component", "node").alias("site")
     )
     members = checkpoint(members)
-    first = F.min(F.struct("latitude", "longitude"))
+    first = F.min(grid.position())
     sites = members.groupBy("site").agg(
         first["latitude"].alias("site_latitude"),
         first["longitude"].alias("site_longitude"),
@@ -60,7 +59,7 @@ def _cells(points: DataFrame, side_km: float, name: str) -> DataFrame:
     summaries = points.groupBy("node", grid.cell_of(side_km).alias("cell")).agg(
         F.count("*").alias("points"),
         grid.bounding_box().alias("box"),
-        F.min(F.struct("latitude", "longitude")).alias("sample"),
+        F.min(grid.position()).alias("sample"),
     )
     return summaries.select(F.struct("*").alias(name), grid.enclosing_cell(F.col("cell")).alias(f"{name}_within"))
 
@@ -79,7 +78,8 @@ def _touching_cells(points: DataFrame, side_km: float, link_km: float, pair_capa
     while True:
         samples_linked = (distance_km(one["sample"], other["sample"]) <= link_km).alias("linked")
         near = pairs.where(grid.least_distance(one["box"], other["box"]) <= reach)
-        small = (one["points"].cast("double") * other["points"] <= pair_capacity) | F.lit(side_km < _SMALLEST_CELL_KM)
+        comparisons = one["points"].cast("double") * other["points"]
+        small = (comparisons <= pair_capacity) | F.lit(side_km < grid.SMALLEST_CELL_KM)
         cell_pair = [one["cell"].alias("one_within"), other["cell"].alias("other_within")]
         judged = checkpoint(near.select(*edge, *cell_pair, samples_linked, small.alias("small")))
 
@@ -102,7 +102,7 @@ def _touching_cells(points: DataFrame, side_km: float, link_km: float, pair_capa
 
 def _linked_points(cell_pairs: DataFrame, points: DataFrame, side_km: float, link_km: float) -> DataFrame:
     """The pairs of cells in which some point of one is linked to some point of the other."""
-    members = points.select(grid.cell_of(side_km), F.struct("latitude", "longitude"))
+    members = points.select(grid.cell_of(side_km), grid.position())
     compared = cell_pairs
     for cell, point in (("one_within", "one_point"), ("other_within", "other_point")):
         compared = balanced_join(members.toDF(cell, point), compared, [cell], [point])

@@ -23,7 +23,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(_shuffle_tasks(rows), *key)
 
 
-def _spark_will_broadcast(rows: DataFrame) -> bool:
+def _is_small(rows: DataFrame) -> bool:
     """Whether the size that Spark expects of ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
@@ -36,11 +36,11 @@ def balanced_join(
 
     The rows of a hot key are spread over tasks by a hash of ``spread_by``, and only that key's
     lookup rows are copied to meet them. Finding the hot keys costs one more pass over the key
-    columns, which is skipped if the lookup is small enough for Spark to broadcast.
+    columns, which is skipped if either side is small enough for Spark to broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Cannot balance a {how} join")
-    if _spark_will_broadcast(lookup):
+    if _is_small(lookup) or _is_small(rows):
         return rows.join(lookup, list(on), how)
 
     key_hash = F.xxhash64(*on).alias("key_hash")

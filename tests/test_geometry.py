@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from isotherm.operators.components import connected_components
+from isotherm.operators.neighbourhoods import shared_neighbourhoods
 from isotherm.operators.proximity import nearest_places
 from isotherm.operators.sites import merge_nearby_sites
 from isotherm.queries import geography
@@ -80,6 +81,27 @@ def test_nearest_places_are_exact_whether_or_not_cells_are_split(spark, count, c
     assert at_town == [number for number, position in enumerate(positions) if position == CENTRES[0]][:count]
 
 
+def _neighbourhoods(spark, positions, cell_capacity):
+    places = frame(spark, "places", [place(number, "", *position) for number, position in enumerate(positions)])
+    return shared_neighbourhoods(places, 25.0, cell_capacity).collect()
+
+
+@pytest.mark.parametrize("cell_capacity", [1000, 4])
+def test_each_place_is_the_centre_of_exactly_its_own_neighbourhood(spark, cell_capacity):
+    rng = random.Random(6)
+    positions = _scatter(rng, 60, 0.02) + _scatter(rng, 10, 0.3) + CENTRES * 3
+    rows, members = _neighbourhoods(spark, positions, cell_capacity), defaultdict(list)
+    for row in sorted(rows):
+        members[row.neighbourhood].append(row.place_id)
+    found = sorted((row.place_id, members[row.neighbourhood]) for row in rows if row.is_centre)
+    assert found == list(enumerate(np.flatnonzero(row <= 25).tolist() for row in _distances(positions, positions)))
+
+
+def test_a_dense_cluster_is_not_listed_pair_by_pair(spark):
+    positions = _scatter(random.Random(7), 1000, 0.02)
+    assert len(_neighbourhoods(spark, positions, cell_capacity=64)) <= 8 * len(positions)
+
+
 def test_components_are_found_across_many_small_batches(spark):
     rng = random.Random(1)
     nodes = [rng.randrange(-(2**63), 2**63) for _ in range(1500)]
