@@ -14,7 +14,8 @@ from isotherm.functions.columns import using
 
 JSON_SPACE = " \t\r\n"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULT = "fault"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 
 
 def is_blank(text: Column) -> Column:
@@ -27,13 +28,22 @@ def parse_whole(text: Column, shape: T.DataType, trailing_comma: bool = False) -
 
     The text is parsed as the first element of ``[text, null]``. The parser only gets to the second
     element if the first is complete and nothing follows it.
+
+    Spark passes over a field that it cannot convert, even if the cause is broken syntax. The few
+    texts with such a fault are therefore read again, converting nothing, to tell the two apart.
     """
     separator = F.lit(",")
     if trailing_comma:
         separator = F.when(F.rtrim(text, F.lit(JSON_SPACE)).endswith(","), "").otherwise(separator)
-    wrapped = F.concat(F.lit("["), text, separator, F.lit("null]"))
-    parsed = F.from_json(wrapped, T.ArrayType(shape), _STANDARD_JSON)
-    return using(parsed, lambda pair: F.when((F.size(pair) == 2) & pair[1].isNull(), pair[0]))
+    wrapped = F.concat(F.lit('{"pair":['), text, separator, F.lit('null],"ended":true}'))
+    well_formed = F.from_json(wrapped, "ended boolean", _STANDARD_JSON)["ended"]
+
+    def first_of_pair(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        return F.when((F.size(pair) == 2) & pair[1].isNull() & (parsed[_FAULT].isNull() | well_formed), pair[0])
+
+    envelope = T.StructType().add("pair", T.ArrayType(shape)).add(_FAULT, T.StringType())
+    return using(F.from_json(wrapped, envelope, _STANDARD_JSON), first_of_pair)
 
 
 def raw_type(declared: T.DataType) -> T.DataType:

@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.skew import balanced_join
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _edge(node: str, other: str):
+def _edge(node: str, other: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
 
 

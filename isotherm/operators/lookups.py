@@ -14,6 +14,7 @@ from isotherm.functions.lookups import (
 )
 from isotherm.operators.places import NEIGHBOURHOOD_KM
 from isotherm.operators.proximity import nearest_places
+from isotherm.operators.series import has_city_and_time
 from isotherm.operators.skew import balanced_join
 
 
@@ -46,30 +47,45 @@ def answer_from_history(lookups: DataFrame, observations: DataFrame, max_age_hou
     blocks of ``max_age_hours``, each of which starts with the best reading of the block before.
     """
     max_age = max_age_hours * HOUR
-    at, block = F.col("at"), F.col("block")
-    asked_at = to_micros(F.col("requested_at")).alias("at")
-    known_at = to_micros(F.greatest("timestamp", "landed_at")).alias("at")
-    reading = F.struct("timestamp", "landed_at", "temp").alias("reading")
+    requests = lookups.where(is_by_city()).select(
+        "request_id",
+        "requested_at",
+        normalized("city_text").alias("name"),
+        to_micros(F.col("requested_at")).alias("at"),
+    )
+    moments = requests.where(F.col("name") != "").select("name", "at")
+    answers = (
+        _best_so_far(moments, _known_readings(observations), max_age)
+        .select("name", "at", F.col("reading.timestamp").alias("date_time"), F.col("reading.temp").alias("temperature"))
+        .where(F.col("at") - to_micros(F.col("date_time")) <= max_age)
+    )
+    age = whole_seconds(F.col("date_time"), F.col("requested_at"))
+    answered = balanced_join(requests, answers, ["name", "at"], ["request_id"], "left")
+    return answered.select("request_id", "date_time", "temperature", age.alias("age_seconds"))
+
 
-    requests = lookups.where(is_by_city()).withColumn("name", normalized("city_text"))
-    requests = requests.select("request_id", "requested_at", "name", asked_at)
-    moments = requests.where(F.col("name") != "").select("name", at, block_of(at, max_age).alias("block"))
-    readings = observations.dropna(subset=["city", "timestamp", "temp"]).withColumn("name", normalized("city"))
+def _known_readings(observations: DataFrame) -> DataFrame:
+    """Per name, the best ``reading`` that becomes usable ``at`` each time: once it has landed and been measured."""
+    usable_at = to_micros(F.greatest("timestamp", "landed_at"))
+    return (
+        observations.where(has_city_and_time() & F.col("temp").isNotNull())
+        .groupBy(normalized("city").alias("name"), usable_at.alias("at"))
+        .agg(F.max(F.struct("timestamp", "landed_at", "temp")).alias("reading"))
+    )
+
+
+def _best_so_far(moments: DataFrame, readings: DataFrame, block_length: int) -> DataFrame:
+    """Each distinct moment with the best reading up to it, in its own block of time or the one before."""
+    at, block = F.col("at"), F.col("block")
+    moments, readings = (rows.withColumn("block", block_of(at, block_length)) for rows in (moments, readings))
     wanted_blocks = moments.select("name", F.explode(F.array(block - 1, block)).alias("block")).distinct()
-    so_far = Window.partitionBy("name", "block").orderBy("at")
-    answers = (
-        readings.select("name", known_at, reading)
-        .withColumn("block", block_of(at, max_age))
-        .join(wanted_blocks, ["name", "block"], "left_semi")
+    return (
+        readings.join(wanted_blocks, ["name", "block"], "left_semi")
         .withColumn("block", F.explode(F.array(block, block + 1)))
-        .withColumn("at", F.greatest(at, block * max_age))
+        .withColumn("at", F.greatest(at, block * block_length))
         .unionByName(moments.withColumn("asked", F.lit(True)), allowMissingColumns=True)
         .groupBy("name", "block", "at")
         .agg(F.max("reading").alias("reading"), F.max("asked").alias("asked"))
-        .withColumn("reading", F.max("reading").over(so_far))
-        .where(F.col("asked") & (at - to_micros(F.col("reading.timestamp")) <= max_age))
-        .select("name", "at", F.col("reading.timestamp").alias("date_time"), F.col("reading.temp").alias("temperature"))
+        .withColumn("reading", F.max("reading").over(Window.partitionBy("name", "block").orderBy("at")))
+        .where("asked")
     )
-    age = whole_seconds(F.col("date_time"), F.col("requested_at"))
-    answered = balanced_join(requests, answers, ["name", "at"], ["request_id"], "left")
-    return answered.select("request_id", "date_time", "temperature", age.alias("age_seconds"))

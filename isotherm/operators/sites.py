@@ -65,12 +65,18 @@ def _cells(points: DataFrame, side_km: float, name: str) -> DataFrame:
 
 
 def _touching_cells(points: DataFrame, side_km: float, link_km: float, pair_capacity: int) -> DataFrame:
-    """``node`` and ``other`` for the pairs of cells that have points at most ``link_km`` apart."""
+    """``node`` and ``other`` for the pairs of cells that have points at most ``link_km`` apart.
+
+    Geometry limits how many cells lie near a cell. Most such pairs are settled at once, because
+    their boxes are too far apart or their samples are linked. Of the rest, small pairs are compared
+    point by point, and crowded ones are replaced by pairs of their parts.
+    """
     reach = chord_km(link_km) + grid.SLACK_KM
     one, other = F.col("one"), F.col("other")
     edge = [one["node"].alias("node"), other["node"].alias("other")]
     pairs = (
         grid.with_cells_near(_cells(points, side_km, "one"), "other_within", one["box"], reach, side_km * grid.SPLIT)
+        .hint("merge")
         .join(_cells(points, side_km, "other"), "other_within")
         .where(one["node"] < other["node"])
     )
@@ -81,10 +87,10 @@ def _touching_cells(points: DataFrame, side_km: float, link_km: float, pair_capa
         comparisons = one["points"].cast("double") * other["points"]
         small = (comparisons <= pair_capacity) | F.lit(side_km < grid.SMALLEST_CELL_KM)
         cell_pair = [one["cell"].alias("one_within"), other["cell"].alias("other_within")]
-        judged = checkpoint(near.select(*edge, *cell_pair, samples_linked, small.alias("small")))
+        checked = checkpoint(near.select(*edge, *cell_pair, samples_linked, small.alias("small")))
 
-        linked = judged.where("linked").select("node", "other")
-        undecided = judged.where(~F.col("linked"))
+        linked = checked.where("linked").select("node", "other")
+        undecided = checked.where(~F.col("linked"))
         linked_on_inspection = _linked_points(undecided.where("small"), points, side_km, link_km)
         edges.append(checkpoint(linked.union(linked_on_inspection).distinct()))
         crowded = undecided.where(~F.col("small"))

@@ -24,9 +24,13 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether the size that Spark expects of ``rows`` is within the session's broadcast threshold."""
+    """Whether ``rows`` are within the session's broadcast threshold, going by the size of their files.
+
+    Spark's figure takes no account of rows that a generator adds, so it is not trusted after one.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= threshold and "Generate" not in plan.toString()
 
 
 def balanced_join(
@@ -36,12 +40,14 @@ def balanced_join(
 
     The rows of a hot key are spread over tasks by a hash of ``spread_by``, and only that key's
     lookup rows are copied to meet them. Finding the hot keys costs one more pass over the key
-    columns, which is skipped if either side is small enough for Spark to broadcast.
+    columns, which is skipped if either side is small.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Cannot balance a {how} join")
-    if _is_small(lookup) or _is_small(rows):
-        return rows.join(lookup, list(on), how)
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    if _is_small(rows):
+        return rows.join(lookup.hint("merge"), list(on), how)
 
     key_hash = F.xxhash64(*on).alias("key_hash")
     salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * _shuffle_tasks(rows)))
@@ -59,6 +65,7 @@ def balanced_join(
         with_salts = side.select("*", key_hash).join(F.broadcast(hot_keys), "key_hash", "left").fillna({"salts": 1})
         return with_salts.select(*side.columns, salt.alias("salt"))
 
-    one_salt = F.pmod(F.xxhash64(*spread_by), "salts")
+    # The partition number separates even exact copies and, unlike a random salt, is the same on a retry.
+    one_salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), "salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     return salted(rows, one_salt).join(salted(lookup, every_salt), [*on, "salt"], how).drop("salt")

@@ -63,7 +63,7 @@ def _candidates(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
         .agg((F.count("*") > F.pow(F.max(F.length("name")), 2) / 2).alias("crowded"))
         .where("crowded")
     )
-    by_third = typed_thirds.join(listed_thirds.join(crowded, "third", "left_anti"), "third")
+    by_third = _meet(typed_thirds, listed_thirds.join(crowded, "third", "left_anti"), "third")
 
     short_listed = listed.where(F.length("name") <= _SHORT_NAME)
     short_typed = misspelt.where(F.length("typed_name") <= _SHORT_NAME + MAX_EDITS)
@@ -71,7 +71,12 @@ def _candidates(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
         short_typed.union(typed_thirds.join(crowded, "third", "left_semi").select(misspelt.columns)),
         short_listed.union(listed_thirds.join(crowded, "third", "left_semi").select(listed.columns)),
     )
-    return by_third.select("typed_name", "place_id").union(by_remnant).distinct()
+    return by_third.union(by_remnant).distinct()
+
+
+def _meet(typed: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Join by shuffling. Both sides have many rows per name, more than Spark expects when it broadcasts."""
+    return typed.join(listed.hint("merge"), key).select("typed_name", "place_id")
 
 
 def _sharing_a_remnant(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def _sharing_a_remnant(misspelt: DataFrame, listed: DataFrame) -> DataFrame:
         .groupBy("remnant", "length", "first_cut", "second_cut")
         .agg(F.min("place_id").alias("place_id"))
     )
-    return _with_remnants(misspelt, "typed_name").join(index, "remnant").select("typed_name", "place_id")
+    return _meet(_with_remnants(misspelt, "typed_name"), index, "remnant")
 
 
 def _with_remnants(names: DataFrame, column: str) -> DataFrame:

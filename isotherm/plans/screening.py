@@ -22,11 +22,11 @@ class Screened(NamedTuple):
 
 def screen_observations(observations: DataFrame, folder: str) -> Screened:
     """Store the observations that break no rule, and quarantine the rest with their ``reasons``."""
-    judged = with_broken_rules(observations)
+    checked = with_broken_rules(observations)
     is_sound = F.col("reasons") == ""
     return Screened(
-        sound=store(judged.where(is_sound).drop("reasons"), f"{folder}/sound"),
-        quarantine=store(judged.where(~is_sound), f"{folder}/quarantine"),
+        sound=store(checked.where(is_sound).drop("reasons"), f"{folder}/sound"),
+        quarantine=store(checked.where(~is_sound), f"{folder}/quarantine"),
     )
 
 
@@ -39,13 +39,13 @@ def screen_landing_lines(lines: DataFrame, folder: str) -> Screened:
     origin = [name for name in lines.columns if name != "line_text"]
     faulty = verdict.isin("unreadable", "mistyped")
     verdicts = with_verdicts(parse_lines(lines)).withColumn("line_text", F.when(faulty, F.col("line_text")))
-    with persisted(verdicts) as judged:
-        quarantine = judged.where(faulty).select(*origin, verdict.alias("reason"), "bad_fields", "line_text")
+    with persisted(verdicts) as checked:
+        quarantine = checked.where(faulty).select(*origin, verdict.alias("reason"), "bad_fields", "line_text")
         screened = Screened(
-            sound=store(judged.where(verdict == "sound").select(*origin, "record.*"), f"{folder}/sound"),
+            sound=store(checked.where(verdict == "sound").select(*origin, "record.*"), f"{folder}/sound"),
             quarantine=store(quarantine, f"{folder}/quarantine"),
         )
-        accounted_for = screened.sound.count() + screened.quarantine.count() + judged.where(verdict == "blank").count()
+        accounted_for = screened.sound.count() + screened.quarantine.count() + checked.where(verdict == "blank").count()
     expected = lines.count()
     if accounted_for != expected:
         raise LoadCheckError(f"Sound, quarantined and blank lines add up to {accounted_for}, not {expected}")

@@ -134,7 +134,7 @@ def ingest_lookups(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 INGEST_LOOKUPS_SQL = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, CASE choice WHEN '1' THEN 'by_city' WHEN '2' THEN 'by_location' END AS source,
                CASE WHEN source IS NULL THEN 'bad_choice'
                     WHEN attempt IS NULL THEN 'no_reply'
@@ -145,8 +145,8 @@ INGEST_LOOKUPS_SQL = f"""
         FROM lookup_requests LEFT JOIN {FLAT_REPLIES_SQL} USING (request_id)
         QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC) = 1
     )
-    SELECT request_id, source, outcome, {RECORD_SQL} FROM judged WHERE outcome = 'landed'
-    UNION ALL BY NAME SELECT request_id, source, outcome FROM judged WHERE outcome <> 'landed'
+    SELECT request_id, source, outcome, {RECORD_SQL} FROM checked WHERE outcome = 'landed'
+    UNION ALL BY NAME SELECT request_id, source, outcome FROM checked WHERE outcome <> 'landed'
 """
 
 

@@ -12,7 +12,7 @@ from isotherm.streaming.job import StreamJob
 from isotherm.workspace import persisted
 
 
-def judge_events(events: DataFrame) -> DataFrame:
+def parse_events(events: DataFrame) -> DataFrame:
     """Add the parsed ``record``, with its city trimmed, and the ``reason`` if the event is unusable."""
     payload_format, payload, record = F.col("payload_format"), F.col("payload"), F.col("record")
     reason = (
@@ -66,9 +66,9 @@ class FeedWarehouse(StreamJob):
             fresh = fresh.join(lake.read(overlapping), "event_id", "left_anti")
 
         accepted = F.col("reason").isNull()
-        with persisted(judge_events(_with_feed_restored(lake.append(fresh, batch, span)))) as judged:
-            self._log("warehouse").append(judged.where(accepted).select("event_id", "feed", "record.*"), batch)
-            self._log("quarantine").append(judged.where(~accepted).drop("record"), batch)
+        with persisted(parse_events(_with_feed_restored(lake.append(fresh, batch, span)))) as checked:
+            self._log("warehouse").append(checked.where(accepted).select("event_id", "feed", "record.*"), batch)
+            self._log("quarantine").append(checked.where(~accepted).drop("record"), batch)
 
 
 def _with_feed_restored(stored: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reading and writing the landing zone. The broken lines and files are made up for the tests."""
 
 import json
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,7 @@ from isotherm.sources import files
 from isotherm.sources.declarations import LANDING_DECLARATION, declared_schema
 from isotherm.sources.landing import LandingZone, parse_lines
 from tests.builders import at, frame, observation, record_text
-from tests.sql_comparison import assert_same_rows
+from tests.sql_comparison import assert_same_rows, rows_of
 
 RECORD = (at("2023-01-10 08:00"), 2.0, 5.0, -1.0, 10.5, 20.25, "Alba")
 NULLS = (None,) * 7
@@ -69,8 +71,38 @@ def test_verdicts_follow_standard_json_and_exact_formats(spark):
         "{'temp': 1}": ("unreadable", None),
         "\t ": ("blank", None),
     }
-    judged = with_verdicts(parse_lines(_lines(spark, cases))).collect()
-    assert {row.line_text: (row.verdict, row.bad_fields) for row in judged} == cases
+    checked = with_verdicts(parse_lines(_lines(spark, cases))).collect()
+    assert {row.line_text: (row.verdict, row.bad_fields) for row in checked} == cases
+
+
+def _parsed_by_python(text: str) -> tuple:
+    """The kind of a line and its record, according to Python's own JSON parser."""
+    try:
+        fields = json.loads(text.rstrip(" ").removesuffix(","), parse_int=float)
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return "unreadable", *NULLS
+    time, *numbers, city = map(fields.get, RECORD_FIELDS)
+    try:
+        time = at(re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", time)[0])
+    except (TypeError, ValueError):
+        time = None
+    numbers = [number if isinstance(number, float) else None for number in numbers]
+    return "record", time, *numbers, city if isinstance(city, str) else None
+
+
+def test_randomly_damaged_lines_are_read_as_a_standard_parser_reads_them(spark):
+    rng = random.Random(8)
+    originals = [record_text(city="Dún"), record_text(temp={"a": [1, "x"]}, city=["b", {}], timestamp=None, more=[{}])]
+    texts = []
+    for text in rng.choices(originals, k=30_000):
+        for _ in range(rng.randint(1, 3)):
+            position = rng.randrange(len(text) + 1)
+            text = text[:position] + rng.choice(["", *'{}[]",:\\ -.e09u']) + text[position + rng.randint(0, 2) :]
+        texts.append(text)
+    parsed = parse_lines(_lines(spark, texts)).select("line_text", "line_kind", "record.*")
+    assert [row for row in rows_of(parsed.toArrow()) if row[1:] != _parsed_by_python(row[0])] == []
 
 
 def test_declared_integers_must_be_written_as_such(spark):

@@ -1,7 +1,7 @@
 """Parsing replies and feed payloads. The malformed ones are made up for the tests."""
 
 from isotherm.operators.replies import field_drift, flatten_replies
-from isotherm.streaming.feeds import judge_events
+from isotherm.streaming.feeds import parse_events
 from tests.builders import at, frame, record_text, reply, reply_body
 
 TIME = "2023-01-10 08:00:00"
@@ -36,7 +36,7 @@ def test_each_event_is_accepted_or_has_a_reason(spark):
         (None, record_text()): "unknown_format",
     }
     events = frame(spark, "feed_events", [{"payload_format": kind, "payload": payload} for kind, payload in cases])
-    assert [row.reason or row.record.city for row in judge_events(events).collect()] == list(cases.values())
+    assert [row.reason or row.record.city for row in parse_events(events).collect()] == list(cases.values())
 
 
 def test_local_text_follows_summer_time(spark):
