@@ -2,6 +2,7 @@
 
 import argparse
 import datetime
+import inspect
 import logging
 from collections.abc import Sequence
 from pathlib import Path
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.config import JobConfig
 from isotherm.plans import backfill, lake, publish, refresh
 from isotherm.queries.catalog import all_queries
-from isotherm.sources.inputs import INPUT_SCHEMAS
-from isotherm.sources.landing import LandingZone
+from isotherm.sources.csv_export import CsvExport
+from isotherm.sources.inputs import INPUT_SCHEMAS, read_input
+from isotherm.sources.landing import LandingZone, observations_in
 from isotherm.sources.tables import store
 from isotherm.streaming.feeds import FeedWarehouse
 from isotherm.streaming.landing import LandingLoad
@@ -65,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     command("load-report", _load_report, configured=True)
     command("compact", _compact, configured=True).add_argument("--output", required=True, help="the lake table")
 
+    export = command("export", _export, configured=True)
+    export.add_argument("--output", required=True, help="the table or CSV folder")
+    export.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
     catch_up = command("backfill", _backfill)
     catch_up.add_argument("--observations", required=True, help="Parquet observations")
     catch_up.add_argument("--output", required=True, help="the table of daily results")
@@ -75,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command 'list'")
     query.add_argument("--data", required=True, help="the folder of input tables")
     query.add_argument("--output", help="a table to store the result in; without it, the first rows are shown")
+    query.add_argument("--keep", help="where a query that stores tables or a model of its own keeps them")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS)
@@ -88,20 +95,16 @@ def _config(options: argparse.Namespace) -> JobConfig:
     return JobConfig.from_ini(options.config.read_text(encoding="utf-8"))
 
 
-def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
-
-
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch lookups, scan the landing zone and replace the report table."""
-    lookups = _read(spark, "lookup_requests", options.lookups) if options.lookups else None
+    lookups = read_input(spark, "lookup_requests", options.lookups) if options.lookups else None
     refresh.full_refresh(spark, _config(options), lookups)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch the lookups that are not yet finished and land their records."""
     ingest = refresh.configured_ingest(spark, _config(options))
-    ingest.run(_read(spark, "lookup_requests", options.lookups)).groupBy("outcome").count().show()
+    ingest.run(read_input(spark, "lookup_requests", options.lookups)).groupBy("outcome").count().show()
 
 
 def _load_sources(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,14 +122,27 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     lake.compact_to_lake(LandingZone(spark, _config(options).landing_folder).lines(), options.output)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the landing zone as a table of observations for the queries, or as CSV by source."""
+    observations = observations_in(LandingZone(spark, _config(options).landing_folder).lines())
+    if options.format == "csv":
+        CsvExport(spark, options.output).replace(observations)
+    else:
+        store(observations, options.output)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the summary that each daily run in a range would have published."""
-    backfill.backfill(_read(spark, "observations", options.observations), options.output, options.first, options.last)
+    observations = read_input(spark, "observations", options.observations)
+    backfill.backfill(observations, options.output, options.first, options.last)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query."""
-    result = all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    if options.keep and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} stores nothing of its own, so --keep does not apply")
+    result = query(spark, options.data, output_dir=options.keep) if options.keep else query(spark, options.data)
     if options.output:
         store(result, options.output)
     else:

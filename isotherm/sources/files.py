@@ -18,18 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside a folder that match a glob pattern; none if the folder is missing."""
+    file_system, location = resolve(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location))
 
 
 def numbers_in(spark: SparkSession, folder: str, key: str) -> list[int]:
     """The ascending numbers of the subfolders named ``<key>=<number>``."""
-    prefix = f"{key}="
-    return sorted(int(name.removeprefix(prefix)) for name in names_in(spark, folder) if name.startswith(prefix))
+    return sorted(int(name.partition("=")[2]) for name in names_in(spark, folder, f"{key}=*"))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

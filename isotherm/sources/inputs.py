@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.sources.tables import Table
+
 INPUT_SCHEMAS = {
     "observations": (
         "timestamp timestamp_ntz, temp double, temp_max double, temp_min double, latitude double, longitude double, "
@@ -30,6 +32,12 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Plain Parquet files, or a table that a job has stored whole, under the schema of the named input."""
+    stored = Table(spark, path).current()
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(stored.folder if stored else path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its known schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table from a data folder."""
+    return read_input(spark, name, f"{data_dir}/{name}.parquet")

@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime
+import os
 from pathlib import Path
 
 import pytest
@@ -107,6 +108,21 @@ def test_the_lake_is_laid_out_by_month_and_a_rerun_adds_nothing(spark, ini, fold
     assert spark.read.parquet(f"{lake.require().folder}/month_start=2023-01-01").count() == 2
 
 
+def test_exported_observations_feed_the_queries_and_the_backfill(spark, ini, folder):
+    for file in Path(_config(ini).landing_folder).iterdir():
+        os.utime(file, (0, 1673481599))
+    observations = f"{folder}/data/observations.parquet"
+    for _ in range(2):
+        cli.main(["export", "--config", str(ini), "--output", observations])
+    cli.main(["query", "validate_observations", "--data", f"{folder}/data", "--keep", f"{folder}/validated"])
+    sound = Table(spark, f"{folder}/validated/sound").read()
+    assert [row.landed_at for row in sound.collect()] == [at("2023-01-11 23:59:59")] * 3
+
+    cli.main(["backfill", "--observations", observations, "--output", f"{folder}/runs", "--last", "2023-01-12"])
+    runs = spark.read.parquet(f"{folder}/runs/version=1").collect()
+    assert sorted((row.run_date.day, row.rows_landed, row.rows_seen) for row in runs) == [(11, 3, 3), (12, 0, 3)]
+
+
 def test_a_stream_can_be_run_until_it_has_caught_up(spark, ini, folder):
     cli.main(["stream", "landing-files", "--input", _config(ini).landing_folder, "--output", f"{folder}/stream"])
     assert LandingLoad(spark, f"{folder}/stream").result().count() == 3
