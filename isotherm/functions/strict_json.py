@@ -17,6 +17,9 @@ JSON_SPACE = " \t\r\n"
 _FAULT = "fault"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 
+# The types of number in Spark's description of a JSON value, skipping over quoted field names.
+_NUMBER_TYPES = r"(`[^`]*+`)|(?<=[ <])(?:BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))(?=[,>])"
+
 
 def is_blank(text: Column) -> Column:
     """Whether a text is empty or only white space."""
@@ -40,12 +43,17 @@ def parse_whole(text: Column, shape: T.DataType, trailing_comma: bool = False) -
 
     def first_of_pair(parsed: Column) -> Column:
         pair = parsed["pair"]
-        return F.when((F.size(pair) == 2) & pair[1].isNull() & (parsed[_FAULT].isNull() | well_formed), pair[0])
+        return F.when((F.size(pair) == 2) & (parsed[_FAULT].isNull() | well_formed), pair[0])
 
     envelope = T.StructType().add("pair", T.ArrayType(shape)).add(_FAULT, T.StringType())
     return using(F.from_json(wrapped, envelope, _STANDARD_JSON), first_of_pair)
 
 
+def shape_of(text: Column) -> Column:
+    """Text that is equal for JSON values with the same fields of the same kinds; null if Spark cannot tell."""
+    return F.regexp_replace(F.schema_of_variant(parse_whole(text, T.VariantType())), _NUMBER_TYPES, "$1")
+
+
 def raw_type(declared: T.DataType) -> T.DataType:
     """The type to parse a field as, so that ``typed_value`` can check it against ``declared``."""
     if isinstance(declared, T.StructType):

@@ -1,5 +1,6 @@
 """Parsing replies and feed payloads. The malformed ones are made up for the tests."""
 
+from isotherm.functions.strict_json import shape_of
 from isotherm.operators.replies import field_drift, flatten_replies
 from isotherm.streaming.feeds import parse_events
 from tests.builders import at, frame, record_text, reply, reply_body
@@ -67,3 +68,12 @@ def test_drift_reaches_any_depth_and_counts_a_reply_once(spark):
     assert found.pop(("k", "number")) == 2
     assert found.pop((".".join("a" * 150), "boolean")) == 1
     assert found == {(".".join("a" * depth), "object"): 1 for depth in range(1, 150)}
+
+
+def test_bodies_share_a_shape_only_if_their_fields_and_kinds_agree(spark):
+    alike = ['{"a": 1, "b": {"c": "x"}}', '{"b": {"c": ""}, "a": -2.75}', '{"a": 1e3, "b": {"c": "1"}}']
+    others = ['{"a": "1", "b": {"c": "x"}}', '{"a": null}', '{"a": 1}', '{" BIGINT,": 1}', '{" DOUBLE,": 1}']
+    bodies = frame(spark, "body string", [{"body": body} for body in alike + others])
+    shapes = [row[0] for row in bodies.select(shape_of(bodies.body)).collect()]
+    assert None not in shapes
+    assert len(set(shapes[: len(alike)])) == 1 and len(set(shapes)) == 1 + len(others)
