@@ -8,9 +8,12 @@ from tests import awkward_tables, builders
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with summer time, so that any result that depends on the zone shows it."""
+    """A session in a zone with summer time, so that any result that depends on the zone shows it.
+
+    A failed task gets a second attempt, as it would on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -231,3 +231,18 @@ def test_each_landing_file_is_loaded_once(spark, rig):
     loaded = Counter(job.result().select("file_name", "source").collect())
     assert loaded == {("z_by_city.json", "by_city"): 2, ("a_by_location.json", "by_location"): 2}
     assert [row.line_text for row in job.unreadable().collect()] == ["write failed"] * 2
+
+
+def test_a_job_with_an_interval_keeps_running_and_takes_files_one_by_one(spark, rig):
+    zone = LandingZone(spark, str(rig.folder / "landing"))
+    zone.append(frame(spark, "observations", [observation("Alba"), observation("Brin", source="by_location")]))
+    job = LandingLoad(spark, str(rig.folder / "job"), interval="100 milliseconds")
+    (query,) = job.start(zone.line_stream(files_per_batch=1))
+    try:
+        query.processAllAvailable()
+        zone.append(frame(spark, "observations", [observation("Cova")]))
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(row.city for row in job.result().collect()) == ["Alba", "Brin", "Cova"]
