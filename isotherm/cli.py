@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.config import JobConfig
 from isotherm.plans import backfill, lake, publish, refresh
+from isotherm.plans.ingest import run_summary
 from isotherm.queries.catalog import all_queries
 from isotherm.sources.csv_export import CsvExport
 from isotherm.sources.inputs import INPUT_SCHEMAS, read_input
@@ -102,9 +103,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fetch the lookups that are not yet finished and land their records."""
+    """Fetch the lookups that are not yet finished, land their records and show how the latest runs went."""
     ingest = refresh.configured_ingest(spark, _config(options))
-    ingest.run(read_input(spark, "lookup_requests", options.lookups)).groupBy("outcome").count().show()
+    outcomes = ingest.run(read_input(spark, "lookup_requests", options.lookups))
+    run_summary(outcomes).orderBy("started_at", ascending=False).show()
 
 
 def _load_sources(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -21,7 +21,7 @@ def distance_km(start: Column, end: Column) -> Column:
 
     narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
     half_chord = F.sqrt(haversine("latitude") + narrowing * haversine("longitude"))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
 
 
 def cartesian(latitude: Column, longitude: Column) -> dict[str, Column]:

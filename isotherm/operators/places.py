@@ -14,6 +14,9 @@ from isotherm.workspace import checkpoint
 
 NEIGHBOURHOOD_KM = 25.0
 
+# IANA zone names that Spark accepts although Java does not list them.
+_ZONES_JAVA_OMITS = ["EST", "HST", "MST"]
+
 
 def place_of_city(places: DataFrame, *columns: str) -> DataFrame:
     """One row per ``city`` name with ``columns`` of its place; of several namesakes, the one with the smallest id."""
@@ -30,7 +33,7 @@ def place_means(observations: DataFrame, places: DataFrame, period: Column, *col
 def _is_known_zone(spark: SparkSession, column: str) -> Column:
     """Whether a column holds an IANA zone name that this Spark installation can convert to."""
     java = spark._jvm.java
-    convertible = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    convertible = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split() + _ZONES_JAVA_OMITS
     names = ", ".join(f"'{name}'" for name in sorted(convertible) if not name.startswith("SystemV/"))
     return F.expr(f"{column} IN ({names})")
 

@@ -15,22 +15,6 @@ from isotherm.operators.skew import balanced_join
 from isotherm.workspace import checkpoint
 
 
-def _as_targets(places: DataFrame, same: Sequence[str]) -> DataFrame:
-    place = F.struct(*[name for name in places.columns if name not in same])
-    return grid.located(places).select(*same, place.alias("place"), *grid.AXES)
-
-
-def _probes(points: DataFrame, reach_km: float) -> DataFrame:
-    """Each point once for every cell of side ``2 * reach_km`` that its reach overlaps: eight as a rule."""
-    boxed = grid.located(points).select(*points.columns, grid.point_box().alias("point_box"))
-    return grid.with_cells_near(boxed, "cell", F.col("point_box"), reach_km, 2 * reach_km)
-
-
-def _measured(candidates: DataFrame, columns: Sequence[str], radius_km: float) -> DataFrame:
-    distance = distance_km(grid.position(), F.col("place")).alias("distance_km")
-    return candidates.select(*columns, "place", distance).where(F.col("distance_km") <= radius_km)
-
-
 def nearest_places(
     points: DataFrame,
     places: DataFrame,
@@ -49,40 +33,63 @@ def nearest_places(
     The result is exact, and a dense cluster costs a few more passes instead of all pairs.
     """
     reach = chord_km(radius_km) + grid.SLACK_KM
-    side, on_cell = 2 * reach, [*same, "cell"]
-    at_position = Window.partitionBy(*same, "latitude", "longitude").orderBy("place_id")
-    contenders = places.withColumn("rank", F.row_number().over(at_position)).where(F.col("rank") <= count).drop("rank")
-    targets = checkpoint(_as_targets(contenders, same))
-
-    probes = _probes(points, reach)
-    cells = _cells(targets, same, side)
+    point = points.columns
+    targets = checkpoint(_targets(places, same, count))
     crowded = F.col("place_count") > max(cell_capacity, count)
-    candidates = []
 
-    def meet_places(searching: DataFrame) -> DataFrame:
-        members = targets.select(*same, "place", grid.cell_of(side).alias("cell"))
-        return balanced_join(searching.select(*points.columns, "cell"), members, on_cell, points.columns)
+    def by_cell(searching: DataFrame, per_cell: DataFrame) -> DataFrame:
+        return balanced_join(searching, per_cell, [*same, "cell"], point)
+
+    def candidates_in(searching: DataFrame, side_km: float) -> DataFrame:
+        members = targets.select(*same, "place", grid.cell_of(side_km).alias("cell"))
+        return by_cell(searching, members).select(*point, "place")
 
-    while side > grid.SMALLEST_CELL_KM and not cells.where(crowded).isEmpty():
-        met = balanced_join(probes, cells, on_cell, points.columns)
-        promising = checkpoint(_promising(met, points.columns, count, reach))
-        candidates.append(meet_places(promising.where(~crowded)))
+    side, probes, candidates = 2 * reach, _probes(points, reach), []
+    while side > grid.SMALLEST_CELL_KM and not _cells(targets, same, side).where(crowded).isEmpty():
+        promising = checkpoint(_promising(by_cell(probes, _cells(targets, same, side)), point, count, reach))
+        candidates.append(candidates_in(promising.where(~crowded), side))
         side /= grid.SPLIT
-        cells = _cells(targets, same, side)
-        parts = cells.select(*same, grid.enclosing_cell(F.col("cell")).alias("cell"), F.col("cell").alias("part"))
-        probes = balanced_join(promising.where(crowded), parts, on_cell, points.columns).select(
-            *points.columns, "point_box", F.col("part").alias("cell")
+        parts = _cells(targets, same, side).select(
+            *same, grid.enclosing_cell(F.col("cell")).alias("cell"), F.col("cell").alias("part")
         )
-    candidates.append(meet_places(probes))
+        probes = by_cell(promising.where(crowded), parts).select(*point, "point_box", F.col("part").alias("cell"))
+    candidates.append(candidates_in(probes, side))
 
-    by_distance = Window.partitionBy(*points.columns).orderBy("distance_km", "place.place_id")
     return (
-        _measured(reduce(DataFrame.unionByName, candidates), points.columns, radius_km)
-        .withColumn("nearness", F.row_number().over(by_distance))
+        reduce(DataFrame.union, candidates)
+        .withColumn("distance_km", distance_km(grid.position(), F.col("place")))
+        .where(F.col("distance_km") <= radius_km)
+        .withColumn("nearness", F.row_number().over(Window.partitionBy(point).orderBy("distance_km", "place.place_id")))
         .where(F.col("nearness") <= count)
     )
 
 
+def groups_nearby(points: DataFrame, places: DataFrame, radius_km: float, group: str) -> DataFrame:
+    """Each point once for every value of ``group`` that the places of a cell within its reach have.
+
+    This includes all values found within ``radius_km``, and pairs no point with a place.
+    """
+    reach = chord_km(radius_km) + grid.SLACK_KM
+    present = _cells(grid.located(places), [group], 2 * reach)
+    met = balanced_join(_probes(points, reach), present, ["cell"], points.columns)
+    in_reach = met.where(grid.least_distance(F.col("point_box"), F.col("box")) <= reach)
+    return in_reach.select(*points.columns, group).distinct()
+
+
+def _targets(places: DataFrame, same: Sequence[str], count: int) -> DataFrame:
+    """The places that can win: of those at one position, only the first ``count``."""
+    rank = F.row_number().over(Window.partitionBy(*same, "latitude", "longitude").orderBy("place_id"))
+    contenders = places.withColumn("rank", rank).where(F.col("rank") <= count)
+    place = F.struct(*[name for name in places.columns if name not in same])
+    return grid.located(contenders).select(*same, place.alias("place"), *grid.AXES)
+
+
+def _probes(points: DataFrame, reach_km: float) -> DataFrame:
+    """Each point once for every cell of side ``2 * reach_km`` that its reach overlaps: eight as a rule."""
+    boxed = grid.located(points).select(*points.columns, grid.point_box().alias("point_box"))
+    return grid.with_cells_near(boxed, "cell", F.col("point_box"), reach_km, 2 * reach_km)
+
+
 def _cells(targets: DataFrame, same: Sequence[str], side_km: float) -> DataFrame:
     grouped = targets.groupBy(*same, grid.cell_of(side_km).alias("cell"))
     return grouped.agg(F.count("*").alias("place_count"), grid.bounding_box().alias("box"))
@@ -98,14 +105,3 @@ def _promising(met: DataFrame, point: Sequence[str], count: int, reach_km: float
         .where(grid.least_distance(*boxes) <= F.col("limit"))
         .drop("box", "limit")
     )
-
-
-def groups_nearby(points: DataFrame, places: DataFrame, radius_km: float, group: str) -> DataFrame:
-    """Each point once for every value of ``group`` that a place in the cells around it has.
-
-    This includes all values found within ``radius_km``, and pairs no point with a place.
-    """
-    reach = chord_km(radius_km) + grid.SLACK_KM
-    present = grid.located(places).select(grid.cell_of(2 * reach).alias("cell"), group).distinct()
-    met = balanced_join(_probes(points, reach), present, ["cell"], points.columns)
-    return met.select(*points.columns, group).distinct()

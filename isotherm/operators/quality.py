@@ -9,11 +9,9 @@ from isotherm.functions.columns import all_of, any_of, names_where
 from isotherm.functions.geo import on_globe
 from isotherm.operators.quantiles import exact_percentiles
 from isotherm.operators.series import along_series, has_city_and_time, is_plausible, revised_series
-from isotherm.records import BY_CITY, BY_LOCATION
+from isotherm.records import BY_CITY, BY_LOCATION, TEMPERATURE_FIELDS
 from isotherm.workspace import checkpoint
 
-_TEMPERATURES = ("temp", "temp_max", "temp_min")
-
 
 def has_sound_time() -> Column:
     """Whether the timestamp is set, is after the epoch and is not later than the row's arrival."""
@@ -23,13 +21,13 @@ def has_sound_time() -> Column:
 
 def with_broken_rules(observations: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of the rules that a row breaks, or empty text for a sound row."""
-    temp, high, low = map(F.col, _TEMPERATURES)
+    temp, high, low = map(F.col, TEMPERATURE_FIELDS)
     latitude, longitude = F.col("latitude"), F.col("longitude")
     rules = {
         "bad_time": ~has_sound_time(),
         "no_city": F.col("city").isNull() | (F.trim("city") == ""),
         "no_temp": temp.isNull(),
-        "temp_range": any_of(~is_plausible(name) for name in _TEMPERATURES),
+        "temp_range": any_of(~is_plausible(name) for name in TEMPERATURE_FIELDS),
         "temp_order": (low > temp) | (low > high) | (temp > high),
         "bad_position": ~on_globe(latitude, longitude) | ((latitude == 0) & (longitude == 0)),
     }
@@ -44,7 +42,7 @@ def reconcile_sources(observations: DataFrame) -> DataFrame:
     by_city, by_location, shared = F.col(BY_CITY), F.col(BY_LOCATION), F.col("all_shared")
     return (
         observations.where(has_city_and_time())
-        .groupBy("city", "timestamp", *_TEMPERATURES)
+        .groupBy("city", "timestamp", *TEMPERATURE_FIELDS)
         .agg(*[F.bool_or(F.col("source") == source).alias(source) for source in (BY_CITY, BY_LOCATION)])
         .groupBy("city", "timestamp")
         .agg(

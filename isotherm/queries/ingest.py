@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.clock import time_text, wall_time
 from isotherm.operators import replies
 from isotherm.plans import fetch
-from isotherm.plans.ingest import TRACED_RECORD_SCHEMA, Ingest
+from isotherm.plans.ingest import TRACED_RECORD_SCHEMA, Ingest, run_summary, with_outcomes
 from isotherm.queries.lookups import VALID_COORDINATES_SQL
 from isotherm.queries.shared_sql import FLAT_REPLIES_SQL, RECORD_SQL
 from isotherm.records import RECORD_FIELDS
@@ -150,6 +150,22 @@ INGEST_LOOKUPS_SQL = f"""
 """
 
 
+def lookup_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run of lookups, how many landed, how the others ended and how many were retried."""
+    last = replies.last_replies(load(spark, data_dir, "api_responses")).withColumnRenamed("attempt", "calls")
+    return run_summary(with_outcomes(load(spark, data_dir, "lookup_requests"), last))
+
+
+LOOKUP_RUN_SUMMARY_SQL = f"""
+    SELECT run_id, min(requested_at) AS started_at, count(*) AS requests,
+           count(*) FILTER (outcome = 'bad_choice') AS bad_choice, count(*) FILTER (outcome = 'no_reply') AS no_reply,
+           count(*) FILTER (outcome = 'failed') AS failed, count(*) FILTER (outcome = 'bad_body') AS bad_body,
+           count(*) FILTER (outcome = 'landed') AS landed,
+           count(*) FILTER (request_id IN (SELECT request_id FROM api_responses WHERE attempt > 1)) AS retried
+    FROM ({INGEST_LOOKUPS_SQL}) JOIN lookup_requests USING (request_id) GROUP BY run_id
+"""
+
+
 def resume_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_until: str = "2024-01-01"
 ) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import quality, sketches
+from isotherm.operators import quality, repair, sketches
 from isotherm.plans import screening
-from isotherm.queries.shared_sql import RECORD_SQL, REVISED_SERIES_SQL
+from isotherm.queries.shared_sql import RECORD_SQL, REVISED_SERIES_SQL, distance_sql
 from isotherm.sources.inputs import load
 from isotherm.sources.tables import store
 from isotherm.workspace import new_folder
@@ -30,6 +30,43 @@ VALIDATE_OBSERVATIONS_SQL = f"""
 """
 
 
+def repair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation with its plain faults mended, and the names of the repairs made."""
+    return repair.repair_observations(load(spark, data_dir, "observations"), load(spark, data_dir, "places"))
+
+
+REPAIR_OBSERVATIONS_SQL = f"""
+    WITH spellings AS (
+        SELECT city, p AS place FROM (SELECT DISTINCT city FROM observations)
+        JOIN places p ON lower(nfc_normalize(trim(city, ' ' || chr(160))))
+                       = lower(nfc_normalize(trim(place_name, ' ' || chr(160))))
+        QUALIFY row_number() OVER (PARTITION BY city ORDER BY place_name <> city, place_id) = 1
+    ), examined AS (
+        SELECT *, [if(t - 273.15 BETWEEN -90 AND 60, round(t - 273.15, 2), nullif(t, -999))
+                   FOR t IN [temp, temp_max, temp_min]] AS celsius,
+               latitude = 0 AND longitude = 0 AS at_zero,
+               NOT at_zero AND NOT (abs(latitude) <= 90 AND {distance_sql("o", "place")} <= 50)
+               AND abs(longitude) <= 90 AND abs(latitude) <= 180 AND {distance_sql("turned", "place")} <= 50 AS turn
+        FROM (SELECT *, struct_pack(latitude := longitude, longitude := latitude) AS turned FROM observations) o
+        LEFT JOIN spellings USING (city)
+    )
+    SELECT timestamp, celsius[1] AS temp,
+           celsius[if(celsius[3] > celsius[2], 3, 2)] AS temp_max,
+           celsius[if(celsius[3] > celsius[2], 2, 3)] AS temp_min,
+           if(at_zero, NULL, if(turn, e.longitude, e.latitude)) AS latitude,
+           if(at_zero, NULL, if(turn, e.latitude, e.longitude)) AS longitude,
+           coalesce(place.place_name, city) AS city, source, landed_at,
+           concat_ws(',',
+               if(place.place_name <> e.city, 'name', NULL),
+               if(-999 IN (e.temp, e.temp_max, e.temp_min), 'missing_marker', NULL),
+               if(celsius[1] <> e.temp OR celsius[2] <> e.temp_max OR celsius[3] <> e.temp_min, 'kelvin', NULL),
+               if(celsius[3] > celsius[2], 'swapped_extremes', NULL),
+               if(at_zero, 'zero_position', NULL),
+               if(turn, 'swapped_position', NULL)) AS repairs
+    FROM examined e
+"""
+
+
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how often lookups by name and by coordinates agree, differ or stand alone."""
     return quality.reconcile_sources(load(spark, data_dir, "observations"))

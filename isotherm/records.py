@@ -15,6 +15,7 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 RECORD_FIELDS = tuple(RECORD_SCHEMA.fieldNames())
+TEMPERATURE_FIELDS = ("temp", "temp_max", "temp_min")
 
 # The two ways of looking up the weather. A record's source says which one produced it.
 BY_CITY = "by_city"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.sources.tables import BatchLog, SlicedTable
-from isotherm.workspace import persisted
+from isotherm.workspace import persisted, session_setting
 
 
 class StreamJob:
@@ -82,7 +82,9 @@ class StreamJob:
                 with persisted(rows):
                     table.upsert(rows, key, batch)
 
-        return self._sink(name, aggregates, write, "update")
+        # A batch without new rows could only forget old state, which the next batch does anyway.
+        with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return self._sink(name, aggregates, write, "update")
 
 
 def drain(batch: DataFrame) -> None:

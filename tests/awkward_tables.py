@@ -169,6 +169,7 @@ def _places(rng: random.Random) -> list[dict]:
         "America/New_York",
         "Africa/Monrovia",
         "Pacific/Kiritimati",
+        "HST",
         "unknown",
         "+02:00",
         "",
