@@ -1,5 +1,6 @@
 """Monthly normals with outliers removed by repeated clipping instead of by fixed limits."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,10 +52,12 @@ def _limit(squares: Column, count: Column, deviations: float) -> Column:
 
 
 def _clip_within_rows(values: DataFrame, deviations: float) -> DataFrame:
+    """Gather each group into an array and clip it there, in at most as many turns as it has values."""
+
     def count(group: Column) -> Column:
         return F.aggregate(group, F.lit(0).cast("long"), lambda total, value: total + value["copies"])
 
-    def weighted_sum(group: Column, term) -> Column:
+    def weighted_sum(group: Column, term: Callable[[Column], Column]) -> Column:
         return F.aggregate(group, F.lit(0.0), lambda total, value: total + value["copies"] * term(value["temp"]))
 
     def mean(group: Column) -> Column:
@@ -96,6 +99,7 @@ def _clip_within_rows(values: DataFrame, deviations: float) -> DataFrame:
 
 
 def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:
+    """Clip all groups once per pass. A group leaves as soon as its lowest and highest value are within the limit."""
     copies, limit = F.col("copies"), F.col("limit")
 
     def distance(temp: str) -> Column:

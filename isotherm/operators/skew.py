@@ -47,7 +47,8 @@ def balanced_join(
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     if _is_small(rows):
-        return rows.join(lookup.hint("merge"), list(on), how)
+        # The side that a left join keeps cannot be broadcast, but it is too small to overload a task.
+        return rows.hint("broadcast" if how == "inner" else "merge").join(lookup, list(on), how)
 
     key_hash = F.xxhash64(*on).alias("key_hash")
     salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * _shuffle_tasks(rows)))

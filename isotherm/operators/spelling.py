@@ -41,13 +41,18 @@ def suggest_city_names(lookups: DataFrame, places: DataFrame) -> DataFrame:
     typed = names.where(F.col("requests") > 0).withColumnRenamed("name", "typed_name")
     misspelt = typed.where(F.col("place_id").isNull()).select("typed_name")
 
-    candidates = typed.unionByName(_candidates(misspelt, listed), allowMissingColumns=True)
-    match = F.when(F.col("edits") >= 0, F.struct("edits", "place_id", "place_name"))
-    return (
-        candidates.join(places, "place_id", "left")
+    spelt_right = typed.select("typed_name", "place_id").dropna()
+    matches = (
+        spelt_right.union(_candidates(misspelt, listed))
+        .join(places, "place_id")
         .withColumn("edits", F.levenshtein("typed_name", normalized("place_name"), MAX_EDITS))
+        .where(F.col("edits") >= 0)
+        .select("typed_name", F.struct("edits", "place_id", "place_name").alias("match"))
+    )
+    return (
+        typed.unionByName(matches, allowMissingColumns=True)
         .groupBy("typed_name")
-        .agg(F.max("requests").alias("requests"), F.min(match).alias("best"))
+        .agg(F.max("requests").alias("requests"), F.min("match").alias("best"))
         .select("typed_name", "requests", "best.place_id", "best.place_name", "best.edits")
     )
 

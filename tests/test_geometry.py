@@ -21,9 +21,8 @@ CENTRES = [(45.0, 7.0), (-16.0, 179.99), (89.97, 0.0)]
 def _distances(starts, ends) -> np.ndarray:
     start, end = (np.radians(np.array(points).reshape(-1, 2)) for points in (starts, ends))
     half = np.sin((start[:, None] - end[None, :]) / 2) ** 2
-    return 2 * 6371 * np.arcsin(
-        np.sqrt(half[..., 0] + np.outer(np.cos(start[:, 0]), np.cos(end[:, 0])) * half[..., 1]).clip(0, 1)
-    )
+    narrowing = np.outer(np.cos(start[:, 0]), np.cos(end[:, 0]))
+    return 2 * 6371 * np.arcsin(np.sqrt(half[..., 0] + narrowing * half[..., 1]).clip(0, 1))
 
 
 def _scatter(rng: random.Random, count: int, degrees: float) -> list[tuple[float, float]]:
