@@ -37,7 +37,9 @@ def parse_whole(text: Column, shape: T.DataType, trailing_comma: bool = False) -
     """
     separator = F.lit(",")
     if trailing_comma:
-        separator = F.when(F.rtrim(text, F.lit(JSON_SPACE)).endswith(","), "").otherwise(separator)
+        # Trimming walks the whole text, so the usual ending is tried first.
+        has_comma = text.endswith(",") | F.rtrim(text, F.lit(JSON_SPACE)).endswith(",")
+        separator = F.when(has_comma, "").otherwise(separator)
     wrapped = F.concat(F.lit('{"pair":['), text, separator, F.lit('null],"ended":true}'))
     well_formed = F.from_json(wrapped, "ended boolean", _STANDARD_JSON)["ended"]
 

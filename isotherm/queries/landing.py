@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.clock import wall_time
 from isotherm.operators import landing_checks
+from isotherm.operators.skew import spread_if_small
 from isotherm.plans import lake, screening
 from isotherm.queries.shared_sql import LANDED_RECORDS_SQL, PARSED_LINES_SQL, RECORD_SQL, time_sql
 from isotherm.records import RECORD_FIELDS
@@ -21,8 +22,12 @@ COARSE_DECLARATION = (
 )
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(load(spark, data_dir, "landing_lines"))
+
+
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(load(spark, data_dir, "landing_lines"))
+    return parse_lines(_lines(spark, data_dir))
 
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +69,7 @@ LOAD_DECLARED_SCHEMA_SQL = """
 def check_declared_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each field of each configured schema, how many landing records would fit it."""
     declarations = load(spark, data_dir, "declared_schemas")
-    return landing_checks.check_declarations(declarations, load(spark, data_dir, "landing_lines"))
+    return landing_checks.check_declarations(declarations, _lines(spark, data_dir))
 
 
 CHECK_DECLARED_SCHEMAS_SQL = rf"""
@@ -94,7 +99,7 @@ CHECK_DECLARED_SCHEMAS_SQL = rf"""
 
 def quarantine_landing_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store sound landing lines as a typed table, and return the unreadable and mistyped ones."""
-    lines = load(spark, data_dir, "landing_lines")
+    lines = _lines(spark, data_dir)
     return screening.screen_landing_lines(lines, output_dir or new_folder(spark, "lines")).quarantine.drop("source")
 
 

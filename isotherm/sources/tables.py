@@ -93,12 +93,12 @@ def _write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str]) ->
     return {"schema": rows.schema.jsonValue()}
 
 
-def _read_parquet(table: VersionedFolder, version: Version, parts: Iterable[str]) -> DataFrame:
+def _read_parquet(table: VersionedFolder, version: Version, parts: Iterable[str], **options: str) -> DataFrame:
     schema = T.StructType.fromJson(version.notes["schema"])
     folders = [f"{table.path}/{part}" for part in parts]
     if not folders:
         return table.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-    return table.spark.read.schema(schema).option("basePath", table.path).parquet(*folders).select(schema.fieldNames())
+    return table.spark.read.schema(schema).options(**options).parquet(*folders).select(schema.fieldNames())
 
 
 class Table(VersionedFolder):
@@ -151,6 +151,8 @@ class BatchLog(_BatchedTable):
 
         ``label`` is any small JSON value that the caller wants to keep with the batch.
         """
+        if self._partition_by and "version" in rows.columns:
+            raise ValueError("In a partitioned log, a column named version would be mistaken for the folder's number")
         version = self.current()
         if version is None or batch > version.notes["batch"]:
             parts, labels = (version.parts, version.notes["labels"]) if version else ({}, {})
@@ -162,7 +164,7 @@ class BatchLog(_BatchedTable):
                     "labels": labels if label is None else labels | {str(batch): label},
                 }
             )
-        return _read_parquet(self, version, [version.parts[str(batch)]])
+        return self._batches(version, [batch])
 
     def labels(self) -> dict[int, object]:
         """The label of each batch that has one."""
@@ -172,8 +174,12 @@ class BatchLog(_BatchedTable):
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all."""
         version = self.require()
-        names = version.parts if batches is None else map(str, batches)
-        return _read_parquet(self, version, [version.parts[name] for name in names])
+        return self._batches(version, map(int, version.parts) if batches is None else batches)
+
+    def _batches(self, version: Version, batches: Iterable[int]) -> DataFrame:
+        # Spark reads partitions from several folders only if it is told their common root.
+        options = {"basePath": self.path} if self._partition_by else {}
+        return _read_parquet(self, version, [version.parts[str(batch)] for batch in batches], **options)
 
 
 class SlicedTable(_BatchedTable):
@@ -190,7 +196,7 @@ class SlicedTable(_BatchedTable):
     def read(self) -> DataFrame:
         """The table's content."""
         version = self.require()
-        return _read_parquet(self, version, version.parts.values()).drop(_SLICE)
+        return _read_parquet(self, version, version.parts.values())
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int) -> None:
         """Replace the touched slices with ``combine(their stored rows, changes)``, unless the batch is a repeat.
@@ -210,7 +216,7 @@ class SlicedTable(_BatchedTable):
             untouched = {name: part for name, part in current.parts.items() if name not in touched}
 
         def write(folder: str) -> dict:
-            merged = combine(stored.drop(_SLICE), changes).select("*", self._slice)
+            merged = combine(stored, changes).select("*", self._slice)
             notes = _write_parquet(clustered(merged, _SLICE), folder, [_SLICE])
             names = files.numbers_in(self.spark, folder, _SLICE)
             written = {str(name): self._relative(f"{folder}/{_SLICE}={name}") for name in names}

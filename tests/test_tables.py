@@ -31,6 +31,14 @@ def test_a_failed_replacement_leaves_the_old_table(spark, folder):
     assert table.superseded() == [f"{folder}/version=1", f"{folder}/version=2"]
 
 
+def test_a_column_is_never_confused_with_the_version_folder(spark, folder):
+    rows = _rows(spark, (7, "a")).withColumnRenamed("key", "version")
+    assert Table(spark, f"{folder}/table").replace(rows, ["value"]).collect() == [(7, "a")]
+    assert BatchLog(spark, f"{folder}/log").append(rows, 0).collect() == [(7, "a")]
+    with pytest.raises(ValueError):
+        BatchLog(spark, f"{folder}/partitioned", ["value"]).append(rows, 0)
+
+
 def test_reading_before_any_write_says_so(spark, folder):
     for table in (Table(spark, folder), BatchLog(spark, folder)):
         with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
