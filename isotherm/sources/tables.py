@@ -216,11 +216,11 @@ class SlicedTable(_BatchedTable):
             untouched = {name: part for name, part in current.parts.items() if name not in touched}
 
         def write(folder: str) -> dict:
-            merged = combine(stored, changes).select("*", self._slice)
-            notes = _write_parquet(clustered(merged, _SLICE), folder, [_SLICE])
+            merged = combine(stored, changes)
+            clustered(merged.select("*", self._slice), _SLICE).write.partitionBy(_SLICE).parquet(folder)
             names = files.numbers_in(self.spark, folder, _SLICE)
             written = {str(name): self._relative(f"{folder}/{_SLICE}={name}") for name in names}
-            return {**notes, "batch": batch, "parts": untouched | written}
+            return {"schema": merged.schema.jsonValue(), "batch": batch, "parts": untouched | written}
 
         self.publish(write)
 
