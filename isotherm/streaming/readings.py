@@ -1,5 +1,7 @@
 """The report's datasets, kept current from a stream of observations."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,8 @@ from isotherm.streaming.event_time import ALLOWED_DELAY, is_on_time, on_time_obs
 from isotherm.streaming.job import StreamJob
 from isotherm.workspace import persisted
 
+logger = logging.getLogger(__name__)
+
 
 class DistinctReadings(StreamJob):
     """Appends each on-time reading once, and diverts all other rows.
@@ -47,6 +51,13 @@ class DailySummary(StreamJob):
         )
         return [self._upsert("days", days, self._days(), ["day", "on_time"])]
 
+    def run(self, *streams: DataFrame) -> None:
+        """Run the job, then log how many rows it has left out so far."""
+        super().run(*streams)
+        if self._days().current() is not None:
+            total = self.left_out().agg(F.sum("left_out")).first()[0]
+            logger.info("%d rows were not on time and are left out of the daily summary", total or 0)
+
     def result(self) -> DataFrame:
         return self._days().read().where("on_time").select("day", "readings", *summary_of_tally())
 

@@ -110,12 +110,14 @@ def test_a_reading_is_remembered_exactly_as_long_as_it_can_recur(spark, rig):
     assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_daily_summary_of_the_rows_on_time(spark, rig, arrivals, on_time):
+def test_daily_summary_of_the_rows_on_time(spark, rig, arrivals, on_time, caplog):
+    caplog.set_level("INFO", logger="isotherm")
     job = rig.replay(DailySummary, "observations", arrivals)
     expected = daily_summary(as_readings(frame(spark, "observations", on_time)))
     assert_same_rows(job.result().drop("readings").collect(), expected.collect())
     assert dict(job.result().select("day", "readings").collect()) == Counter(row["timestamp"].date() for row in on_time)
     assert sum(row.left_out for row in job.left_out().collect()) == len(arrivals) - len(on_time)
+    assert f"{len(arrivals) - len(on_time)} rows were not on time" in caplog.text
 
 
 def test_current_conditions_in_any_order_of_arrival(rig, awkward_dir):
