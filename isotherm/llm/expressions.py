@@ -23,9 +23,9 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def constant_array(numbers: Iterable[float], element_type: str) -> Column:
-    """A long array constant. It travels as one string, which the optimizer turns into the array once."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+def constant_array(values: Iterable[float | str], element_type: str) -> Column:
+    """A long array of values without commas. It travels as one string, which the optimizer converts once."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` of the rows."""
-    return rows.orderBy(F.xxhash64("*")).limit(size)
+    return rows.orderBy(F.xxhash64(*rows.columns)).limit(size)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
