@@ -6,3 +6,27 @@ import numpy as np
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities with these log-odds. It does not overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
+def fit_calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The slope and intercept with which ``sigmoid`` turns scores into probabilities (Platt scaling).
+
+    The labels are moved slightly towards each other, so that the fit exists even if the scores separate them.
+    """
+    positives = labels.sum()
+    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+    design = np.column_stack([scores, np.ones(len(scores))])
+    line = np.zeros(2)
+
+    def loss(line: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, design @ line) - targets * (design @ line))
+
+    while True:
+        predicted = sigmoid(design @ line)
+        curvature = design.T * (predicted * (1 - predicted)) @ design + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (targets - predicted))
+        while loss(line + step) > loss(line):
+            step /= 2
+        if loss(line) - loss(line + step) < 1e-9:
+            return tuple(line.tolist())
+        line += step

@@ -6,6 +6,7 @@ fixed pattern found the span and false if a model did.
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +14,9 @@ from isotherm.functions.columns import using
 from isotherm.llm.expressions import running
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
+SPANS_ARROW_TYPE = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()})
+)
 
 
 class Span(NamedTuple):
