@@ -4,25 +4,32 @@ The queries of learned models keep a fixed part of the documents out of training
 ``held_out``, so that every run can be scored on documents that the model has not seen.
 """
 
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.columns import computed_once
+from isotherm.llm import pii_patterns, secret_scan
 from isotherm.llm.decontamination import ContainmentSearch
 from isotherm.llm.language import LanguageFilters
+from isotherm.llm.line_dedup import deduplicate_lines
 from isotherm.llm.packing import pack
+from isotherm.llm.pii import PersonalDataFinder
+from isotherm.llm.pii_examples import annotated_examples
 from isotherm.llm.quality_network import QualityNetwork
+from isotherm.llm.quality_rules import judge_documents
 from isotherm.llm.simhash import near_duplicate_groups
 from isotherm.llm.tables import load
-from isotherm.llm.tokenizing import token_pieces
+from isotherm.llm.tokenizing import default_tokenizer_file, token_pieces
+from isotherm.llm.toxicity import ToxicityModel
 
 _PREDICTION_THRESHOLD = 0.7
 
 
-def default_tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether they are usual for its language and source."""
+    return judge_documents(load(spark, data_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +59,38 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data."""
+    docs = load(spark, data_dir, "documents")
+    finder = PersonalDataFinder.fit(annotated_examples(docs))
+    return _span_report(docs, finder.find(F.col("text")), pii_patterns.KINDS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs, held_out = load(spark, data_dir, "documents"), _in_fold(1, folds=3)
+    model = ToxicityModel().fit(docs, load(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs, held_out, model.score(F.col("text")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its token ids."""
     pieces = token_pieces(load(spark, data_dir, "documents"), tokenizer_file or default_tokenizer_file())
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are similar to an earlier line of the corpus."""
+    return deduplicate_lines(load(spark, data_dir, "documents"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has keys or passwords."""
+    docs = load(spark, data_dir, "documents")
+    scanner = secret_scan.SecretScanner.fit(secret_scan.labelled_samples(docs))
+    return _span_report(docs, scanner.find(F.col("text")), secret_scan.RULE_KINDS)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
@@ -65,3 +98,25 @@ def _in_fold(fold: int, folds: int) -> Column:
 def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= _PREDICTION_THRESHOLD).cast("int"))
+
+
+def _span_report(docs: DataFrame, spans: Column, kinds: Sequence[str]) -> DataFrame:
+    """Positions without the text, so that the report gives nothing away.
+
+    The counts and ``base_sha256`` cover only the matches of fixed patterns, which no retraining changes.
+    """
+
+    def listed(marked: Column) -> Column:
+        entries = F.transform(marked, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+    return docs.select("doc_id", computed_once(spans).alias("spans")).select(
+        "doc_id",
+        *map(count_of, kinds),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
