@@ -5,6 +5,9 @@ turns numbers into text and guesses at time formats. Here a text counts only if
 and a field of the wrong kind becomes null without affecting the others.
 """
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,8 @@ from isotherm.functions.columns import using
 
 JSON_SPACE = " \t\r\n"
 
+# A name that no text can know, and therefore cannot forge.
+_MARKER = f"m{secrets.token_hex(6)}"
 _FAULT = "fault"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 
@@ -29,8 +34,9 @@ def is_blank(text: Column) -> Column:
 def parse_whole(text: Column, shape: T.DataType, trailing_comma: bool = False) -> Column:
     """The one JSON value that makes up ``text``, or null if the text is anything else.
 
-    The text is parsed as the first element of ``[text, null]``. The parser only gets to the second
-    element if the first is complete and nothing follows it.
+    The text is parsed as the first element of ``[text, marker]``. The marker comes out as the
+    second and last element only if the text is complete and nothing follows it. Structs in the
+    result have one extra field for that purpose, which is always null.
 
     Spark passes over a field that it cannot convert, even if the cause is broken syntax. The few
     texts with such a fault are therefore read again, converting nothing, to tell the two apart.
@@ -40,17 +46,32 @@ def parse_whole(text: Column, shape: T.DataType, trailing_comma: bool = False) -
         # Trimming walks the whole text, so the usual ending is tried first.
         has_comma = text.endswith(",") | F.rtrim(text, F.lit(JSON_SPACE)).endswith(",")
         separator = F.when(has_comma, "").otherwise(separator)
-    wrapped = F.concat(F.lit('{"pair":['), text, separator, F.lit('null],"ended":true}'))
+    element, marker, is_marker = _marked(shape)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, separator, F.lit(f'{marker}],"ended":true}}'))
     well_formed = F.from_json(wrapped, "ended boolean", _STANDARD_JSON)["ended"]
 
     def first_of_pair(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        return F.when((F.size(pair) == 2) & (parsed[_FAULT].isNull() | well_formed), pair[0])
+        pair = parsed[_MARKER]
+        complete = (F.size(pair) == 2) & is_marker(F.get(pair, 1))
+        return F.when(complete & (parsed[_FAULT].isNull() | well_formed), pair[0])
 
-    envelope = T.StructType().add("pair", T.ArrayType(shape)).add(_FAULT, T.StringType())
+    envelope = T.StructType().add(_MARKER, T.ArrayType(element)).add(_FAULT, T.StringType())
     return using(F.from_json(wrapped, envelope, _STANDARD_JSON), first_of_pair)
 
 
+def _marked(shape: T.DataType) -> tuple[T.DataType, str, Callable[[Column], Column]]:
+    """A type that can hold ``shape`` or the marker, the marker as JSON of that type, and a test for it."""
+    if isinstance(shape, T.ArrayType):
+        element, marker, is_marker = _marked(shape.elementType)
+        return T.ArrayType(element), f"[{marker}]", lambda value: is_marker(F.get(value, 0))
+    marker = f'{{"{_MARKER}":true}}'
+    if isinstance(shape, T.VariantType):
+        return shape, marker, lambda value: F.try_variant_get(value, f"$.{_MARKER}", "boolean")
+    if isinstance(shape, T.StructType):
+        shape = T.StructType([*shape, T.StructField(_MARKER, T.BooleanType())])
+    return shape, marker, lambda value: value[_MARKER].isNotNull()
+
+
 def shape_of(text: Column) -> Column:
     """Text that is equal for JSON values with the same fields of the same kinds; null if Spark cannot tell."""
     return F.regexp_replace(F.schema_of_variant(parse_whole(text, T.VariantType())), _NUMBER_TYPES, "$1")

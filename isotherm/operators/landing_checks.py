@@ -9,6 +9,9 @@ from isotherm.functions.columns import any_of, computed_once, names_where, using
 from isotherm.functions.strict_json import parse_whole
 from isotherm.sources.declarations import PAIR_PATTERN
 
+# All of a JSON string after its opening quote.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
 
 def line_counts(parsed: DataFrame) -> DataFrame:
     """Per file, how many lines of each kind it has and the time span of its records."""
@@ -79,24 +82,28 @@ def _declared_fields(declarations: DataFrame) -> DataFrame:
 
 
 def _field_profile(lines: DataFrame) -> DataFrame:
-    """Per top-level ``key``, how many records have a value and how many of those fit each declarable type."""
-    fields = parse_whole(F.col("line_text"), T.MapType(T.StringType(), T.VariantType()), trailing_comma=True)
-    value, kind = F.col("value"), F.col("kind")
-    text = F.when(kind == "STRING", value.cast("string"))
+    """Per top-level ``key``, how many records have a value and how many of those fit each declarable type.
+
+    Every value is read as text, which cannot fail. So that strings can still be told from the rest,
+    each is first given an initial ``s``, with which no other JSON value starts.
+    """
+    tagged = F.regexp_replace("line_text", _JSON_STRING, '"s$1')
+    fields = parse_whole(tagged, T.MapType(T.StringType(), T.StringType()), trailing_comma=True)
+    key, value = F.col("key"), F.col("value")
+    text = F.when(value.startswith("s"), F.substr(value, F.lit(2)))
     fits = {
-        "StringType()": kind == "STRING",
-        "IntegerType()": F.when(kind == "BIGINT", value.try_cast("int")).isNotNull(),
-        "FloatType()": kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"),
+        "StringType()": text.isNotNull(),
+        "IntegerType()": F.when(value.rlike(r"\A-?\d+\z"), value.try_cast("int")).isNotNull(),
+        "FloatType()": ~F.left(value, F.lit(1)).isin(*"s{[tf"),
         "DateType()": parse_date(text).isNotNull(),
         "TimestampType()": parse_time(text).isNotNull(),
     }
     return (
         lines.select(computed_once(fields).alias("fields"))
         .select(F.inline(F.array_append(_last_of_each_key(F.col("fields")), F.lit(None))))
-        .withColumn("kind", F.schema_of_variant(value))
-        .groupBy("key")
+        .groupBy(F.substr(key, F.lit(2)).alias("key"))
         .agg(
-            F.count_if(~kind.eqNullSafe("VOID")).alias("present"),
+            F.count_if(key.isNull() | value.isNotNull()).alias("present"),
             F.map_from_arrays(F.lit(list(fits)), F.array(*map(F.count_if, fits.values()))).alias("fitting"),
         )
     )

@@ -4,6 +4,7 @@ from isotherm.functions.strict_json import shape_of
 from isotherm.operators.replies import field_drift, flatten_replies
 from isotherm.streaming.feeds import parse_events
 from tests.builders import at, frame, record_text, reply, reply_body
+from tests.sql_comparison import rows_of
 
 TIME = "2023-01-10 08:00:00"
 XML = f"<timestamp>{TIME}</timestamp><temp>2</temp>"
@@ -19,6 +20,7 @@ def test_each_event_is_accepted_or_has_a_reason(spark):
             "xml", f'<?xml version="1.0"?>\n<obs id="1">\n {XML}\n <city><![CDATA[</obs>]]></city><wind/></obs>\n'
         ): "</obs>",
         ("json", record_text() + ","): "malformed",
+        ("json", f"{record_text()},{record_text()}]}}"): "malformed",
         ("csv", f"{TIME},2,,,,Alba"): "malformed",
         ("csv", f"{TIME},2,,,,,Alba,"): "malformed",
         ("csv", f'{TIME},2,,,,,"Alba'): "malformed",
@@ -41,19 +43,29 @@ def test_each_event_is_accepted_or_has_a_reason(spark):
 
 
 def test_local_text_follows_summer_time(spark):
-    seconds = [1679792399, 1679792400, 10**15, 1679792400.0]
+    seconds = [1679792399, 1679792400, 10**15, 1679792400.0, 253402300799]
     replies = frame(
         spark, "api_responses", [reply(number, body=reply_body(dt=dt)) for number, dt in enumerate(seconds)]
     )
-    rows = sorted(flatten_replies(replies, "Europe/Rome").collect())
-    assert [(row.timestamp, row.local_text, row.city) for row in rows] == [
+    rows = flatten_replies(replies, "Europe/Rome").orderBy("request_id").select("timestamp", "local_text", "city")
+    assert rows_of(rows.toArrow()) == [
         (at("2023-03-26 00:59:59"), "2023-03-26 01:59:59", "Alba"),
         (at("2023-03-26 01:00:00"), "2023-03-26 03:00:00", "Alba"),
         (None, None, "Alba"),
         (None, None, "Alba"),
+        (at("9999-12-31 23:59:59"), None, "Alba"),
     ]
 
 
+def test_a_spliced_body_is_no_reply_and_does_not_affect_the_count_of_others(spark):
+    bodies = [f"{reply_body()},{reply_body()}]}}", *[reply_body()] * 100, '{"a":' * 200_000 + "1" + "}" * 200_000]
+    replies = frame(spark, "api_responses", [reply(number, body=body) for number, body in enumerate(bodies)])
+    assert flatten_replies(replies, "UTC").where("request_id = 0").first()[2:] == (None,) * 8
+    found = {(row.field_path, row.json_kind): row.replies for row in field_drift(replies).collect()}
+    assert found.pop(("", "too_deep")) == 1
+    assert ("dt", "number") in found and set(found.values()) == {100}
+
+
 def test_drift_reaches_any_depth_and_counts_a_reply_once(spark):
     bodies = [
         '{"a":' * 150 + "true" + "}" * 150,
