@@ -24,13 +24,44 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location))
 
 
-def numbers_in(spark: SparkSession, folder: str, key: str) -> list[int]:
-    """The ascending numbers of the subfolders named ``<key>=<number>``."""
-    return sorted(int(name.partition("=")[2]) for name in names_in(spark, folder, f"{key}=*"))
+def numbers_in(spark: SparkSession, folder: str, key: str, holding: str | None = None) -> list[int]:
+    """The ascending numbers of the subfolders named ``<key>=<number>``, or of those with a file named ``holding``."""
+    if holding is None:
+        names = names_in(spark, folder, f"{key}=*")
+    else:
+        file_system, location = resolve(spark, f"{folder}/{key}=*/{holding}")
+        names = [status.getPath().getParent().getName() for status in file_system.globStatus(location)]
+    return sorted(int(name.partition("=")[2]) for name in names)
+
+
+def matches_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files whose names match a glob pattern, in a folder and all its subfolders that are not hidden."""
+    file_system, level = resolve(spark, folder)
+    found = []
+    while len(file_system.globStatus(level) or ()):
+        matches = file_system.globStatus(level.suffix(f"/{pattern}"))
+        found.extend(status.getPath().toString() for status in matches if status.isFile())
+        level = level.suffix("/[^._]*")
+    return found
+
+
+def copy_once(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file with its time of modification, unless that has been done. The copy appears complete or not at all."""
+    file_system, origin = resolve(spark, source)
+    _, destination = resolve(spark, target)
+    original = file_system.getFileStatus(origin)
+    if not file_system.exists(destination):
+        draft = destination.suffix(f".{uuid.uuid4().hex}")
+        copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(file_system, origin, file_system, draft, False, file_system.getConf())
+        file_system.setTimes(draft, original.getModificationTime(), -1)
+        move(spark, draft.toString(), target)
+    if file_system.getFileStatus(destination).getLen() != original.getLen():
+        raise OSError(f"{source} has changed since it was copied to {target}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path, which must not be taken."""
+    """Give a file or folder a new path, which must not be taken."""
     file_system, origin = resolve(spark, source)
     _, destination = resolve(spark, target)
     if file_system.exists(destination):
@@ -40,6 +71,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = resolve(spark, path)

@@ -64,6 +64,10 @@ def test_verdicts_follow_standard_json_and_exact_formats(spark):
         '{"temp": 01}': ("unreadable", None),
         '{"temp": 1,}': ("unreadable", None),
         '{"temp": 1},null': ("unreadable", None),
+        '{"temp": 1},{"temp": 2}]}': ("unreadable", None),
+        '{"temp": 1},null],"x":[1': ("unreadable", None),
+        '{"temp": 1},null],"ended":true}': ("unreadable", None),
+        '1],"pair":[{"temp": 2}': ("unreadable", None),
         '{"temp": {"value": 1}': ("unreadable", None),
         '{"temp": [1, }, "city": "A"}': ("unreadable", None),
         '{"city": "tab\there"}': ("unreadable", None),
@@ -101,6 +105,12 @@ def test_randomly_damaged_lines_are_read_as_a_standard_parser_reads_them(spark):
             position = rng.randrange(len(text) + 1)
             text = text[:position] + rng.choice(["", *'{}[]",:\\ -.e09u']) + text[position + rng.randint(0, 2) :]
         texts.append(text)
+    pieces = [*originals, ",", ",null", "]", "]}", '],"x":[', '"pair":[', ',"ended":true}', "1"]
+    for _ in range(10_000):
+        spliced = rng.choice(originals) + "".join(rng.choices(pieces, k=rng.randint(1, 4)))
+        texts += [spliced, spliced[rng.randrange(len(spliced)) :]]
+    document = json.dumps({"records": [json.loads(text) for text in originals * 2]})
+    texts += [document[start:] for start in range(len(document))]
     parsed = parse_lines(_lines(spark, texts)).select("line_text", "line_kind", "record.*")
     assert [row for row in rows_of(parsed.toArrow()) if row[1:] != _parsed_by_python(row[0])] == []
 
@@ -112,6 +122,37 @@ def test_declared_integers_must_be_written_as_such(spark):
     assert (counts.absent, counts.fitting, counts.misfitting) == (1, 3, 4)
 
 
+def test_every_record_is_counted_for_a_declared_field_whatever_else_it_holds(spark):
+    texts = [
+        '{"temp":1,"x":{"a":1,"a":2}},',
+        '{"x":[{"b":{"a":1,"a":2}}],"temp":1e999}',
+        '{"temp":{"a":1,"a":2}}',
+        '{"te\\u006dp":"1","\\"":"\\\\"}',
+        '{"temp":true}',
+        "{}",
+        '{"temp":1},{"temp":2}]}',
+    ]
+    declarations = frame(spark, "declared_schemas", [{"schema_name": "s", "declaration": "temp FloatType()"}])
+    counts = check_declarations(declarations, _lines(spark, texts)).first()
+    assert (counts.absent, counts.fitting, counts.misfitting) == (1, 2, 3)
+    assert parse_lines(_lines(spark, texts)).where("line_kind = 'record'").count() == 6
+
+
+def test_files_with_hidden_names_are_read_once_under_their_own_names(spark, tmp_path):
+    (tmp_path / "source=by_city").mkdir()
+    hidden = [tmp_path / "source=by_city" / "_x y.json", tmp_path / ".by_location.json"]
+    for path in hidden:
+        path.write_text(record_text())
+    zone = LandingZone(spark, str(tmp_path))
+    names = [".by_location.json", "_x y.json"]
+    assert sorted(zone.lines().select("file_name", "source").collect()) == list(zip(names, ["by_location", "by_city"]))
+    assert sorted(zone.documents().collect()) == [(name, False, *RECORD) for name in names]
+
+    hidden[0].write_text(f"{record_text()}\n{record_text()}")
+    with pytest.raises(OSError, match="_x y.json has changed"):
+        zone.scan()
+
+
 def test_a_broken_document_does_not_affect_the_others(spark, tmp_path):
     one = json.dumps(json.loads(record_text()), indent=2)
     texts = {
@@ -122,18 +163,19 @@ def test_a_broken_document_does_not_affect_the_others(spark, tmp_path):
         "cut.json": f"[{one}, {one[:50]}",
         "mixed.json": f"[{one}, 3]",
         "two.json": f"{one}\n{one}",
+        "tail.json": f"{one},{one}]}}",
     }
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
     expected = [("object +1.json", False, *RECORD), *[("array.json", False, *row) for row in (RECORD, RECORD, NULLS)]]
-    expected += [(name, True, *NULLS) for name in ("cut.json", "mixed.json", "two.json")]
+    expected += [(name, True, *NULLS) for name in ("cut.json", "mixed.json", "two.json", "tail.json")]
     assert_same_rows(LandingZone(spark, str(tmp_path)).documents().collect(), expected)
 
 
 def test_appending_writes_plain_json_lines_and_leaves_earlier_files_alone(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
     zone.append(_records(spark, observation(timestamp=at("2023-03-12 02:30:00.9"))), "first")
-    earlier = {path: path.read_text() for path in tmp_path.glob("source=by_city/*.json")}
+    earlier = {path: path.read_text() for path in tmp_path.glob("source=by_city/*/*.json")}
     assert [json.loads(text)["timestamp"] for text in earlier.values()] == ["2023-03-12 02:30:00"]
 
     zone.append(_records(spark, observation("Brin"), observation("Cova", source="by_location")), "second")
@@ -165,10 +207,18 @@ def test_a_delivery_that_was_cut_short_is_completed_not_doubled(spark, folder, m
         assert sorted(row.city for row in zone.records().collect()) == ["Alba", "Brin"]
 
 
+def test_a_delivery_takes_one_move_per_source_however_many_files_it_has(spark, tmp_path, monkeypatch):
+    targets, move = [], files.move
+    monkeypatch.setattr(files, "move", lambda *given: targets.append(given[2]) or move(*given))
+    LandingZone(spark, str(tmp_path)).append(_records(spark, *[observation()] * 100).repartition(10))
+    assert len(list(tmp_path.glob("source=by_city/*/*.json"))) == 10
+    assert sum("source=" in target for target in targets) == 1
+
+
 def test_reading_one_source_does_not_open_the_files_of_the_other(spark, folder):
     zone = LandingZone(spark, folder)
     zone.append(_records(spark, observation("Alba"), observation("Brin", source="by_location")), "only")
     records = zone.records()
-    for path in Path(folder).glob("source=by_location/*.json"):
-        path.unlink()
+    (path,) = Path(folder).glob("source=by_location/*/*.json")
+    path.unlink()
     assert [row.city for row in records.where(F.col("source") == "by_city").collect()] == ["Alba"]
