@@ -1,12 +1,16 @@
 """Estimates from summaries whose size does not grow with the data."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import month_start
 from isotherm.operators.series import has_city_and_time, plausible
 from isotherm.operators.spelling import typed_names
-from isotherm.workspace import checkpoint
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -49,16 +53,30 @@ def coverage_estimates(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("month_start").agg(*merged).unionByName(sketches.agg(*merged), allowMissingColumns=True)
 
 
-def top_lookups(lookups: DataFrame, count: int = 20, tracked: int = 40_000) -> DataFrame:
-    """The ``count`` most requested city names, from a sketch that tracks ``tracked`` names at a time.
+def top_lookups(lookups: DataFrame, count: int = 20, tracked: int = 20_000) -> DataFrame:
+    """The ``count`` most requested city names, from summaries that track ``tracked`` names each.
 
-    Each estimate is off by less than ``3 / tracked`` of all requests. If so many names are rare
-    that the sketch cannot vouch for enough of them, they are counted exactly instead.
+    Every task keeps a Misra-Gries summary, and their counters are added up. An estimate is never
+    too high, and too low by less than ``1 / tracked`` of all requests.
     """
-    names = typed_names(lookups)
-    sketched = F.call_function("approx_top_k", F.col("typed_name"), F.lit(count), F.lit(tracked))
-    frequent = checkpoint(names.agg(sketched.alias("top")).select(F.inline("top")).toDF("typed_name", "requests"))
-    if frequent.count() == count:
-        return frequent
-    exact = names.groupBy("typed_name").agg(F.count("*").alias("requests"))
-    return exact.orderBy(F.desc("requests"), "typed_name").limit(count)
+    names = typed_names(lookups).select("typed_name", F.lit(1).cast("long").alias("requests"))
+    return (
+        names.mapInArrow(partial(_frequent_names, tracked=max(tracked, count)), "typed_name string, requests long")
+        .groupBy("typed_name")
+        .agg(F.greatest(F.sum("requests"), F.lit(1)).alias("requests"))
+        .orderBy(F.desc("requests"), "typed_name")
+        .limit(count)
+    )
+
+
+def _frequent_names(batches: Iterator[pa.RecordBatch], tracked: int) -> Iterator[pa.RecordBatch]:
+    """A name whose counter falls to zero stays until its place is needed, so the summary is never short of names."""
+    summary = []
+    for batch in batches:
+        together = pa.concat_tables([*summary, pa.table(batch)], promote_options="default")
+        counters = together.group_by("typed_name", use_threads=False).aggregate([("requests", "sum")])
+        names, requests = counters.sort_by([("requests_sum", "descending")]).columns
+        excess = requests[tracked] if len(requests) > tracked else 0
+        summary = [pa.table({"typed_name": names[:tracked], "requests": pc.subtract(requests[:tracked], excess)})]
+    for counters in summary:
+        yield from counters.to_batches()

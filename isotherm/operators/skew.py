@@ -23,11 +23,6 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(_shuffle_tasks(rows), *key)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Before costly work on each row, give every core a share of an input that is too small to be split."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if _is_small(rows) else rows
-
-
 def _is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's broadcast threshold, going by the size of their files.
 
@@ -35,7 +30,8 @@ def _is_small(rows: DataFrame) -> bool:
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= threshold and "Generate" not in plan.toString()
+    generator = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
+    return plan.stats().sizeInBytes() <= threshold and not plan.containsPattern(generator)
 
 
 def balanced_join(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.clock import wall_time
 from isotherm.operators import landing_checks
-from isotherm.operators.skew import spread_if_small
 from isotherm.plans import lake, screening
 from isotherm.queries.shared_sql import LANDED_RECORDS_SQL, PARSED_LINES_SQL, RECORD_SQL, time_sql
 from isotherm.records import RECORD_FIELDS
@@ -23,7 +22,7 @@ COARSE_DECLARATION = (
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(load(spark, data_dir, "landing_lines"))
+    return load(spark, data_dir, "landing_lines")
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
