@@ -11,3 +11,11 @@ class DeclarationError(ConfigError):
 
 class LoadCheckError(RuntimeError):
     """What was stored does not add up to what was read."""
+
+
+class FitError(RuntimeError):
+    """Training did not arrive at a usable model."""
+
+
+class StreamFinishedError(RuntimeError):
+    """A streaming job was started again after its input had been declared complete."""

@@ -1,5 +1,6 @@
 """Linear and logistic models that are trained by MLlib and applied as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,9 +9,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.errors import FitError
 from isotherm.functions.columns import total
 from isotherm.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -28,9 +32,14 @@ class LinearModel:
         logistic: bool = False,
         weight: Column | None = None,
         ridge: float = 1e-3,
+        max_iterations: int = 200,
     ) -> "LinearModel":
-        """Train on ``rows``, which are read several times. Without rows, all weights are zero."""
+        """Train on ``rows``, which are read several times. A fit that does not converge is an error.
+
+        Without rows, all weights are zero and a warning says so.
+        """
         if rows.isEmpty():
+            logger.warning("There is nothing to train on, so the model's weights are all zero")
             return cls(0.0, dict.fromkeys(features, 0.0))
         examples = rows.select(
             array_to_vector(F.array(*[F.col(name).cast("double") for name in features])).alias("features"),
@@ -38,7 +47,10 @@ class LinearModel:
             (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
         )
         family = "binomial" if logistic else "gaussian"
-        fitted = GeneralizedLinearRegression(family=family, regParam=ridge, weightCol="weight", tol=1e-3).fit(examples)
+        regression = GeneralizedLinearRegression(family=family, regParam=ridge, weightCol="weight", tol=1e-3)
+        fitted = regression.setMaxIter(max_iterations).fit(examples)
+        if logistic and fitted.summary.numIterations >= max_iterations:
+            raise FitError(f"The logistic model did not converge in {max_iterations} iterations")
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     def score(self) -> Column:

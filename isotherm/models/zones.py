@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.errors import FitError
 from isotherm.operators.series import plausible
 from isotherm.sources.tables import Table
 
@@ -22,23 +23,25 @@ def city_profiles(observations: DataFrame) -> DataFrame:
     return profiles.where(F.forall("profile", lambda mean: mean.isNotNull()))
 
 
-def fit_zone_centres(profiles: DataFrame, zones: int = 5, starts: int = 2) -> Centres:
+def fit_zone_centres(profiles: DataFrame, zones: int = 5, starts: int = 2, max_iterations: int = 10_000) -> Centres:
     """The centres that k-means converges to, coldest first. ``profiles`` are read many times.
 
-    Of several starts, the one with the most occupied zones and then the tightest fit is kept.
+    Of several starts, the tightest fit that has converged and leaves no zone empty is kept. If there is none, that is
+    an error.
     """
     different = profiles.select("profile").distinct().take(zones + 1)
     if len(different) <= zones:
         return sorted((row.profile for row in different), key=sum)
     points = profiles.select(array_to_vector("profile").alias("features"))
     fits = []
-    for seed in range(_MOST_STARTS):
+    for seed in range(max(starts, _MOST_STARTS)):
         # Later starts sample more candidate centres, in case the earlier ones left a zone empty.
-        fits.append(KMeans(k=zones, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=300).fit(points))
-        best = max(fits, key=lambda fit: (_occupied_zones(fit), -fit.summary.trainingCost))
-        if len(fits) >= starts and _occupied_zones(best) == zones:
-            break
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
+        fits.append(KMeans(k=zones, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=max_iterations).fit(points))
+        usable = [fit for fit in fits if fit.summary.numIter < max_iterations and _occupied_zones(fit) == zones]
+        if usable and len(fits) >= starts:
+            best = min(usable, key=lambda fit: fit.summary.trainingCost)
+            return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
+    raise FitError(f"None of {len(fits)} starts converged to {zones} occupied zones")
 
 
 def _occupied_zones(fit: KMeansModel) -> int:
