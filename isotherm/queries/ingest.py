@@ -26,7 +26,9 @@ LAST_CALLS_SQL = """(
 
 
 def _retrying_client(spark: SparkSession, data_dir: str) -> RetryingClient:
-    return RetryingClient(RecordedTransport(load(spark, data_dir, "api_responses")))
+    """Recorded replies cost nothing to ask for again, so they need neither pauses nor small chunks."""
+    transport = RecordedTransport(load(spark, data_dir, "api_responses"))
+    return RetryingClient(transport, pause_seconds=0, chunk_calls=100_000_000)
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Ingest, LandingZone]:
@@ -181,3 +183,37 @@ RESUME_INGEST_SQL = f"""
     SELECT request_id, source, if(requested_at < '2024-01-01', 1, 2) AS landed_by, {RECORD_SQL}
     FROM ({INGEST_LOOKUPS_SQL}) JOIN lookup_requests USING (request_id) WHERE outcome = 'landed'
 """
+
+
+def resend_failed_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Call once for each lookup, call again for those lost to an outage or a refused key, and return the outcomes."""
+    folder = output_dir or new_folder(spark, "ingest")
+    zone, recorded = LandingZone(spark, f"{folder}/landing"), load(spark, data_dir, "api_responses")
+    first, recovery = (Ingest(zone, ReplayClient(recorded.where(F.col("attempt") == call)), folder) for call in (1, 2))
+    first.run(load(spark, data_dir, "lookup_requests"))
+    recovery.resend_lost()
+    sent = recovery.outcomes().where(F.col("source").isNotNull())
+    return sent.select("request_id", "source", "resent", "outcome", *RECORD_FIELDS)
+
+
+RESEND_FAILED_LOOKUPS_SQL = f"""
+    WITH planned AS (
+        SELECT request_id, if(choice = '1', 'by_city', 'by_location') AS source,
+               request_id NOT IN (
+                   SELECT request_id FROM api_responses
+                   WHERE attempt = 1 AND http_status < 500 AND http_status NOT IN (401, 429)
+               ) AS resent
+        FROM lookup_requests WHERE choice IN ('1', '2')
+    ), checked AS (
+        SELECT planned.*, {RECORD_SQL},
+               CASE WHEN attempt IS NULL THEN 'no_reply'
+                    WHEN http_status IS NULL OR http_status >= 400 THEN 'failed'
+                    WHEN timestamp IS NULL OR city IS NULL
+                      OR temp + temp_max + temp_min + latitude + longitude IS NULL THEN 'bad_body'
+                    ELSE 'landed' END AS outcome
+        FROM planned
+        LEFT JOIN {FLAT_REPLIES_SQL} reply ON reply.request_id = planned.request_id AND attempt = if(resent, 2, 1)
+    )
+    SELECT request_id, source, resent, outcome, {RECORD_SQL} FROM checked WHERE outcome = 'landed'
+    UNION ALL BY NAME SELECT request_id, source, resent, outcome FROM checked WHERE outcome <> 'landed'
+"""

@@ -3,11 +3,13 @@
 Every write goes to a new folder ``version=<n>`` and ends by placing a small commit file in it.
 Readers follow the highest commit, so a job that stops midway leaves the earlier content in force.
 Nothing is deleted; ``superseded`` lists what a retention job may clear away. A table must have
-only one writer at a time.
+only one writer at a time. That writer remembers where it got to, so a write costs the same however
+many came before it.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +31,11 @@ class Version:
     notes: dict
 
     @property
-    def parts(self) -> dict[str, str]:
+    def parts(self) -> list[str]:
         """For a table built up over several writes, the folder of each part within the table."""
-        return self.notes.get("parts", {})
+        parts = self.notes.get("parts", [])
+        # Tables written by version 0.1 give each part a name.
+        return list(parts.values()) if isinstance(parts, dict) else parts
 
 
 class VersionedFolder:
@@ -40,14 +44,11 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._last_written: int | None = None
 
     def current(self) -> Version | None:
         """The version in force, if any write has finished."""
-        for number in reversed(self._numbers()):
-            commit = f"{self._folder(number)}/{_COMMIT_FILE}"
-            if files.exists(self.spark, commit):
-                return Version(number, self._folder(number), json.loads(files.read_text(self.spark, commit)))
-        return None
+        return next(self._newest_first(), None)
 
     def require(self) -> Version:
         """The version in force; an error if there is none."""
@@ -58,10 +59,11 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], dict | None]) -> Version:
         """Let ``write`` fill a new folder, then put that folder in force with the notes it returns."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest() + 1
         folder = self._folder(number)
         notes = write(folder) or {}
         files.create_text(self.spark, f"{folder}/{_COMMIT_FILE}", json.dumps(notes))
+        self._last_written = number
         return Version(number, folder, notes)
 
     def superseded(self) -> list[str]:
@@ -69,10 +71,21 @@ class VersionedFolder:
         current = self.current()
         if current is None:
             return []
-        needed = {part.split("/")[0] for part in current.parts.values()}
+        needed = {part.split("/")[0] for part in current.parts}
         earlier = [self._folder(number) for number in self._numbers() if number < current.number]
         return [folder for folder in earlier if self._relative(folder) not in needed]
 
+    def _newest_first(self) -> Iterator[Version]:
+        for number in range(self._highest(), 0, -1):
+            commit = f"{self._folder(number)}/{_COMMIT_FILE}"
+            if files.exists(self.spark, commit):
+                yield Version(number, self._folder(number), json.loads(files.read_text(self.spark, commit)))
+
+    def _highest(self) -> int:
+        if self._last_written is None or files.exists(self.spark, self._folder(self._last_written + 1)):
+            return max(self._numbers(), default=0)
+        return self._last_written
+
     def _numbers(self) -> list[int]:
         return files.numbers_in(self.spark, self.path, "version")
 
@@ -153,33 +166,39 @@ class BatchLog(_BatchedTable):
         """
         if self._partition_by and "version" in rows.columns:
             raise ValueError("In a partitioned log, a column named version would be mistaken for the folder's number")
-        version = self.current()
-        if version is None or batch > version.notes["batch"]:
-            parts, labels = (version.parts, version.notes["labels"]) if version else ({}, {})
-            version = self.publish(
-                lambda folder: {
-                    **_write_parquet(rows, folder, self._partition_by),
-                    "batch": batch,
-                    "parts": parts | {str(batch): self._relative(folder)},
-                    "labels": labels if label is None else labels | {str(batch): label},
-                }
-            )
-        return self._batches(version, [batch])
-
-    def labels(self) -> dict[int, object]:
-        """The label of each batch that has one."""
-        current = self.current()
-        return {int(batch): label for batch, label in current.notes["labels"].items()} if current else {}
+        if self.has_applied(batch):
+            return self.batch(batch)
+        version = self.publish(
+            lambda folder: {**_write_parquet(rows, folder, self._partition_by), "batch": batch, "label": label}
+        )
+        return self._rows(version, [version.number])
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one batch."""
+        for version in self._newest_first():
+            if version.notes["batch"] == number:
+                return self._rows(version, [version.number])
+        raise FileNotFoundError(f"{self.path} has no batch {number}")
+
+    def last_label(self) -> object:
+        """The label of the last batch."""
+        notes = self.require().notes
+        # Logs written by version 0.1 list the labels of all batches.
+        return notes["label"] if "label" in notes else notes["labels"].get(str(notes["batch"]))
 
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of some batches, or of all."""
-        version = self.require()
-        return self._batches(version, map(int, version.parts) if batches is None else batches)
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._rows(self.require(), files.numbers_in(self.spark, self.path, "version", holding=_COMMIT_FILE))
 
-    def _batches(self, version: Version, batches: Iterable[int]) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders of earlier writes that never finished. Every finished one stays part of the log."""
+        finished = set(map(self._folder, files.numbers_in(self.spark, self.path, "version", holding=_COMMIT_FILE)))
+        return [folder for folder in super().superseded() if folder not in finished]
+
+    def _rows(self, version: Version, numbers: Iterable[int]) -> DataFrame:
         # Spark reads partitions from several folders only if it is told their common root.
         options = {"basePath": self.path} if self._partition_by else {}
-        return _read_parquet(self, version, [version.parts[str(batch)] for batch in batches], **options)
+        return _read_parquet(self, version, [self._relative(self._folder(number)) for number in numbers], **options)
 
 
 class SlicedTable(_BatchedTable):
@@ -189,6 +208,9 @@ class SlicedTable(_BatchedTable):
     than a few thousand values, because the commit file names the folder of each.
     """
 
+    # A touched slice is rewritten if it is stored in this many parts.
+    _parts_to_rewrite = 1
+
     def __init__(self, spark: SparkSession, path: str, slice_by: Column):
         super().__init__(spark, path)
         self._slice = F.coalesce(slice_by.cast("long"), F.lit(-1)).alias(_SLICE)
@@ -196,7 +218,12 @@ class SlicedTable(_BatchedTable):
     def read(self) -> DataFrame:
         """The table's content."""
         version = self.require()
-        return _read_parquet(self, version, version.parts.values())
+        return _read_parquet(self, version, version.parts)
+
+    def slices_touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of only those slices that ``rows`` would fall in."""
+        version = self.require()
+        return _read_parquet(self, version, [part for parts in self._touched(version, rows) for part in parts])
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int) -> None:
         """Replace the touched slices with ``combine(their stored rows, changes)``, unless the batch is a repeat.
@@ -204,23 +231,24 @@ class SlicedTable(_BatchedTable):
         ``changes`` is read twice, so persist it if it is costly to compute.
         """
         current = self.current()
-        stored, untouched = changes.limit(0), {}
+        stored, untouched = changes.limit(0), []
         if current is not None:
             if batch <= current.notes["batch"]:
                 return
-            touched = {str(row[_SLICE]) for row in changes.select(self._slice).distinct().collect()}
+            touched = self._touched(current, changes)
             if not touched:
                 self.publish(lambda _: {**current.notes, "batch": batch})
                 return
-            stored = _read_parquet(self, current, [current.parts[name] for name in touched & current.parts.keys()])
-            untouched = {name: part for name, part in current.parts.items() if name not in touched}
+            replaced = {part for parts in touched if len(parts) >= self._parts_to_rewrite for part in parts}
+            stored = _read_parquet(self, current, replaced)
+            untouched = [part for part in current.parts if part not in replaced]
 
         def write(folder: str) -> dict:
             merged = combine(stored, changes)
             clustered(merged.select("*", self._slice), _SLICE).write.partitionBy(_SLICE).parquet(folder)
             names = files.numbers_in(self.spark, folder, _SLICE)
-            written = {str(name): self._relative(f"{folder}/{_SLICE}={name}") for name in names}
-            return {"schema": merged.schema.jsonValue(), "batch": batch, "parts": untouched | written}
+            written = [self._relative(f"{folder}/{_SLICE}={name}") for name in names]
+            return {"schema": merged.schema.jsonValue(), "batch": batch, "parts": untouched + written}
 
         self.publish(write)
 
@@ -232,3 +260,31 @@ class SlicedTable(_BatchedTable):
             return new.unionByName(stored.alias("stored").join(new.alias("new"), same_key, "left_anti"))
 
         self.merge(changes, overlay, self.next_batch() if batch is None else batch)
+
+    def _touched(self, version: Version, rows: DataFrame) -> list[list[str]]:
+        """For each slice that ``rows`` fall in, the parts that it is stored in."""
+        parts = defaultdict(list)
+        for part in version.parts:
+            parts[int(part.rpartition("=")[2])].append(part)
+        return [parts[row[_SLICE]] for row in rows.select(self._slice).distinct().collect()]
+
+
+class FoldedTable(SlicedTable):
+    """A table for frequent small changes, which are appended and only now and then folded into their slice.
+
+    ``fold`` reduces rows to those worth keeping. It must not matter how often or in what groups it is applied.
+    """
+
+    _parts_to_rewrite = 16
+
+    def __init__(self, spark: SparkSession, path: str, slice_by: Column, fold: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, slice_by)
+        self._fold = fold
+
+    def read(self) -> DataFrame:
+        """The table's content, with all changes folded in."""
+        return self._fold(super().read())
+
+    def add(self, changes: DataFrame, batch: int) -> None:
+        """Take in ``changes``, unless the batch is a repeat."""
+        self.merge(changes, lambda stored, new: self._fold(stored.unionByName(new)), batch)

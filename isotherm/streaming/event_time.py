@@ -5,7 +5,8 @@ where a batch happens to end. Watermarks trail by the same allowance. As long as
 order of ``landed_at``, Spark therefore drops no row that is on time, and forgets the rest.
 
 Time moves only when rows arrive. A source that may fall silent should send heartbeats: rows with
-the current time and nothing else. They close whatever is waiting for time to pass.
+the current time and nothing else. They close whatever is waiting for time to pass. When a source has
+ended for good, ``StreamJob.finish`` does that.
 """
 
 from pyspark.sql import Column, DataFrame

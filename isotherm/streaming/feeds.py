@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import to_micros
+from isotherm.functions.clock import DAY, block_of, to_micros
 from isotherm.functions.columns import computed_once
 from isotherm.functions.payloads import FEED_FORMATS, feed_record
-from isotherm.sources.tables import BatchLog
+from isotherm.sources.tables import BatchLog, FoldedTable
 from isotherm.streaming.job import StreamJob
 from isotherm.workspace import persisted
 
@@ -34,10 +34,12 @@ class FeedWarehouse(StreamJob):
     """Puts every event in the lake once, and then in either the warehouse or the quarantine.
 
     An event may be delivered again at any later time, so no watermark could bound the ids to
-    remember. The lake itself is asked instead. Copies share their ``published_at``, so only those
-    of its batches are read whose span of time overlaps that of the new one.
+    remember. They are kept in a table instead, sliced by ``slice_days`` days of publication. Copies
+    share their ``published_at``, so a batch reads only the slices of its own events.
     """
 
+    slice_days = 7
+
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         return [self._sink("events", events, self._write)]
 
@@ -56,17 +58,22 @@ class FeedWarehouse(StreamJob):
     def _lake(self) -> BatchLog:
         return self._log("lake", "feed")
 
+    def _seen(self) -> FoldedTable:
+        days = block_of(to_micros(F.col("published_at")), self.slice_days * DAY)
+        return self._folded("seen", days, lambda events: events)
+
     def _write(self, events: DataFrame, batch: int) -> None:
-        lake = self._lake()
-        first, last = events.agg(to_micros(F.min("published_at")), to_micros(F.max("published_at"))).first()
-        span = None if first is None else (first, last)
-        overlapping = [old for old, (start, end) in lake.labels().items() if span and start <= last and first <= end]
+        lake, seen = self._lake(), self._seen()
+        if seen.current() is None and lake.current() is not None:
+            seen.add(lake.read().select("event_id", "published_at"), lake.last_batch())
         fresh = events.distinct()
-        if overlapping:
-            fresh = fresh.join(lake.read(overlapping), "event_id", "left_anti")
+        if seen.current() is not None:
+            fresh = fresh.join(seen.slices_touched_by(events), "event_id", "left_anti")
+        captured = _with_feed_restored(lake.append(fresh, batch))
+        seen.add(captured.select("event_id", "published_at"), batch)
 
         accepted = F.col("reason").isNull()
-        with persisted(parse_events(_with_feed_restored(lake.append(fresh, batch, span)))) as checked:
+        with persisted(parse_events(captured)) as checked:
             self._log("warehouse").append(checked.where(accepted).select("event_id", "feed", "record.*"), batch)
             self._log("quarantine").append(checked.where(~accepted).drop("record"), batch)
 

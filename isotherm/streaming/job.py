@@ -1,13 +1,23 @@
 """What the streaming jobs have in common."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.sources.tables import BatchLog, SlicedTable
+from isotherm.errors import StreamFinishedError
+from isotherm.functions.clock import wall_time
+from isotherm.sources import files
+from isotherm.sources.tables import BatchLog, FoldedTable, SlicedTable, VersionedFolder
 from isotherm.workspace import persisted, session_setting
 
+logger = logging.getLogger(__name__)
+
+# Later than any time that a record can state, by more than any job waits.
+_END_OF_TIME = "10001-01-01"
+
 
 class StreamJob:
     """A streaming job that keeps its progress and its outputs in one folder.
@@ -16,12 +26,17 @@ class StreamJob:
     has arrived and ends, which suits a scheduler. Either way, a job on the same folder carries on
     where the last one stopped. Spark may then repeat the last batch, so every output either
     ignores a batch that it has seen or is not changed by it.
+
+    ``late_rows`` counts the rows that Spark has dropped, in this object's runs, for arriving behind a watermark.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self.spark = spark
         self.folder = folder
         self.interval = interval
+        self.late_rows = 0
+        self._closing = False
+        self._outputs: dict[str, VersionedFolder] = {}
 
     def start(self, *streams: DataFrame) -> list[StreamingQuery]:
         """Start the job's queries on its input streams."""
@@ -34,23 +49,68 @@ class StreamJob:
     def run(self, *streams: DataFrame) -> None:
         """Start the job and wait for it to end. If one of its queries fails, the others are stopped."""
         queries = self.start(*streams)
+        counted = dict.fromkeys(queries, -1)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            ended = False
+            while not ended:
+                ended = all([query.awaitTermination(1) for query in queries])
+                counted = {query: self._count_late_rows(query, after) for query, after in counted.items()}
         finally:
             for query in queries:
                 query.stop()
 
+    def finish(self, *streams: DataFrame) -> None:
+        """Take the rest of the input, then write every result that is still waiting for time to pass.
+
+        This declares the input complete, so the job refuses to start again. If it is cut short, call it again.
+        """
+        if files.exists(self.spark, self._end("_FINISHED")):
+            raise StreamFinishedError(f"The job in {self.folder} has been finished")
+        self.interval = None
+        if not files.exists(self.spark, self._end("declared")):
+            self.run(*streams)
+            files.create_text(self.spark, self._end("declared"), "The input is complete.")
+        self._closing = True
+        try:
+            self.run(*streams)
+        finally:
+            self._closing = False
+        files.create_text(self.spark, self._end("_FINISHED"), "")
+
+    def _until_finished(self, stream: DataFrame) -> DataFrame:
+        """The stream, with a last heartbeat from the end of time once ``finish`` has been called."""
+        files.create_folder(self.spark, self._end(""))
+        heartbeat = [wall_time(_END_OF_TIME) if kind == "timestamp_ntz" else F.lit(None) for _, kind in stream.dtypes]
+        return stream.union(self.spark.readStream.text(self._end("")).select(heartbeat))
+
+    def _end(self, name: str) -> str:
+        return f"{self.folder}/end/{name}"
+
+    def _count_late_rows(self, query: StreamingQuery, after_batch: int) -> int:
+        """Count what the batches after ``after_batch`` dropped, and return the number of the last that had input."""
+        for progress in query.recentProgress:
+            if progress.batchId > after_batch and progress.numInputRows:
+                after_batch = progress.batchId
+                if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                    self.late_rows += dropped
+                    logger.warning("Batch %d dropped %d rows that came too late", after_batch, dropped)
+        return after_batch
+
     def _log(self, name: str, *partition_by: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", partition_by)
+        return self._outputs.setdefault(name, BatchLog(self.spark, f"{self.folder}/{name}", partition_by))
 
     def _table(self, name: str, slice_by: Column) -> SlicedTable:
-        return SlicedTable(self.spark, f"{self.folder}/{name}", slice_by)
+        return self._outputs.setdefault(name, SlicedTable(self.spark, f"{self.folder}/{name}", slice_by))
+
+    def _folded(self, name: str, slice_by: Column, fold: Callable[[DataFrame], DataFrame]) -> FoldedTable:
+        return self._outputs.setdefault(name, FoldedTable(self.spark, f"{self.folder}/{name}", slice_by, fold))
 
     def _sink(
         self, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Start a query that hands each batch and its number to ``write``."""
+        if not self._closing and files.exists(self.spark, self._end("declared")):
+            raise StreamFinishedError(f"The input of the job in {self.folder} has been declared complete")
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         return (
             stream.writeStream.outputMode(mode)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from isotherm.functions.clock import day_of, from_instant
 from isotherm.operators.readings import as_readings, keep_greatest, monthly_peaks
 from isotherm.operators.summaries import summary_of_tally, tally
-from isotherm.sources.tables import SlicedTable
+from isotherm.sources.tables import FoldedTable, SlicedTable
 from isotherm.streaming.event_time import ALLOWED_DELAY, is_on_time, on_time_observations, with_event_time
 from isotherm.streaming.job import StreamJob
 from isotherm.workspace import persisted
@@ -83,7 +83,7 @@ class _BestRows(StreamJob):
 
     def _write(self, candidates: DataFrame, batch: int) -> None:
         with persisted(self._best(candidates)) as challengers:
-            self._rows().merge(challengers, lambda stored, new: self._best(stored.unionByName(new)), batch)
+            self._rows().add(challengers, batch)
 
     def _candidates(self, observations: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -91,7 +91,7 @@ class _BestRows(StreamJob):
     def _best(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def _rows(self) -> SlicedTable:
+    def _rows(self) -> FoldedTable:
         raise NotImplementedError
 
 
@@ -106,9 +106,9 @@ class CurrentConditions(_BestRows):
         ranking = ["date_time", "landed_at", "temperature", "max_temperature", "min_temperature"]
         return keep_greatest(rows, ["location"], ranking)
 
-    def _rows(self) -> SlicedTable:
+    def _rows(self) -> FoldedTable:
         # Nearly every batch has news for every part of this table, so slicing it would save nothing.
-        return self._table("conditions", F.lit(0))
+        return self._folded("conditions", F.lit(0), self._best)
 
 
 class MonthlyPeaks(_BestRows):
@@ -120,5 +120,5 @@ class MonthlyPeaks(_BestRows):
     def _best(self, rows: DataFrame) -> DataFrame:
         return monthly_peaks(rows)
 
-    def _rows(self) -> SlicedTable:
-        return self._table("peaks", F.col("month_only"))
+    def _rows(self) -> FoldedTable:
+        return self._folded("peaks", F.col("month_only"), self._best)

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import from_instant
+from isotherm.functions.clock import from_instant, month_number
 from isotherm.functions.lookups import has_valid_choice
 from isotherm.operators.replies import REPLY_KEY, THROTTLED, is_accepted
 from isotherm.sources.tables import SlicedTable
 from isotherm.streaming.event_time import after_watermark, with_event_time
 from isotherm.streaming.job import StreamJob
 
+# How far a lookup or reply may arrive behind the newest of its stream. Later ones are dropped and counted.
+ALLOWED_DISORDER = "10 minutes"
+
 
 def _distinct_replies(replies: DataFrame) -> DataFrame:
     """Each reply once. Copies share their time, so a reply can be forgotten as soon as that has passed."""
-    timed = with_event_time(replies.drop("body"), F.col("received_at"), name="reply_time")
+    timed = with_event_time(replies.drop("body"), F.col("received_at"), ALLOWED_DISORDER, name="reply_time")
     return timed.dropDuplicates([*REPLY_KEY, "reply_time"])
 
 
@@ -45,7 +48,7 @@ class FailureRate(StreamJob):
         return self._windows().read()
 
     def _windows(self) -> SlicedTable:
-        return self._table("windows", F.year("window_start"))
+        return self._table("windows", month_number("window_start"))
 
 
 class LookupOutcomes(StreamJob):
@@ -58,8 +61,9 @@ class LookupOutcomes(StreamJob):
     deadline = "10 minutes"
 
     def start(self, lookups: DataFrame, replies: DataFrame) -> list[StreamingQuery]:
+        lookups, replies = self._until_finished(lookups), self._until_finished(replies)
         asked, replied = F.col("request_time"), F.col("reply_time")
-        timed = with_event_time(lookups, F.col("requested_at"), name="request_time")
+        timed = with_event_time(lookups, F.col("requested_at"), ALLOWED_DISORDER, name="request_time")
         requests = after_watermark(timed, has_valid_choice(), "request_time").select("request_id", asked)
         accepted_at = F.when(is_accepted(), F.col("received_at")).alias("accepted_at")
         answers = _distinct_replies(replies).select(F.col("request_id").alias("reply_to"), replied, accepted_at)

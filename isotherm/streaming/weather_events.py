@@ -8,7 +8,7 @@ from isotherm.functions.clock import from_instant
 from isotherm.operators.readings import keep_greatest
 from isotherm.operators.series import along_series, is_plausible
 from isotherm.records import FREEZING
-from isotherm.sources.tables import SlicedTable
+from isotherm.sources.tables import FoldedTable
 from isotherm.streaming.event_time import after_watermark, on_time_observations
 from isotherm.streaming.job import StreamJob
 from isotherm.workspace import persisted, session_setting
@@ -25,7 +25,7 @@ class FrostEpisodes(StreamJob):
 
     def start(self, observations: DataFrame) -> list[StreamingQuery]:
         episodes = (
-            after_watermark(_plausible_on_time(observations), F.col("temp") <= FREEZING)
+            after_watermark(_plausible_on_time(self._until_finished(observations)), F.col("temp") <= FREEZING)
             .groupBy("city", F.session_window("event_time", self.longest_gap))
             .agg(
                 F.min("timestamp").alias("first_at"),
@@ -58,7 +58,7 @@ class HeatAlerts(StreamJob):
         temp = F.col("temp")
         alert = F.when(temp >= self.raise_at, "raised").when(temp < self.clear_below, "cleared")
         signals = (
-            _plausible_on_time(observations)
+            _plausible_on_time(self._until_finished(observations))
             .groupBy("city", "event_time")
             .agg(F.max(temp).alias("temp"))
             .select("city", from_instant(F.col("event_time")).alias("timestamp"), temp, alert.alias("alert"))
@@ -74,8 +74,8 @@ class HeatAlerts(StreamJob):
         """The alerts that are on, with the reading that raised each."""
         return self._last_changes().read().where(F.col("alert") == "raised")
 
-    def _last_changes(self) -> SlicedTable:
-        return self._table("last_changes", F.lit(0))
+    def _last_changes(self) -> FoldedTable:
+        return self._folded("last_changes", F.lit(0), lambda changes: keep_greatest(changes, ["city"], ["timestamp"]))
 
     def _write(self, signals: DataFrame, batch: int) -> None:
         last_changes = self._last_changes()
@@ -83,7 +83,7 @@ class HeatAlerts(StreamJob):
             # Counting reads the whole batch, without which Spark would not save the query's state.
             if signals.count() > 0 or last_changes.current() is None:
                 logged = self._log("alerts").append(self._changes(signals), batch)
-                last_changes.merge(logged, _latest_per_city, batch)
+                last_changes.add(logged, batch)
 
     def _changes(self, signals: DataFrame) -> DataFrame:
         """The signals that differ from the one before them, starting from the alerts that are on."""
@@ -92,7 +92,3 @@ class HeatAlerts(StreamJob):
             timeline = timeline.unionByName(self.active().withColumn("is_new", F.lit(False)))
         compared = along_series(timeline, 1, lambda window: {"before": F.lag("alert", 1, "cleared").over(window)})
         return compared.where(F.col("is_new") & (F.col("alert") != F.col("before"))).select(signals.columns)
-
-
-def _latest_per_city(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return keep_greatest(stored.unionByName(new), ["city"], ["timestamp"])

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from isotherm.errors import StreamFinishedError
 from isotherm.operators.readings import as_readings, monthly_peaks
 from isotherm.operators.summaries import daily_summary
 from isotherm.sources.inputs import INPUT_SCHEMAS
@@ -21,7 +22,6 @@ from tests.builders import arrow_table, at, frame, lookup, observation, read_row
 from tests.sql_comparison import assert_same_rows
 
 DAY = datetime.timedelta(days=1)
-HEARTBEAT = observation(None, at("2030-01-01"), None)
 
 
 class Rig:
@@ -30,13 +30,13 @@ class Rig:
     def __init__(self, spark, folder: Path):
         self.spark, self.folder, self.deliveries = spark, folder, 0
 
-    def deliver(self, job_type, **tables: list[dict]):
+    def deliver(self, job_type, finish: bool = False, **tables: list[dict]):
         self.deliveries += 1
         for name, rows in tables.items():
             (self.folder / name).mkdir(exist_ok=True)
             pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), self.folder / name / f"{self.deliveries}.parquet")
         job = job_type(self.spark, str(self.folder / "job"))
-        job.run(
+        (job.finish if finish else job.run)(
             *[self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(str(self.folder / name)) for name in tables]
         )
         return job
@@ -48,13 +48,13 @@ class Rig:
             (commits / str(last)).unlink()
             (commits / f".{last}.crc").unlink(missing_ok=True)
 
-    def replay(self, job_type, name: str, rows: list[dict]):
+    def replay(self, job_type, name: str, rows: list[dict], finish: bool = False):
         """Three deliveries, with the batch before the last of them run twice."""
         third = len(rows) // 3
         self.deliver(job_type, **{name: rows[:third]})
         self.deliver(job_type, **{name: rows[third : 2 * third]})
         self.forget_last_commit()
-        return self.deliver(job_type, **{name: rows[2 * third :]})
+        return self.deliver(job_type, finish, **{name: rows[2 * third :]})
 
 
 @pytest.fixture
@@ -143,7 +143,7 @@ def test_frost_episodes(rig, arrivals, on_time):
                 episodes.append((city, first, time, readings + 1, min(low, temp)))
             else:
                 episodes.append((city, time, time, 1, temp))
-    assert_same_rows(rig.replay(FrostEpisodes, "observations", [*arrivals, HEARTBEAT]).result().collect(), episodes)
+    assert_same_rows(rig.replay(FrostEpisodes, "observations", arrivals, finish=True).result().collect(), episodes)
 
 
 def test_a_late_frost_joins_two_episodes_and_warm_weather_closes_them(rig):
@@ -161,7 +161,7 @@ def test_heat_alerts(rig, arrivals, on_time):
             if temp < 25 if city in active else temp >= 30:
                 changes.append((city, time, temp, "cleared" if city in active else "raised"))
                 active ^= {city}
-    job = rig.replay(HeatAlerts, "observations", [*arrivals, HEARTBEAT])
+    job = rig.replay(HeatAlerts, "observations", arrivals, finish=True)
     assert_same_rows(job.result().collect(), changes)
     assert {row.city for row in job.active().collect()} == active
 
@@ -212,6 +212,34 @@ def test_lookup_outcomes_wait_for_replies_across_restarts(rig):
     ]
 
 
+def test_finishing_settles_waiting_lookups_and_refuses_further_input(rig):
+    job = rig.deliver(LookupOutcomes, finish=True, lookup_requests=[lookup(1), lookup(2)], api_responses=[reply(1)])
+    assert sorted(job.result().select("request_id", "outcome").collect()) == [(1, "answered"), (2, "overdue")]
+    for finish in (False, True):
+        with pytest.raises(StreamFinishedError):
+            rig.deliver(LookupOutcomes, finish, lookup_requests=[lookup(3)], api_responses=[])
+
+
+def test_a_reply_slightly_out_of_order_counts_and_a_much_later_one_is_counted_as_dropped(rig):
+    rig.deliver(FailureRate, api_responses=[reply(1)])
+    rig.deliver(FailureRate, api_responses=[reply(2)])
+    behind = [reply(minutes, received_at=at("2023-01-10 08:00", minutes=-minutes)) for minutes in (10, 60)]
+    job = rig.deliver(FailureRate, api_responses=behind)
+    assert sum(row.calls for row in job.result().collect()) == 2 * 3 and job.late_rows == 1
+
+
+def test_an_old_redelivery_opens_only_the_ids_of_its_own_days(rig):
+    def event(number: int) -> dict:
+        return {"event_id": number, "feed": "roofs", "published_at": at("2023-01-01", days=30 * number)}
+
+    rig.deliver(FeedWarehouse, feed_events=list(map(event, range(6))))
+    _, *in_between = sorted(rig.folder.glob("job/seen/*/slice=*/*.parquet"))
+    for path in [*in_between, *rig.folder.glob("job/lake/*/feed=*/*.parquet")]:
+        path.write_text("damaged on purpose, so that reading it would fail")
+    job = rig.deliver(FeedWarehouse, feed_events=[event(0), event(6)])
+    assert len(in_between) == 5 and sorted(row.event_id for row in job.quarantine().collect()) == list(range(7))
+
+
 def test_every_event_is_in_the_lake_once_and_in_the_warehouse_or_the_quarantine(rig, awkward_dir):
     rows = read_rows(awkward_dir, "feed_events")
     job = rig.replay(FeedWarehouse, "feed_events", rows)
@@ -224,14 +252,14 @@ def test_every_event_is_in_the_lake_once_and_in_the_warehouse_or_the_quarantine(
 def test_each_landing_file_is_loaded_once(spark, rig):
     zone = LandingZone(spark, str(rig.folder / "landing"))
     Path(zone.path).mkdir()
-    for name in ("z_by_city.json", "a_by_location.json"):
+    for name in ("z_by_city.json", "_by_location.json"):
         # The last line is made-up junk.
         Path(zone.path, name).write_text(f"{record_text()},\n{record_text()},\n\nwrite failed\n")
         job = LandingLoad(spark, str(rig.folder / "job"))
         job.run(zone.line_stream())
         rig.forget_last_commit()
     loaded = Counter(job.result().select("file_name", "source").collect())
-    assert loaded == {("z_by_city.json", "by_city"): 2, ("a_by_location.json", "by_location"): 2}
+    assert loaded == {("z_by_city.json", "by_city"): 2, ("_by_location.json", "by_location"): 2}
     assert [row.line_text for row in job.unreadable().collect()] == ["write failed"] * 2
 
 

@@ -3,8 +3,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.operators.readings import keep_greatest
+from isotherm.sources import files
 from isotherm.sources.csv_export import CsvExport
-from isotherm.sources.tables import BatchLog, SlicedTable, Table
+from isotherm.sources.tables import BatchLog, FoldedTable, SlicedTable, Table
 from tests.builders import frame, observation
 from tests.sql_comparison import assert_same_rows
 
@@ -78,6 +80,23 @@ def test_a_log_holds_each_complete_batch_once(spark, folder):
     for value in ("retried", "repeated"):
         log.append(_rows(spark, (2, value)), 1)
     assert sorted(log.read().collect()) == [(1, "007"), (2, "retried")]
+    assert log.superseded() == [f"{folder}/version=2"]
+
+
+def test_a_batch_costs_the_same_however_many_came_before(spark, folder, monkeypatch):
+    log = BatchLog(spark, f"{folder}/log")
+    latest = FoldedTable(spark, f"{folder}/latest", F.lit(0), lambda rows: keep_greatest(rows, ["key"], ["value"]))
+    monkeypatch.setattr(FoldedTable, "_parts_to_rewrite", 3)
+    listed, numbers_in = [], files.numbers_in
+    monkeypatch.setattr(files, "numbers_in", lambda *given, **more: listed.append(given[2]) or numbers_in(*given, **more))
+    for batch in range(8):
+        listed.clear()
+        latest.add(log.append(_rows(spark, (batch % 2, str(batch))), batch), batch)
+        assert batch == 0 or "version" not in listed
+        assert len(latest.require().parts) == batch % 3 + 1
+    assert len({path.stat().st_size for path in Path(log.path).glob("*/_COMMIT")}) == 1
+    assert sorted(latest.read().collect()) == [(0, "6"), (1, "7")] and log.read().count() == 8
+    assert len(latest.superseded()) == 6
 
 
 def test_an_export_has_headers_and_replaces_the_earlier_one(spark, folder):
