@@ -1,63 +1,113 @@
-"""All places within a radius of each place, without listing every pair.
+"""The median of the other places within a radius, without shuffling pairs of places.
 
-Places lie in clusters, and those of one cluster usually have exactly the same places around them.
-Such a *neighbourhood* is listed once, for all the places that are its centres.
+Each value goes to its own cell of the grid and to the few cells within reach, so the shuffle is in
+proportion to the values however densely the places lie. A cell then has all that its own places,
+its *centres*, need for one day.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.geo import chord_km, distance_km
+from isotherm.functions.columns import computed_once, total
+from isotherm.functions.geo import chord_km
 from isotherm.operators import grid
-from isotherm.operators.skew import balanced_join
-from isotherm.workspace import checkpoint
+
+_RESULT = "place_id long, day date, mean_temp double, neighbours long, neighbour_median double"
+_CENTRES_COMPARED_TOGETHER = 32
 
 
-def shared_neighbourhoods(places: DataFrame, radius_km: float, cell_capacity: int = 64) -> DataFrame:
-    """One row per ``neighbourhood`` and ``place_id`` in it, with whether that place ``is_centre``.
+def neighbour_medians(means: DataFrame, radius_km: float, cell_capacity: int = 128) -> DataFrame:
+    """Each ``place_id``, ``day`` and ``mean_temp`` with the number and the median of its ``neighbours`` that day.
 
-    Every place is a centre of exactly one neighbourhood, which holds all places within
-    ``radius_km`` of it, itself included. The places of a grid cell share theirs unless some place
-    might be within reach of only a part of them. In that case a cell with more than
-    ``cell_capacity`` places is split, and a smaller one is taken position by position.
+    A cell with up to ``cell_capacity`` values on a day compares them one by one. A fuller one
+    divides its centres until most places are within reach of all of a part or of none of it.
     """
     chord = chord_km(radius_km)
-    located = checkpoint(grid.located(places.select("place_id", "latitude", "longitude")))
-    side, pending, found = 2 * chord, located, []
-    while True:
-        cell = grid.cell_of(side)
-        around = _surroundings(pending, cell, located, chord + grid.SLACK_KM)
-        in_doubt = grid.greatest_distance(F.col("box"), grid.point_box()) > chord - grid.SLACK_KM
-        crowded = (F.col("centres") > cell_capacity) & F.lit(side > grid.SMALLEST_CELL_KM)
-        divided = checkpoint(around.where(in_doubt).select("group", crowded.alias("crowded")).distinct())
-        found.append(balanced_join(around, divided, ["group"], ["place_id"], "left").where(F.col("crowded").isNull()))
-
-        unshared = balanced_join(pending.withColumn("group", cell), divided, ["group"], ["place_id"])
-        found.append(_surroundings(unshared.where(~F.col("crowded")), grid.position(), located, chord + grid.SLACK_KM))
-        if divided.where("crowded").isEmpty():
-            return reduce(DataFrame.union, [_members(rows, radius_km) for rows in found])
-        side, pending = side / grid.SPLIT, checkpoint(unshared.where("crowded").select(located.columns))
-
-
-def _surroundings(centres: DataFrame, group: Column, places: DataFrame, reach_km: float) -> DataFrame:
-    """Each ``group`` of centres with every place that might be within reach of one of them."""
-    groups = centres.groupBy(group.alias("group")).agg(
-        F.min("place_id").alias("neighbourhood"),
-        F.count("*").alias("centres"),
-        grid.bounding_box().alias("box"),
-        F.min(grid.position()).alias("sample"),
-    )
-    probes = grid.with_cells_near(groups, "area", F.col("box"), reach_km, 2 * reach_km)
+    sent = values_by_cell(means, chord).withColumn("values", F.count("*").over(Window.partitionBy("cell", "day")))
+    crowded = F.col("values") > cell_capacity
+
+    def divide(cell: pa.Table) -> pa.Table:
+        return _divide_cell(cell, chord)
+
+    divided = sent.where(crowded).groupBy("cell", "day").applyInArrow(divide, _RESULT)
+    return _compare_directly(sent.where(~crowded), chord).union(divided)
+
+
+def values_by_cell(means: DataFrame, chord: float) -> DataFrame:
+    """Each row once for every occupied ``cell`` within reach, of which there are at most eight."""
+    side = 2.5 * chord
+    places = grid.located(means.select("place_id", "latitude", "longitude").distinct())
+    occupied = places.select(grid.cell_of(side).alias("cell")).distinct()
+    near = grid.with_cells_near(places, "cell", grid.point_box(), chord + grid.SLACK_KM, side).join(occupied, "cell")
+    members = near.select("place_id", "cell", *grid.AXES, (grid.cell_of(side) == F.col("cell")).alias("is_centre"))
+    return means.select("place_id", "day", "mean_temp").join(members, "place_id")
+
+
+def _compare_directly(sent: DataFrame, chord: float) -> DataFrame:
+    centre, around = F.col("centre"), F.col("around")
+
+    def is_neighbour(other: Column) -> Column:
+        squared = total((other[axis] - centre[axis]) * (other[axis] - centre[axis]) for axis in grid.AXES)
+        return (other["place_id"] != centre["place_id"]) & (squared <= chord**2)
+
+    median = total(F.get(around, F.shiftright(F.size(around) - lower, 1)) for lower in (1, 0)) / 2
     return (
-        balanced_join(places.withColumn("area", grid.cell_of(2 * reach_km)), probes, ["area"], ["place_id"])
-        .where(grid.least_distance(F.col("box"), grid.point_box()) <= reach_km)
-        .withColumn("is_centre", group == F.col("group"))
+        sent.groupBy("cell", "day")
+        .agg(F.sort_array(F.collect_list(F.struct("mean_temp", "place_id", "is_centre", *grid.AXES))).alias("all"))
+        .select("day", "all", F.explode(F.filter("all", lambda place: place["is_centre"])).alias("centre"))
+        .withColumn("around", computed_once(F.filter("all", is_neighbour)["mean_temp"]))
+        .select("centre.place_id", "day", "centre.mean_temp", F.size(around).cast("long"), median)
+        .toDF("place_id", "day", "mean_temp", "neighbours", "neighbour_median")
     )
 
 
-def _members(surroundings: DataFrame, radius_km: float) -> DataFrame:
-    """Any one centre of a neighbourhood decides for all which places belong to it."""
-    within = surroundings.where(distance_km(F.col("sample"), grid.position()) <= radius_km)
-    return within.select("neighbourhood", "place_id", "is_centre")
+def _divide_cell(cell: pa.Table, chord: float) -> pa.Table:
+    """Places are numbered in order of their value. A part of the centres keeps the places that can still matter."""
+    cell = cell.sort_by("mean_temp")
+    values, points = cell["mean_temp"].to_numpy(), np.column_stack([cell[axis] for axis in grid.AXES])
+    all_centres = np.flatnonzero(cell["is_centre"])
+    neighbours, medians = np.zeros(len(cell), np.int64), np.zeros(len(cell))
+
+    parts = [(all_centres, np.arange(len(cell)), 0)] if len(all_centres) else []
+    while parts:
+        centres, places, trimmed = parts.pop()
+        low, high = points[centres].min(axis=0), points[centres].max(axis=0)
+        places, undecided, newly_trimmed = _narrowed(places, points[places], low, high, chord)
+        trimmed += newly_trimmed
+        if undecided and len(centres) > _CENTRES_COMPARED_TOGETHER:
+            along_widest = centres[points[centres, np.argmax(high - low)].argsort()]
+            parts.extend((half, places, trimmed) for half in np.array_split(along_widest, 2))
+            continue
+        ranks = (((points[centres, None] - points[places]) ** 2).sum(axis=2) <= chord**2).cumsum(axis=1)
+        others = ranks[:, -1] - 1
+        middle = [_without_centre(centres, places, ranks, (others - lower) // 2) for lower in (1, 0)]
+        neighbours[centres], medians[centres] = others + 2 * trimmed, values[middle].mean(axis=0)
+
+    result = cell.select(["place_id", "day", "mean_temp"]).append_column("neighbours", pa.array(neighbours))
+    return result.append_column("neighbour_median", pa.array(medians, mask=neighbours == 0)).take(all_centres)
+
+
+def _narrowed(
+    places: np.ndarray, points: np.ndarray, low: np.ndarray, high: np.ndarray, chord: float
+) -> tuple[np.ndarray, int, int]:
+    """The places that matter to the centres in a box, how many are undecided, and how many were trimmed at each end.
+
+    Places within reach of the whole box are everyone's neighbours. Equally many of the lowest and
+    the highest of those can go without moving any median, as long as they outnumber the undecided.
+    """
+    nearest = np.linalg.norm(points - points.clip(low, high), axis=1)
+    farthest = np.linalg.norm(np.maximum(points - low, high - points), axis=1)
+    wanted = nearest <= chord + grid.SLACK_KM
+    shared = np.flatnonzero(farthest < chord - grid.SLACK_KM)
+    undecided = wanted.sum() - len(shared)
+    trimmed = max(len(shared) - undecided - 3, 0) // 2
+    wanted[shared[:trimmed]] = wanted[shared[len(shared) - trimmed :]] = False
+    return places[wanted], undecided, trimmed
+
+
+def _without_centre(centres: np.ndarray, places: np.ndarray, ranks: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each centre, the place in its reach that has the ``wanted`` rank once the centre itself is left out."""
+    at_rank, above = (places[(ranks > wanted[:, None] + skip).argmax(axis=1)] for skip in (0, 1))
+    return np.where(at_rank < centres, at_rank, above)

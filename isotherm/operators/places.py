@@ -1,10 +1,10 @@
 """Observations seen through the list of places: by local day, by country and against neighbours."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import day_of, in_zone, month_start
-from isotherm.operators.neighbourhoods import shared_neighbourhoods
+from isotherm.operators.neighbourhoods import neighbour_medians
 from isotherm.operators.proximity import groups_nearby, nearest_places
 from isotherm.operators.readings import as_readings
 from isotherm.operators.series import city_periods
@@ -70,31 +70,13 @@ def country_month_rollup(observations: DataFrame, places: DataFrame) -> DataFram
 def neighbour_check(
     observations: DataFrame, places: DataFrame, radius_km: float = NEIGHBOURHOOD_KM, least_neighbours: int = 2
 ) -> DataFrame:
-    """Each place's daily mean beside the median of the other places within ``radius_km`` on that day.
-
-    Neighbourhoods are found once, among the places that report at all. Each is then sorted once a
-    day, and every place at its centre reads off the median of the rest.
-    """
+    """Each place's daily mean beside the median of the other places within ``radius_km`` on that day."""
     day = day_of("timestamp").alias("day")
     means = checkpoint(place_means(observations, places, day, "place_id", "latitude", "longitude").drop("city"))
-    members = shared_neighbourhoods(means.select("place_id", "latitude", "longitude").distinct(), radius_km)
-
-    by_mean = Window.partitionBy("neighbourhood", "day").orderBy("mean_temp")
-    everyone = by_mean.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank, neighbours = F.col("rank"), F.col("neighbours")
-
-    def of_the_others(wanted: Column) -> Column:
-        """The mean that has rank ``wanted`` once this row's own is left out."""
-        at_rank, above = (F.max(F.when(rank == wanted + skip, F.col("mean_temp"))).over(everyone) for skip in (0, 1))
-        return F.when(wanted < rank, at_rank).otherwise(above)
-
-    median = (of_the_others(F.ceil(neighbours / 2)) + of_the_others(F.floor(neighbours / 2) + 1)) / 2
     return (
-        means.join(members, "place_id")
-        .withColumns({"rank": F.row_number().over(by_mean), "neighbours": F.count("*").over(everyone) - 1})
-        .withColumn("neighbour_median", median)
-        .where(F.col("is_centre") & (neighbours >= least_neighbours))
-        .select("place_id", "day", F.col("mean_temp").alias("day_mean"), neighbours, "neighbour_median")
+        neighbour_medians(means, radius_km)
+        .where(F.col("neighbours") >= least_neighbours)
+        .select("place_id", "day", F.col("mean_temp").alias("day_mean"), "neighbours", "neighbour_median")
         .withColumn("deviation", F.col("day_mean") - F.col("neighbour_median"))
     )
 

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.operators.components import connected_components
-from isotherm.operators.neighbourhoods import shared_neighbourhoods
+from isotherm.operators.neighbourhoods import neighbour_medians, values_by_cell
 from isotherm.operators.proximity import nearest_places
 from isotherm.operators.sites import merge_nearby_sites
 from isotherm.queries import geography
@@ -80,25 +81,28 @@ def test_nearest_places_are_exact_whether_or_not_cells_are_split(spark, count, c
     assert at_town == [number for number, position in enumerate(positions) if position == CENTRES[0]][:count]
 
 
-def _neighbourhoods(spark, positions, cell_capacity):
-    places = frame(spark, "places", [place(number, "", *position) for number, position in enumerate(positions)])
-    return shared_neighbourhoods(places, 25.0, cell_capacity).collect()
+def _day_means(spark, positions, values):
+    rows = [place(number, "", *position, mean_temp=values[number]) for number, position in enumerate(positions)]
+    means = frame(spark, "place_id bigint, latitude double, longitude double, mean_temp double", rows)
+    return means.withColumn("day", F.lit("2023-01-10").cast("date"))
 
 
-@pytest.mark.parametrize("cell_capacity", [1000, 4])
-def test_each_place_is_the_centre_of_exactly_its_own_neighbourhood(spark, cell_capacity):
+@pytest.mark.parametrize("cell_capacity", [10_000, 0])
+def test_neighbour_medians_equal_those_of_comparing_all_places(spark, cell_capacity):
     rng = random.Random(6)
-    positions = _scatter(rng, 60, 0.02) + _scatter(rng, 10, 0.3) + CENTRES * 3
-    rows, members = _neighbourhoods(spark, positions, cell_capacity), defaultdict(list)
-    for row in sorted(rows):
-        members[row.neighbourhood].append(row.place_id)
-    found = sorted((row.place_id, members[row.neighbourhood]) for row in rows if row.is_centre)
-    assert found == list(enumerate(np.flatnonzero(row <= 25).tolist() for row in _distances(positions, positions)))
-
-
-def test_a_dense_cluster_is_not_listed_pair_by_pair(spark):
-    positions = _scatter(random.Random(7), 1000, 0.02)
-    assert len(_neighbourhoods(spark, positions, cell_capacity=64)) <= 8 * len(positions)
+    positions = _scatter(rng, 300, 0.02) + _scatter(rng, 400, 0.2) + _scatter(rng, 10, 3) + CENTRES * 3
+    values = np.array([round(rng.gauss(0, 5), 1) for _ in positions])
+    near = (_distances(positions, positions) <= 25) & ~np.eye(len(positions), dtype=bool)
+    expected = [(number, row.sum(), np.median(values[row]) if row.any() else None) for number, row in enumerate(near)]
+    medians = neighbour_medians(_day_means(spark, positions, values), 25.0, cell_capacity)
+    assert_same_rows(medians.select("place_id", "neighbours", "neighbour_median").collect(), expected)
+
+
+@pytest.mark.parametrize("count", [1000, 2000])
+def test_an_evenly_filled_region_is_not_shuffled_pair_by_pair(spark, count):
+    rng = random.Random(7)
+    square_of_40_km = [(45 + rng.uniform(0, 0.36), 7 + rng.uniform(0, 0.51)) for _ in range(count)]
+    assert values_by_cell(_day_means(spark, square_of_40_km, [0.0] * count), 25.0).count() <= 8 * count
 
 
 def test_components_are_found_across_many_small_batches(spark):
