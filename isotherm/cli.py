@@ -10,8 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.config import JobConfig
-from isotherm.plans import backfill, lake, publish, refresh
-from isotherm.plans.ingest import run_summary
+from isotherm.plans import backfill, combine, lake, publish, refresh
+from isotherm.plans.ingest import Ingest, run_summary
 from isotherm.queries.catalog import all_queries
 from isotherm.sources.csv_export import CsvExport
 from isotherm.sources.inputs import INPUT_SCHEMAS, read_input
@@ -64,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh", _refresh, configured=True).add_argument("--lookups", help="Parquet lookups to fetch first")
     command("ingest", _ingest, configured=True).add_argument("--lookups", required=True, help="Parquet lookups")
+    command("resend", _resend, configured=True)
+    command("combine", _combine, configured=True)
     command("load-sources", _load_sources, configured=True)
     command("load-report", _load_report, configured=True)
     command("compact", _compact, configured=True).add_argument("--output", required=True, help="the lake table")
@@ -88,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--input", required=True, nargs="+", help="the watched folders")
     stream.add_argument("--output", required=True, help="the folder for the job's results and progress")
-    stream.add_argument("--interval", help="such as '1 minute'; without it, the job ends when it has caught up")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--finish", action="store_true", help="the input is complete: also write what is still open")
+    ending.add_argument("--interval", help="such as '1 minute'; without it, the job ends when it has caught up")
     return parser
 
 
@@ -105,8 +109,24 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch the lookups that are not yet finished, land their records and show how the latest runs went."""
     ingest = refresh.configured_ingest(spark, _config(options))
-    outcomes = ingest.run(read_input(spark, "lookup_requests", options.lookups))
+    _report_outcomes(ingest, ingest.run(read_input(spark, "lookup_requests", options.lookups)))
+
+
+def _resend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Send again the lookups that were lost to an outage or a refused access key."""
+    ingest = refresh.configured_ingest(spark, _config(options))
+    _report_outcomes(ingest, ingest.resend_lost())
+
+
+def _report_outcomes(ingest: Ingest, outcomes: DataFrame) -> None:
     run_summary(outcomes).orderBy("started_at", ascending=False).show()
+    if lost := ingest.lost().count():
+        raise SystemExit(f"{lost} lookups are lost to an outage or a refused access key; 'resend' sends them again")
+
+
+def _combine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the database table of monthly peaks over all configured sources."""
+    combine.refresh_combined_peaks(spark, _config(options))
 
 
 def _load_sources(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,12 +141,12 @@ def _load_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the landing zone as a deduplicated table laid out by month."""
-    lake.compact_to_lake(LandingZone(spark, _config(options).landing_folder).lines(), options.output)
+    lake.compact_to_lake(_config(options).landing_zone(spark).lines(), options.output)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the landing zone as a table of observations for the queries, or as CSV by source."""
-    observations = observations_in(LandingZone(spark, _config(options).landing_folder).lines())
+    observations = observations_in(_config(options).landing_zone(spark).lines())
     if options.format == "csv":
         CsvExport(spark, options.output).replace(observations)
     else:
@@ -153,7 +173,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over files as they appear."""
-    job, inputs = STREAM_JOBS[options.name]
+    job_type, inputs = STREAM_JOBS[options.name]
     if len(options.input) != len(inputs):
         raise SystemExit(f"{options.name} needs one --input folder for each of: {', '.join(inputs)}")
 
@@ -162,4 +182,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
             return spark.readStream.schema(INPUT_SCHEMAS[content]).parquet(path)
         return LandingZone(spark, path).line_stream()
 
-    job(spark, options.output, options.interval).run(*map(watch, inputs, options.input))
+    job, streams = job_type(spark, options.output, options.interval), map(watch, inputs, options.input)
+    if options.finish:
+        job.finish(*streams)
+    else:
+        job.run(*streams)

@@ -70,9 +70,13 @@ def calendar_month_peaks(readings: DataFrame) -> DataFrame:
     return _peaks(readings, "month_start", month_start("date_time"))
 
 
+def peak_ranking() -> list[str | Column]:
+    """The ranking that decides which reading is a peak: the hottest, then the earliest, then the warmest."""
+    return ["max_temperature", earliness(F.col("date_time")), "temperature"]
+
+
 def _peaks(readings: DataFrame, name: str, period: Column) -> DataFrame:
-    ranking = ["max_temperature", earliness(F.col("date_time")), "temperature"]
-    return keep_greatest(readings.select(*PEAK_COLUMNS, period.alias(name)), ["location", name], ranking)
+    return keep_greatest(readings.select(*PEAK_COLUMNS, period.alias(name)), ["location", name], peak_ranking())
 
 
 def coldest_readings(readings: DataFrame, count: int = 1) -> DataFrame:

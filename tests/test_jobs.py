@@ -9,11 +9,12 @@ import pytest
 
 from isotherm import cli
 from isotherm.config import JobConfig
-from isotherm.errors import ConfigError
+from isotherm.errors import ConfigError, LoadCheckError
 from isotherm.plans import refresh
 from isotherm.sources.service import ReplayClient
 from isotherm.sources.tables import Table
 from isotherm.streaming.landing import LandingLoad
+from isotherm.streaming.weather_events import FrostEpisodes
 from tests.builders import (
     at,
     embedded_database,
@@ -57,7 +58,14 @@ def test_the_example_configuration_is_valid():
 
 @pytest.mark.parametrize(
     "text",
-    ["", MINIMAL + "[retries]\nmax_calls = many", MINIMAL + "[service]\nkey = x", MINIMAL + "schema = temp Decimal()"],
+    [
+        "",
+        MINIMAL + "[retries]\nmax_calls = many",
+        MINIMAL + "[service]\nkey = x",
+        MINIMAL + "schema = temp Decimal()",
+        MINIMAL + "[source old]\nkind = lines\ntable = t",
+        MINIMAL + "[source old]\nkind = database\ntable = t\nurl = u",
+    ],
 )
 def test_faulty_settings_are_refused(text):
     with pytest.raises(ConfigError):
@@ -100,6 +108,35 @@ def test_the_loading_commands_fill_the_configured_tables(spark, ini):
     assert {table: _config(ini).database.count_rows(spark, table) for table in expected} == expected
 
 
+def test_a_record_without_a_source_fails_the_load_of_the_source_tables(spark, ini):
+    Path(_config(ini).landing_folder, "by_city_2024.json").write_text(record_text())
+    with pytest.raises(LoadCheckError, match="by_city_2024.json"):
+        cli.main(["load-sources", "--config", str(ini)])
+
+
+def test_configured_sources_are_combined_and_a_failed_extract_leaves_the_table(spark, ini, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "whole.json").write_text(f"[\n{record_text(temp_max=7.0)}\n]")
+    (tmp_path / "exports" / "cut.json").write_text("[\n{")
+    settings = ini.read_text() + (
+        f"[source landed]\nkind = lines\nfolder = {tmp_path}/landing\n"
+        f"[source exported]\nkind = documents\nfolder = {tmp_path}/exports\n"
+        "[source archived]\nkind = database\ntable = archive"
+    )
+    ini.write_text(settings)
+    database, time = _config(ini).database, at("2023-01-10 08:00")
+    database.replace_table("archive", frame(spark, "archive_readings", [{"location": "Alba", "date_time": time}]))
+    cli.main(["combine", "--config", str(ini)])
+
+    ini.write_text(settings + "_missing")
+    with pytest.raises(Exception, match="does not exist"):
+        cli.main(["combine", "--config", str(ini)])
+    peaks = database.read_table(spark, "weather_combined_peaks")
+    assert peaks.columns[-3:] == ["landed_records", "exported_records", "archived_records"]
+    assert sorted(peaks.collect()) == [("Alba", 1, time, 2.0, 7.0, 2, 1, 1), ("Brin", 1, time, 8.0, 9.0, 1, 0, 0)]
+    assert Table(spark, f"{tmp_path}/work/unreadable/exported").read().collect() == [("cut.json",)]
+
+
 def test_the_lake_is_laid_out_by_month_and_a_rerun_adds_nothing(spark, ini, folder):
     for _ in range(2):
         cli.main(["compact", "--config", str(ini), "--output", f"{folder}/lake"])
@@ -128,6 +165,12 @@ def test_a_stream_can_be_run_until_it_has_caught_up(spark, ini, folder):
     assert LandingLoad(spark, f"{folder}/stream").result().count() == 3
 
 
+def test_finishing_a_stream_writes_the_episode_that_is_still_open(spark, folder):
+    frame(spark, "observations", [observation(temp=-2.0)]).write.parquet(f"{folder}/inbox")
+    cli.main(["stream", "frost-episodes", "--input", f"{folder}/inbox", "--output", f"{folder}/stream", "--finish"])
+    assert FrostEpisodes(spark, f"{folder}/stream").result().select("city", "low_temp").collect() == [("Alba", -2.0)]
+
+
 def test_queries_are_listed_and_their_results_stored(spark, tmp_path, capsys):
     cli.main(["list"])
     assert "daily_summary: The average" in capsys.readouterr().out
