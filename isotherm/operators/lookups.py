@@ -14,8 +14,11 @@ from isotherm.functions.lookups import (
 )
 from isotherm.operators.places import NEIGHBOURHOOD_KM
 from isotherm.operators.proximity import nearest_places
-from isotherm.operators.series import has_city_and_time
+from isotherm.operators.quality import has_sound_time
+from isotherm.operators.quantiles import exact_percentiles
+from isotherm.operators.series import along_series, has_city_and_time
 from isotherm.operators.skew import balanced_join
+from isotherm.workspace import checkpoint
 
 
 def request_urls(lookups: DataFrame, base_url: str) -> DataFrame:
@@ -39,6 +42,34 @@ def resolve_coordinates(lookups: DataFrame, places: DataFrame, radius_km: float
     return resolved.select("request_id", *nearest.columns)
 
 
+def stale_locations(observations: DataFrame) -> DataFrame:
+    """Lookups for the cities that have been silent for longer than their ``usual_seconds`` between readings.
+
+    The usual interval is the lower median over all history. The present is when the last row
+    landed, so the result does not depend on when the job runs.
+    """
+    moments = observations.where((F.trim("city") != "") & F.col("temp").isNotNull() & has_sound_time())
+    intervals = along_series(
+        moments.select("city", "timestamp").distinct(),
+        1,
+        lambda window: {"seconds": whole_seconds(F.lag("timestamp").over(window), F.col("timestamp"))},
+    )
+    histogram = checkpoint(
+        intervals.where(F.col("seconds").isNotNull())
+        .groupBy("city", "seconds")
+        .agg(F.count("*").alias("count"), F.max("timestamp").alias("last_seen"))
+    )
+    silence = whole_seconds(F.col("last_seen"), observations.agg(F.max("landed_at")).scalar())
+    return (
+        histogram.groupBy("city")
+        .agg(F.max("last_seen").alias("last_seen"))
+        .join(exact_percentiles(histogram, ["city"], "seconds", {"usual_seconds": 50}), "city")
+        .select(F.lit("1").alias("choice"), F.col("city").alias("city_text"), "last_seen", "usual_seconds")
+        .withColumn("overdue_seconds", silence - F.col("usual_seconds"))
+        .where(F.col("overdue_seconds") > 0)
+    )
+
+
 def answer_from_history(lookups: DataFrame, observations: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Answer each city lookup with the newest reading that had landed by then and was fresh enough.
 

@@ -94,3 +94,28 @@ PLAN_CACHED_LOOKUPS_SQL = """
 def approx_top_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most requested city names, with estimated counts."""
     return sketches.top_lookups(load(spark, data_dir, "lookup_requests"))
+
+
+def stale_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that are overdue by their usual polling interval, as the lookups to send next."""
+    return lookups.stale_locations(load(spark, data_dir, "observations"))
+
+
+STALE_LOCATIONS_SQL = """
+    WITH intervals AS (
+        SELECT *, epoch_us(timestamp - lag(timestamp) OVER (PARTITION BY city ORDER BY timestamp)) // 1000000 AS gap
+        FROM (
+            SELECT DISTINCT city, timestamp FROM observations
+            WHERE temp IS NOT NULL AND timestamp > '1970-01-01' AND timestamp <= landed_at AND trim(city, ' ') <> ''
+        )
+    ), cities AS (
+        SELECT city, max(timestamp) AS last_seen, list(gap ORDER BY gap)[(count(gap) + 1) // 2] AS usual_seconds
+        FROM intervals WHERE gap IS NOT NULL GROUP BY city
+    )
+    SELECT * FROM (
+        SELECT '1' AS choice, city AS city_text, last_seen, usual_seconds,
+               epoch_us((SELECT max(landed_at) FROM observations) - last_seen) // 1000000 - usual_seconds
+                   AS overdue_seconds
+        FROM cities
+    ) WHERE overdue_seconds > 0
+"""

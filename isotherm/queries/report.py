@@ -124,6 +124,34 @@ CONSOLIDATED_REPORT_SQL = f"""
 """
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the report that each day's refresh added or changed."""
+    return report.report_changes(load(spark, data_dir, "observations"))
+
+
+REPORT_CHANGES_SQL = f"""
+    WITH so_far AS NOT MATERIALIZED (
+        FROM (SELECT DISTINCT landed_at::DATE AS run_date FROM observations)
+        JOIN observations ON landed_at::DATE <= run_date
+    ), reports AS (
+        SELECT run_date, 'reading' AS record_kind, city AS location, unnest(first(
+            {{date_time: timestamp, temperature: temp, max_temperature: temp_max, min_temperature: temp_min}}
+            ORDER BY timestamp DESC, temp_max DESC, temp DESC, temp_min DESC))
+        FROM so_far GROUP BY run_date, city
+        UNION ALL BY NAME SELECT run_date, 'summary' AS record_kind, {SUMMARY_SQL} FROM so_far GROUP BY run_date
+    )
+    SELECT run_date, if(row_number() OVER runs = 1, 'added', 'changed') AS action, * EXCLUDE (run_date, exact)
+    FROM (
+        SELECT *, (date_time, temperature, max_temperature, min_temperature, average_temperature IS NULL,
+                   minimum_temperature, loc_min_temperature, loc_max_temperature) AS exact
+        FROM reports
+    )
+    WINDOW runs AS (PARTITION BY record_kind, location ORDER BY run_date)
+    QUALIFY exact IS DISTINCT FROM lag(exact) OVER runs
+         OR abs(average_temperature - lag(average_temperature) OVER runs) > 1e-9
+"""
+
+
 def publish_report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store readings, peaks and the daily summary as three tables, and return them stacked."""
     folder = output_dir or new_folder(spark, "report")
