@@ -22,10 +22,9 @@ _PIECES_TYPE = "doc_id long, piece int, start long, length long, token_ids binar
 _PIECES_ARROW_TYPE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
 )
-# A word with the white space before it. Unlike Unicode, Python counts \x1c to \x1f as white space.
-_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 10_000
+_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_REMEMBERED_WORDS = 500_000
+_WORDS_PER_PHRASE = 200
 
 
 def default_tokenizer_file() -> str:
@@ -57,27 +56,46 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.by_word = _splits_at_words(json.loads(definition))
         self.known: dict[str, bytes] = {}
+        if self.by_word:
+            self.token_bytes = _token_bytes(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
-
-        split = list(map(_SPACED_WORD.findall, texts))
-        unknown = list(set().union(*split).difference(self.known))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+            return self._encode_each(texts)
+
+        split = list(map(_SPACE_AFTER_WORD.split, texts))
+        openings = self._encode_each([words.pop(0) for words in split])
+        self._learn(set().union(*split).difference(self.known))
+        encoded = [opening + b"".join(map(self.known.__getitem__, words)) for opening, words in zip(openings, split)]
         # Common words turn up early, so the latest arrivals are the ones to forget.
         while len(self.known) > _REMEMBERED_WORDS:
             self.known.popitem()
         return encoded
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize).tolist()
-        self.known.update((word, ids[start:end]) for word, start, end in zip(words, bounds, bounds[1:]))
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
+
+    def _learn(self, unknown: set[str]) -> None:
+        """Encode words, each after a space. That is far quicker in phrases, which the tokens' lengths then divide."""
+        # Trailing white space would be tokenized together with the next word's space.
+        endings = {word for word in unknown if not word or word[-1].isspace()}
+        self.known.update(zip(endings, self._encode_each([f" {ending}" for ending in endings])))
+
+        words = list(unknown - endings)
+        phrases = [" " + " ".join(words[at : at + _WORDS_PER_PHRASE]) for at in range(0, len(words), _WORDS_PER_PHRASE)]
+        ids = b"".join(self._encode_each(phrases))
+        token_ends = self.token_bytes[np.frombuffer(ids, TOKEN_TYPE)].cumsum()
+        word_ends = (np.fromiter(map(len, map(str.encode, words)), np.int64) + 1).cumsum()
+        cuts = (token_ends.searchsorted(word_ends, "right") * TOKEN_TYPE.itemsize).tolist()
+        self.known.update(zip(words, [ids[start:end] for start, end in zip([0, *cuts], cuts)]))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
 
 
 def _splits_at_words(definition: dict) -> bool:
