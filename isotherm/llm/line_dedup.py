@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +26,11 @@ from isotherm.workspace import checkpoint, session_setting
 _COUNT_BUCKETS = 1 << 20
 # A token is a word's hash, with its top bits replaced by the logarithm of the word's count.
 _FREQUENCY_BITS = 7
-_BITMAPS = ("even_bits", "odd_bits")
+_BITMAPS = ("low_bits", "high_bits")
 _ANCHORS = 2
 _EARLIEST_PER_ANCHOR = 32
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 
 
 def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, passes: int = 2) -> DataFrame:
@@ -79,15 +79,21 @@ class _Threshold:
 
     def reached_by(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are similar if they share ``overlap`` tokens."""
-        shared = overlap.cast("long")
-        return shared * self.similarity.denominator >= (size + other_size - shared) * self.similarity.numerator
+        numerator, denominator = self.similarity.as_integer_ratio()
+        return overlap.cast("long") * (numerator + denominator) >= (size.cast("long") + other_size) * numerator
 
     def within_reach(self, one: Column, other: Column) -> Column:
         """The length filter, and the bitmap filter: each differing bit takes a token that only one set has."""
         sizes = one["size"], other["size"]
-        most_shared = F.shiftright(total(sizes) - _differing_bits(one, other), 1)
+        differing_bits = total(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _BITMAPS)
+        most_shared = F.shiftright(total(sizes) - differing_bits, 1)
         return self.reached_by(F.least(*sizes), *sizes) & self.reached_by(most_shared, *sizes)
 
+    def similar(self, word_set: Column, other_word_set: Column) -> Column:
+        """The verdict itself, on two arrays of distinct words."""
+        overlap = F.size(F.array_intersect(word_set, other_word_set))
+        return self.reached_by(overlap, F.size(word_set), F.size(other_word_set))
+
     @staticmethod
     def _prefix_length(size: Column, share: Fraction) -> Column:
         unshared = size.cast("long") * (share.denominator - share.numerator)
@@ -121,8 +127,10 @@ def _outcome(lines: Column, kept: Column) -> Column:
 
 def _kept_lines(texts: DataFrame, threshold: _Threshold, passes: int) -> DataFrame:
     """Per ``document``, the numbers of the lines with words that are ``kept``."""
-    sets = checkpoint(_distinct_sets(texts, threshold))
-    settled = _verified(checkpoint(_likeliest_pairs(sets, threshold)), sets, texts, threshold)
+    # Spark forbids these for the sake of correlated subqueries, which the table of frequencies is not.
+    with session_setting(texts.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
+        sets = checkpoint(_distinct_sets(texts, threshold))
+    settled = checkpoint(_matched_by_anchor(sets, texts, threshold))
     marked = sets.join(settled.withColumn("settled", F.lit(True)), "line_id", "left")
     candidates = [checkpoint(_prefix_pairs(marked, threshold, part, passes)) for part in range(passes)]
     matched = settled.union(_verified(reduce(DataFrame.union, candidates).distinct(), sets, texts, threshold))
@@ -130,18 +138,19 @@ def _kept_lines(texts: DataFrame, threshold: _Threshold, passes: int) -> DataFra
 
 
 def _frequency_classes(texts: DataFrame) -> Column:
-    """A constant array of fixed size: for each hash bucket, the logarithm of how often its words occur."""
-    # Splitting at a single character needs no regular expression. The counts only steer the join.
+    """An array of fixed size that every task gets: for each hash bucket, the logarithm of its words' count."""
+    # The counts only steer the join, so the rarer kinds of white space are not worth looking for.
     spaced = F.replace(F.replace("text", F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
     counts = (
         texts.select(F.explode_outer(F.split(spaced, " ")).alias("word"))
-        .groupBy(_bucket(F.xxhash64("word")).alias("bucket"))
+        .select(_bucket(F.xxhash64("word")).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.least(F.ceil(1.5 * F.log2(F.count("*"))), F.lit(63)).cast("byte").alias("frequency"))
-        .toArrow()
     )
-    classes = np.zeros(_COUNT_BUCKETS, np.int8)
-    classes[counts["bucket"].to_numpy()] = counts["frequency"].to_numpy()
-    return constant_array(classes.tolist(), "byte")
+    every_bucket = texts.sparkSession.range(_COUNT_BUCKETS).toDF("bucket").join(counts, "bucket", "left").fillna(0)
+    # As one integer, a bucket and its frequency sort far more quickly than as a struct.
+    entries = F.sort_array(F.collect_list((F.col("bucket") * 64 + F.col("frequency")).cast("int")))
+    return every_bucket.agg(F.transform(entries, lambda entry: (entry % 64).cast("byte"))).scalar()
 
 
 def _bucket(word_hash: Column) -> Column:
@@ -157,77 +166,65 @@ def _distinct_sets(texts: DataFrame, threshold: _Threshold) -> DataFrame:
 
     def token(word_hash: Column) -> Column:
         frequency = F.shiftleft(frequencies[_bucket(word_hash)].cast("long"), 64 - _FREQUENCY_BITS)
-        return frequency.bitwiseOR(F.shiftrightunsigned(word_hash, _FREQUENCY_BITS))
-
-    def summary(tokens: Column) -> Column:
-        length = threshold.probing_length(F.size(tokens))
-        # In a line that matches another, the tokens from the end of the prefix on are not its own rare additions.
-        anchors = [F.xxhash64(F.slice(tokens, F.least(length + 2 * n, F.size(tokens)), 2)) for n in range(_ANCHORS)]
-        prefix = F.transform(F.slice(tokens, 1, length), lambda rare: rare.bitwiseAND(2**31 - 1).cast("int"))
-        return F.struct(
-            F.xxhash64(tokens).alias("set_hash"),
-            F.hash(tokens).alias("set_check"),
-            F.struct(
-                "document",
-                "line_no",
-                F.size(tokens).alias("size"),
-                *[_bitmap(tokens, parity).alias(name) for parity, name in enumerate(_BITMAPS)],
-                prefix.alias("prefix"),
-                F.array_distinct(F.array(*anchors)).alias("anchors"),
-            ).alias("line"),
-        )
-
-    word_hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
+        # Spark sorts an array far more quickly if it can tell that no element is null.
+        return F.coalesce(frequency, F.lit(0)).bitwiseOR(F.shiftrightunsigned(word_hash, _FREQUENCY_BITS))
+
+    # The arrays pass through as few lambdas as possible, because Spark generates no code for those.
+    hashes = F.transform(words(F.col("line")), lambda word: F.xxhash64(word))
+    tokens = F.col("tokens")
+    length = threshold.probing_length(F.size(tokens))
+    # In a line that matches another, the tokens from the end of the prefix on are not its own rare additions.
+    anchors = [F.xxhash64(F.get(tokens, length + 2 * n - 1), F.get(tokens, length + 2 * n)) for n in range(_ANCHORS)]
+    line = F.struct(
+        "document",
+        "line_no",
+        F.size(tokens).alias("size"),
+        *[_bitmap(tokens, half).alias(name) for half, name in enumerate(_BITMAPS)],
+        F.transform(F.slice(tokens, 1, length), lambda rare: rare.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
+        F.array(*anchors).alias("anchors"),
+    )
     return (
         texts.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-        .select(F.inline(F.transform(F.array(F.sort_array(F.transform(word_hashes, token))), summary)))
-        .where(F.col("line.size") > 0)
+        .withColumn("tokens", F.sort_array(F.array_distinct(F.transform(hashes, token))))
+        .select(F.xxhash64(tokens).alias("set_hash"), F.hash(tokens).alias("set_check"), line.alias("line"))
         .groupBy("set_hash", "set_check")
         .agg(F.min("line").alias("first"))
         .select("first.*")
+        .where(F.col("size") > 0)
         .orderBy("document.doc_id", "document.text_hash", "line_no")
         .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
-def _bitmap(tokens: Column, parity: int) -> Column:
-    """64 bits, of which every token of that parity flips one."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        takes_part = (token if parity else F.bitwise_not(token)).bitwiseAND(1)
-        place = F.shiftright(token, 1).bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", takes_part, place))
-
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+def _bitmap(tokens: Column, half: int) -> Column:
+    """One half of 128 bits, of which every token flips one."""
+    own = [*(1 << place for place in range(63)), -(1 << 63)]
+    flips = constant_array([0] * 64 + own if half else own + [0] * 64, "long")
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(flips[token.bitwiseAND(127)]))
 
 
-def _differing_bits(one: Column, other: Column) -> Column:
-    return total(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _BITMAPS)
-
-
-def _likeliest_pairs(sets: DataFrame, threshold: _Threshold) -> DataFrame:
-    """For each line, at most one ``earlier_id``: the closest among the earliest lines that share an anchor with it."""
-    anchored = sets.select(F.explode("anchors").alias("anchor"), "line_id", "size", *_BITMAPS)
-    shared = checkpoint(anchored.groupBy("anchor").count().where(F.col("count") > 1).drop("count"))
-    sharing = checkpoint(anchored.join(shared, "anchor"))
-    line = F.struct("line_id", "size", *_BITMAPS)
+def _matched_by_anchor(sets: DataFrame, texts: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The ``line_id`` of the lines that match one of the earliest lines with the same anchor."""
+    anchored = sets.select(F.explode("anchors").alias("anchor"), "line_id")
+    shared = anchored.groupBy("anchor").count().where(F.col("count") > 1)
+    sharing = checkpoint(anchored.join(checkpoint(shared), "anchor", "left_semi"))
+    members = checkpoint(sharing.join(_fetched(sharing, sets, texts), "line_id")).select(
+        "anchor", "line_id", F.struct("line_id", "size", *_BITMAPS, _word_set("line").alias("words")).alias("member")
+    )
     earliest = (
-        sharing.withColumn("rank", F.row_number().over(Window.partitionBy("anchor").orderBy("line_id")))
+        members.withColumn("rank", F.row_number().over(Window.partitionBy("anchor").orderBy("line_id")))
         .where(F.col("rank") <= _EARLIEST_PER_ANCHOR)
         .groupBy("anchor")
-        .agg(F.collect_list(line).alias("earliest"))
+        .agg(F.collect_list("member").alias("earliest"))
     )
 
-    def closeness(other: Column) -> Column:
-        possible = (other["line_id"] < line["line_id"]) & threshold.within_reach(line, other)
-        return F.when(possible, F.struct(_differing_bits(line, other), other["line_id"].alias("earlier_id")))
+    def matches(other: Column) -> Column:
+        member = F.col("member")
+        possible = (other["line_id"] < member["line_id"]) & threshold.within_reach(member, other)
+        return possible & threshold.similar(member["words"], other["words"])
 
-    return (
-        balanced_join(sharing, earliest, ["anchor"], ["line_id"])
-        .groupBy("line_id")
-        .agg(F.min(F.array_min(F.transform("earliest", closeness)))["earlier_id"].alias("earlier_id"))
-        .dropna()
-    )
+    compared = balanced_join(members, earliest, ["anchor"], ["line_id"])
+    return compared.where(F.exists("earliest", matches)).select("line_id").distinct()
 
 
 def _prefix_pairs(sets: DataFrame, threshold: _Threshold, part: int, parts: int) -> DataFrame:
@@ -260,26 +257,27 @@ def _prefix_pairs(sets: DataFrame, threshold: _Threshold, part: int, parts: int)
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: _Threshold) -> DataFrame:
     """The ``line_id`` of the later line of every pair whose words are similar."""
-    involved = pairs.select(F.explode(F.array("line_id", "earlier_id")).alias("line_id")).distinct()
-    wanted = (
-        sets.join(involved, "line_id")
+    involved = pairs.select(F.explode(F.array("line_id", "earlier_id")).alias("line_id"))
+    lines = checkpoint(_fetched(involved, sets, texts).select("line_id", "line"))
+    with_later = balanced_join(pairs, lines, ["line_id"], ["earlier_id"])
+    with_both = balanced_join(with_later, lines.toDF("earlier_id", "earlier_line"), ["earlier_id"], ["line_id"])
+    similar = with_both.where(threshold.similar(_word_set("line"), _word_set("earlier_line")))
+    return checkpoint(similar.select("line_id").distinct())
+
+
+def _fetched(wanted: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets whose ``line_id`` is in ``wanted``, with the text of their ``line``. Few lines ever need theirs."""
+    by_document = (
+        sets.join(wanted.select("line_id").distinct(), "line_id")
         .groupBy("document")
-        .agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
+        .agg(F.collect_list(F.struct("line_no", "line_id", "size", *_BITMAPS)).alias("wanted"))
     )
 
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one["line_id"], lines[one["line_no"]]))
+        return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
-    fetched = checkpoint(
-        texts.join(wanted, "document")
-        .select(F.inline_outer(using(F.split("text", "\n"), pick)).alias("line_id", "line"))
-        .distinct()
-    )
-    with_later = balanced_join(pairs, fetched, ["line_id"], ["earlier_id"])
-    with_both = balanced_join(with_later, fetched.toDF("earlier_id", "earlier_line"), ["earlier_id"], ["line_id"])
+    return texts.join(by_document, "document").select(F.inline_outer(using(F.split("text", "\n"), pick))).distinct()
 
-    def similar(both: Column) -> Column:
-        return threshold.reached_by(F.size(F.array_intersect(both[0], both[1])), F.size(both[0]), F.size(both[1]))
 
-    word_sets = F.array(*[F.array_distinct(words(F.col(name))) for name in ("line", "earlier_line")])
-    return checkpoint(with_both.where(using(word_sets, similar)).select("line_id").distinct())
+def _word_set(line: str) -> Column:
+    return F.array_distinct(words(F.col(line)))
