@@ -122,5 +122,5 @@ def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:
         )
         finished.append(groups.where(settled).withColumn("rounds", F.lit(len(finished))).select(_RESULT))
         unsettled = balanced_join(values, groups.where(~settled), _GROUP, ["temp"])
-        values = checkpoint(unsettled.where(distance("temp") <= limit).select(values.columns))
+        values = checkpoint(unsettled.where(distance("temp") <= limit).select(values.columns), replacing=values)
     return reduce(DataFrame.union, finished)

@@ -38,19 +38,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor.
 
     They are written as Parquet rather than by ``DataFrame.checkpoint``. Later steps can then skip
     columns, and are planned on the true size instead of an estimate that grows with every join.
     The folder is new, and is removed again when the Spark process ends.
+
+    In a loop, ``replacing`` is the checkpoint of the pass before, which nothing may read any more. It is removed now.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     file_system, location = files.resolve(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    stored._step_folder = folder
+    if replacing is not None and (outdated := vars(replacing).get("_step_folder")):
+        file_system.delete(files.resolve(spark, outdated)[1], True)
+    return stored
 
 
 @contextmanager

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.operators import skew
 from isotherm.operators.skew import balanced_join
 from isotherm.queries import climate, geography, lookups, report
-from isotherm.workspace import new_folder, session_setting, shared_folder
+from isotherm.sources import files
+from isotherm.workspace import checkpoint, new_folder, session_setting, shared_folder
 from tests.sql_comparison import assert_matches_sql, assert_same_rows
 
 
@@ -60,6 +62,20 @@ def test_work_goes_to_the_configured_shared_folder(spark):
     assert new_folder(spark, "work").startswith(f"{spark.conf.get('spark.checkpoint.dir')}/work-")
 
 
+def test_a_pass_removes_the_checkpoint_that_it_replaces_and_nothing_else(spark, folder):
+    spark.range(3).write.parquet(f"{folder}/input")
+    given = spark.read.parquet(f"{folder}/input")
+    first = checkpoint(given, replacing=given)
+    second = checkpoint(first, replacing=first)
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (given, first, second)] == [True, False, True]
+
+
+def test_a_side_that_a_generator_has_multiplied_is_not_taken_for_small(spark):
+    multiplied = spark.range(1).select(F.explode(F.sequence(F.lit(1), F.lit(10**7))).alias("key"))
+    assert skew._is_small(spark.range(1)) and not skew._is_small(multiplied)
+    assert skew._is_small(spark.range(1).toDF("Generate"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
