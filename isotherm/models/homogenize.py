@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import month_start
+from isotherm.functions.clock import day_of, month_start
 from isotherm.operators.places import NEIGHBOURHOOD_KM, place_of_city
 from isotherm.operators.proximity import nearest_places
-from isotherm.operators.series import city_days
+from isotherm.operators.series import city_periods
 from isotherm.workspace import checkpoint
 
 
@@ -25,7 +25,7 @@ class ShiftTest:
     baseline_places: int = 8
     least_baseline_places: int = 2
     # Days that two places must share for a month to be compared.
-    least_shared_days: int = 5
+    least_shared_days: int = 3
     # Months needed on each side of a shift.
     least_months: int = 3
     least_degrees: float = 0.5
@@ -43,13 +43,14 @@ def homogenize_series(observations: DataFrame, places: DataFrame, test: ShiftTes
     accepts only the clearest new break of a neighbourhood, corrects that city and compares again.
     No month can be a city's break twice, so the passes come to an end.
     """
-    days = checkpoint(city_days(observations).select("city", "day", "mean_temp"))
+    days = checkpoint(_comparable_days(observations))
     links = checkpoint(_baseline_links(days, places, test))
     differences = checkpoint(_monthly_differences(days, links, test))
 
     steps = differences.select("city", "month_start", F.lit(0.0).alias("shift")).limit(0)
+    departures = None
     while True:
-        departures = checkpoint(_departures(differences, steps, test))
+        departures = checkpoint(_departures(differences, steps, test), replacing=departures)
         if departures.where(F.col("score").isNotNull()).isEmpty():
             break
         steps = steps.union(checkpoint(_remaining_steps(departures, _clearest_breaks(departures, links))))
@@ -65,6 +66,23 @@ def homogenize_series(observations: DataFrame, places: DataFrame, test: ShiftTes
     )
 
 
+def _comparable_days(observations: DataFrame) -> DataFrame:
+    """Each city's ``mean_temp`` of a ``day``, and its ``level`` once the time of day is allowed for.
+
+    A place that was read at noon and a neighbour that was read at night would otherwise differ by
+    more than any move of a station could explain.
+    """
+    temp, readings = F.col("mean_temp"), F.col("readings")
+    return (
+        city_periods(observations, day_of("timestamp").alias("day"), F.floor(F.hour("timestamp") / 3).alias("hours"))
+        .repartition("city")
+        .withColumn("anomaly", temp - F.avg(temp).over(Window.partitionBy("city", month_start("day"))))
+        .withColumn("level", temp - F.avg("anomaly").over(Window.partitionBy("city", "hours")))
+        .groupBy("city", "day")
+        .agg((F.sum(temp * readings) / F.sum(readings)).alias("mean_temp"), F.avg("level").alias("level"))
+    )
+
+
 def _baseline_links(days: DataFrame, places: DataFrame, test: ShiftTest) -> DataFrame:
     """Each well-observed ``city`` with each ``neighbour`` that makes up its baseline."""
     stations = (
@@ -80,12 +98,12 @@ def _baseline_links(days: DataFrame, places: DataFrame, test: ShiftTest) -> Data
 
 def _monthly_differences(days: DataFrame, links: DataFrame, test: ShiftTest) -> DataFrame:
     """How much warmer each city was than each neighbour in a month, as the median over their shared days."""
-    theirs = days.select(F.col("city").alias("neighbour"), "day", F.col("mean_temp").alias("their_temp"))
+    theirs = days.select(F.col("city").alias("neighbour"), "day", F.col("level").alias("their_level"))
     return (
         days.join(links, "city")
         .join(theirs, ["neighbour", "day"])
         .groupBy("city", "neighbour", month_start("day").alias("month_start"))
-        .agg(F.median(F.col("mean_temp") - F.col("their_temp")).alias("difference"), F.count("*").alias("shared_days"))
+        .agg(F.median(F.col("level") - F.col("their_level")).alias("difference"), F.count("*").alias("shared_days"))
         .where(F.col("shared_days") >= test.least_shared_days)
         .drop("shared_days")
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.errors import FitError
 from isotherm.models import forecast, zones
 from isotherm.models.homogenize import homogenize_series
 from isotherm.models.linear import LinearModel
@@ -203,6 +204,57 @@ def test_planted_shifts_are_found_at_the_right_station_and_removed(spark):
         assert row.adjusted_mean == pytest.approx(row.raw_mean + still_to_come, abs=0.3)
 
 
+def _well_observed_with_neighbours(data_dir: str) -> list[str]:
+    """Cities that have 200 days of readings and two such cities close by, at most one from each area."""
+    days = defaultdict(set)
+    for row in plausible_rows(data_dir):
+        days[row["city"]].add(row["timestamp"].date())
+    listed = {row["place_name"]: row for row in sorted(read_rows(data_dir, "places"), key=lambda row: -row["place_id"])}
+    stations = [row for name, row in sorted(listed.items()) if len(days[name]) >= 200]
+
+    def kilometres(one: dict, other: dict) -> float:
+        east = (one["longitude"] - other["longitude"]) * math.cos(math.radians(one["latitude"]))
+        return 111.2 * math.hypot(one["latitude"] - other["latitude"], east)
+
+    chosen = []
+    for station in stations:
+        neighbours = sum(kilometres(station, other) < 24 for other in stations) - 1
+        if neighbours >= 2 and all(kilometres(station, other) > 50 for other in chosen):
+            chosen.append(station)
+    return [station["place_name"] for station in chosen]
+
+
+def test_recall_and_precision_of_shifts_planted_in_the_sample_series(spark, data_root, record_property):
+    data_dir, rng = f"{data_root}/sf0.1", random.Random(1)
+    months = [datetime.date(2023 + index // 12, index % 12 + 1, 1) for index in range(7, 18)]
+    planted = {city: (rng.choice(months), rng.choice([-3.0, 3.0])) for city in _well_observed_with_neighbours(data_dir)}
+    moves = spark.createDataFrame([(city, *move) for city, move in planted.items()], ["city", "since", "size"])
+    observations, places = load(spark, data_dir, "observations"), load(spark, data_dir, "places")
+    level = F.when(F.to_date("timestamp") >= F.col("since"), F.col("size")).otherwise(0.0)
+    moved = observations.join(moves, "city", "left").withColumn("temp", F.col("temp") + level)
+
+    def shifts(rows) -> dict[tuple, float]:
+        return {row[:2]: row.shift for row in homogenize_series(rows, places).dropna(subset="shift").collect()}
+
+    def was_planted(city: str, month: datetime.date, size: float) -> bool:
+        return city in planted and abs((month - planted[city][0]).days) <= 31 and abs(size - planted[city][1]) < 1.5
+
+    there_before = shifts(observations)
+    verdicts = [was_planted(*key, size) for key, size in shifts(moved).items() if key not in there_before]
+    record_property("planted, found, right", (len(planted), len(verdicts), sum(verdicts)))
+    assert len(planted) >= 20
+    # A shift that falls in a long outage of the city or its neighbours cannot be dated to a month.
+    assert sum(verdicts) >= 0.65 * len(planted) and sum(verdicts) >= 0.65 * len(verdicts)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    rows = spark.range(100, numPartitions=1).select((F.col("id") / 10).alias("x"))
+    with pytest.raises(FitError):
+        LinearModel.fit(rows, ["x"], F.col("x") > 3, logistic=True, max_iterations=2)
+    with pytest.raises(FitError):
+        zones.fit_zone_centres(rows.select(F.array("x").alias("profile")), max_iterations=1)
+
+
 def test_homogenizing_keeps_every_month_of_every_city(spark, data_dir):
     months = {(row["city"], row["timestamp"].date().replace(day=1)) for row in plausible_rows(data_dir)}
     rows = models.homogenize_series(spark, data_dir).collect()
