@@ -54,9 +54,7 @@ class ContainmentSearch:
         Both tables may be empty, and their other columns are ignored. Null ids are passed on. A
         repeated document has its matches each time, while a repeated item counts once.
         """
-        found = [
-            checkpoint(docs.select("doc_id", F.inline(self._contained(docs, block)))) for block in self._blocks(items)
-        ]
+        found = [checkpoint(docs.select("doc_id", F.inline(self._contained(block)))) for block in self._blocks(items)]
         containment = F.col("shared_shingles") / F.col("item_shingles")
         return reduce(DataFrame.unionByName, found).withColumn("containment", containment)
 
@@ -65,7 +63,7 @@ class ContainmentSearch:
         for number, block in enumerate(self._blocks(items)):
             # Storing what earlier blocks left keeps a task from holding more than one block.
             docs = checkpoint(docs) if number else docs
-            docs = docs.where(F.size(self._contained(docs, block)) == 0)
+            docs = docs.where(F.size(self._contained(block)) == 0)
         return docs
 
     def signature_length(self, document_size: int, item_size: int) -> int:
@@ -91,11 +89,11 @@ class ContainmentSearch:
             chars += len(text) + _ITEM_OVERHEAD_CHARS
         yield block
 
-    def _contained(self, docs: DataFrame, block: list[tuple[int, str]]) -> Column:
-        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(self, block))
+    def _contained(self, block: list[tuple[int, str]]) -> Column:
+        index = _ItemIndex(self, block)
 
         def prepare():
-            return partial(index.value.search, in_word=character_table(np.strings.isalnum))
+            return partial(index.search, in_word=character_table(np.strings.isalnum))
 
         return map_texts(F.col("text"), prepare, _MATCHES_TYPE)
 

@@ -41,7 +41,7 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float, min_points: int)
     )
     while not estimates.where("improved").isEmpty():
         stepped = _concentrate(points, estimates.where("improved"), dimensions, support)
-        estimates = checkpoint(stepped.unionByName(estimates.where("not improved")))
+        estimates = checkpoint(stepped.unionByName(estimates.where("not improved")), replacing=estimates)
     return estimates.select("group", "centre", "precision")
 
 

@@ -103,7 +103,8 @@ def test_trees_learn_an_interaction_and_calibration_recovers_probabilities():
     trees = BoostedTrees.fit(features[:2000], labels[:2000], count=10, depth=3)
     assert np.array_equal(trees.log_odds(features[2000:]) > 0, labels[2000:])
     scores = chance.normal(0, 4, 20_000)
-    assert fit_calibration(scores, chance.random(20_000) < sigmoid(scores / 2 - 1)) == pytest.approx((0.5, -1), abs=0.06)
+    outcomes = chance.random(20_000) < sigmoid(scores / 2 - 1)
+    assert fit_calibration(scores, outcomes) == pytest.approx((0.5, -1), abs=0.06)
 
 
 def test_the_query_reports_the_strict_matches_of_the_sample_corpus(spark, sample_dir):

@@ -58,7 +58,7 @@ def test_pattern_spans_equal_those_of_plain_searches(spark, scanner):
 
 def test_the_models_tell_keys_from_identifiers(spark, scanner):
     chance = random.Random(0)
-    keys = [encode(chance.randbytes(20)).decode() for encode in (base64.b64encode, base64.b32encode) for _ in range(100)]
+    keys = [encode(chance.randbytes(20)).decode() for encode in [base64.b64encode, base64.b32encode] * 100]
     found = values_for(spark, [f"use {token} here" for token in IDENTIFIERS + keys], scanner.find)
     assert found[: len(IDENTIFIERS)] == [[]] * len(IDENTIFIERS)
     caught = [spans == [("random", 4, 4 + len(key), False)] for key, spans in zip(keys, found[len(IDENTIFIERS) :])]
@@ -68,7 +68,8 @@ def test_the_models_tell_keys_from_identifiers(spark, scanner):
 def test_a_secret_that_a_pattern_found_is_not_reported_again(spark, scanner):
     text = "token = 'q8Zr2LxV0pTk7Hw3Nb5Y' and 7fQx9ZkW2mVb4JtR8yLc3HdP"
     assert values_for(spark, [text], scanner.find) == [[("assign", 9, 29, True), ("random", 35, 59, False)]]
-    assert values_for(spark, [text], lambda text: redact(text, scanner.find(text))) == ["token = '[ASSIGN]' and [RANDOM]"]
+    redacted = values_for(spark, [text], lambda text: redact(text, scanner.find(text)))
+    assert redacted == ["token = '[ASSIGN]' and [RANDOM]"]
 
 
 def test_without_samples_only_the_patterns_apply_and_no_python_runs(spark):
