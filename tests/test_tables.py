@@ -88,7 +88,7 @@ def test_a_batch_costs_the_same_however_many_came_before(spark, folder, monkeypa
     latest = FoldedTable(spark, f"{folder}/latest", F.lit(0), lambda rows: keep_greatest(rows, ["key"], ["value"]))
     monkeypatch.setattr(FoldedTable, "_parts_to_rewrite", 3)
     listed, numbers_in = [], files.numbers_in
-    monkeypatch.setattr(files, "numbers_in", lambda *given, **more: listed.append(given[2]) or numbers_in(*given, **more))
+    monkeypatch.setattr(files, "numbers_in", lambda *args, **more: listed.append(args[2]) or numbers_in(*args, **more))
     for batch in range(8):
         listed.clear()
         latest.add(log.append(_rows(spark, (batch % 2, str(batch))), batch), batch)
