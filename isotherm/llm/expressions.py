@@ -10,9 +10,14 @@ from isotherm.functions.columns import using
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
+    return F.array_remove(split_at_spaces(text), "")
+
+
+def split_at_spaces(text: Column) -> Column:
+    """The words, with an empty one wherever white space is doubled or at an end."""
     # Splitting at one fixed character is twice as fast as splitting at a pattern.
     spaced = F.when(text.rlike(r"[\t-\r]"), F.regexp_replace(text, r"[\t-\r]", " ")).otherwise(text)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
 
 
 def has_word(text: Column) -> Column:

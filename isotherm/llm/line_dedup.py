@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import computed_once, total, using
-from isotherm.llm.expressions import constant_array, document_key, has_word, words
+from isotherm.llm.expressions import constant_array, document_key, has_word, split_at_spaces, words
 from isotherm.operators.skew import balanced_join
 from isotherm.workspace import checkpoint, session_setting
 
@@ -29,6 +29,8 @@ _FREQUENCY_BITS = 7
 _BITMAPS = ("low_bits", "high_bits")
 _ANCHORS = 2
 _EARLIEST_PER_ANCHOR = 32
+# Fewer lines than this have so few pairs that the join can have them.
+_CROWD = 4
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 
@@ -170,7 +172,8 @@ def _distinct_sets(texts: DataFrame, threshold: _Threshold) -> DataFrame:
         return F.coalesce(frequency, F.lit(0)).bitwiseOR(F.shiftrightunsigned(word_hash, _FREQUENCY_BITS))
 
     # The arrays pass through as few lambdas as possible, because Spark generates no code for those.
-    hashes = F.transform(words(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.transform(split_at_spaces(F.col("line")), lambda word: F.xxhash64(word))
+    token_set = F.array_remove(F.array_distinct(F.transform(hashes, token)), token(F.xxhash64(F.lit(""))))
     tokens = F.col("tokens")
     length = threshold.probing_length(F.size(tokens))
     # In a line that matches another, the tokens from the end of the prefix on are not its own rare additions.
@@ -185,7 +188,7 @@ def _distinct_sets(texts: DataFrame, threshold: _Threshold) -> DataFrame:
     )
     return (
         texts.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("tokens", F.sort_array(F.array_distinct(F.transform(hashes, token))))
+        .withColumn("tokens", F.sort_array(token_set))
         .select(F.xxhash64(tokens).alias("set_hash"), F.hash(tokens).alias("set_check"), line.alias("line"))
         .groupBy("set_hash", "set_check")
         .agg(F.min("line").alias("first"))
@@ -206,7 +209,7 @@ def _bitmap(tokens: Column, half: int) -> Column:
 def _matched_by_anchor(sets: DataFrame, texts: DataFrame, threshold: _Threshold) -> DataFrame:
     """The ``line_id`` of the lines that match one of the earliest lines with the same anchor."""
     anchored = sets.select(F.explode("anchors").alias("anchor"), "line_id")
-    shared = anchored.groupBy("anchor").count().where(F.col("count") > 1)
+    shared = anchored.groupBy("anchor").count().where(F.col("count") >= _CROWD)
     sharing = checkpoint(anchored.join(checkpoint(shared), "anchor", "left_semi"))
     members = checkpoint(sharing.join(_fetched(sharing, sets, texts), "line_id")).select(
         "anchor", "line_id", F.struct("line_id", "size", *_BITMAPS, _word_set("line").alias("words")).alias("member")
@@ -261,7 +264,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: _T
     lines = checkpoint(_fetched(involved, sets, texts).select("line_id", "line"))
     with_later = balanced_join(pairs, lines, ["line_id"], ["earlier_id"])
     with_both = balanced_join(with_later, lines.toDF("earlier_id", "earlier_line"), ["earlier_id"], ["line_id"])
-    similar = with_both.where(threshold.similar(_word_set("line"), _word_set("earlier_line")))
+    word_sets = F.array(_word_set("line"), _word_set("earlier_line"))
+    similar = with_both.where(using(word_sets, lambda both: threshold.similar(both[0], both[1])))
     return checkpoint(similar.select("line_id").distinct())
 
 
