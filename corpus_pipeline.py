@@ -15,7 +15,7 @@ from isotherm.llm.packing import pack
 from isotherm.llm.simhash import drop_near_duplicates
 from isotherm.llm.tables import load
 from isotherm.llm.tokenizing import default_tokenizer_file, token_pieces
-from isotherm.workspace import checkpoint
+from isotherm.workspace import checkpoint, session_setting
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its place in a sequence of 2,048 tokens."""
-    return pack(token_pieces(docs, default_tokenizer_file()))
+    # Token ids are larger than their text. Small batches and denser files keep them from crowding memory and disk.
+    with (
+        session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"),
+        session_setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
+    ):
+        return pack(token_pieces(docs, default_tokenizer_file()))
 
 
 STAGES = [
