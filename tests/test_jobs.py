@@ -94,6 +94,20 @@ def test_a_refresh_that_failed_at_the_database_gives_the_same_table_when_retried
     ) == [(2, "failed"), (3, "no_reply"), (4, "bad_choice")]
 
 
+def test_ingest_ends_in_failure_until_the_lost_lookups_are_resent(spark, ini, tmp_path, monkeypatch):
+    def answer_with(status: int) -> None:
+        client = ReplayClient(frame(spark, "api_responses", [reply(1, 1, status)]))
+        monkeypatch.setattr(cli, "_config", lambda _: dataclasses.replace(_config(ini), client=client))
+
+    lookups = f"{write_tables(tmp_path, lookup_requests=[lookup(1)])}/lookup_requests.parquet"
+    answer_with(401)
+    with pytest.raises(SystemExit, match="1 lookups are lost"):
+        cli.main(["ingest", "--config", str(ini), "--lookups", lookups])
+    answer_with(200)
+    cli.main(["resend", "--config", str(ini)])
+    assert _config(ini).landing_zone(spark).records().count() == 4
+
+
 def test_the_loading_commands_fill_the_configured_tables(spark, ini):
     for command in ("refresh", "load-sources", "load-sources", "load-report"):
         cli.main([command, "--config", str(ini)])
