@@ -51,7 +51,11 @@ class _Encoder:
     """Token ids as bytes. Where no token can reach across the end of a word, each word is encoded only once."""
 
     def __init__(self, definition: str):
+        # A task has one core. The library's threads and their caches would also outlive it, and add up in the worker.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_at_words(json.loads(definition))
