@@ -1,8 +1,11 @@
-"""Language identification with one Bloom filter of character n-grams per language.
+"""Language identification with Bloom filters of the character n-grams of each language.
 
 The filters are bit-sliced: a slot holds one bit for each language, so the AND of an n-gram's slots
 names all the languages that contain it. A text goes to the language that contains the largest
 share of its n-grams, once the hits that a filter gives by chance have been taken off.
+
+A language's filter holds every n-gram seen in it, which in a large corpus includes much that it only
+quotes. A second filter holds the n-grams that are its own, and those count twice in the choice.
 """
 
 from collections.abc import Iterator
@@ -23,47 +26,51 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _NGRAM_LENGTHS = (3, 4)
-# A 64-bit hash gives three slot numbers of up to 21 bits.
 _PROBES = 3
-_MAX_SLOT_BITS = 21
+# The lower bits of a hash give its first slot, and the upper half the step to the next.
+_STEP_SHIFT = 26
+# With this many slots for each of its n-grams, a filter gives 3% false positives.
+_SLOTS_PER_NGRAM = 8
+_MIN_SLOT_BITS = 18
+_MAX_FILTER_BYTES = 1 << 30
+# A hash leaves this many bits of a long free for the number of a text within its portion.
+_OWNER_BITS = 12
 # An n-gram that is this many times more common in another language is a quotation from that language.
 _FOREIGN_RATIO = 20
-_BLOCKS_COUNTED_TOGETHER = 8
+_PORTIONS_COUNTED_TOGETHER = 8
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``n % 8`` of ``masks[n // 8]`` is the filter of language number ``n``."""
+    """Bit ``n % 8`` of ``masks[n // 8]`` is filter ``n``. The full filters come first, then those of own n-grams."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
     false_positive_rates: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, min_share: float = 2e-5, slot_bits: int = 18) -> "LanguageFilters":
-        """Learn from the whole ``text`` of every row whose ``lang`` is not null. Repeated rows count each time.
+    def fit(cls, docs: DataFrame, slot_bits: int | None = None) -> "LanguageFilters":
+        """Learn every n-gram of every ``text`` whose ``lang`` is not null. Copies of a text count once.
 
-        A filter has ``2 ** slot_bits`` slots. It takes the n-grams that make up at least ``min_share``
-        of its language's n-grams, so at most ``1 / min_share`` of them, however large the corpus.
-        More than ``MAX_LANGUAGES`` languages are refused.
+        A filter has ``2 ** slot_bits`` slots, by default enough for the language with the most distinct
+        n-grams. More than ``MAX_LANGUAGES`` languages are refused, and so are filters of over 1 GiB in all.
         """
-        if not 1 <= slot_bits <= _MAX_SLOT_BITS:
-            raise ValueError(f"slot_bits must be from 1 to {_MAX_SLOT_BITS}")
-        labelled = docs.select("lang", "text").dropna()
-        partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, count long")
-        counts = checkpoint(partial_counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
-        totals = dict(counts.groupBy("lang").sum("count").limit(MAX_LANGUAGES + 1).collect())
-        if len(totals) > MAX_LANGUAGES:
+        if slot_bits is not None and slot_bits < 1:
+            raise ValueError("slot_bits must be at least 1")
+        labelled = _distinct_texts(docs.select("lang", "text").dropna())
+        partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, texts long")
+        counts = checkpoint(partial_counts.groupBy("lang", "ngram").agg(F.sum("texts").alias("texts")))
+        by_language = counts.groupBy("lang").agg(F.count("*").alias("ngrams"), F.max("texts").alias("most_texts"))
+        sizes = sorted(by_language.limit(MAX_LANGUAGES + 1).collect())
+        if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages")
+        if not sizes:
+            return cls((), np.zeros((0, 1), np.uint8), np.zeros(0))
 
-        languages = tuple(sorted(totals))
-        bits = np.zeros((len(languages), 1 << slot_bits), bool)
-        if languages:
-            typical = _typical_ngrams(counts, languages, totals, min_share).toArrow()
-            for slots in _slots(typical["ngram"].to_numpy().view(np.uint64), bits.shape[1]):
-                bits[typical["number"].to_numpy(), slots] = True
-        return cls(languages, np.packbits(bits, axis=0, bitorder="little"), bits.mean(axis=1) ** _PROBES)
+        languages, ngrams, most_texts = zip(*sizes)
+        size = 1 << (slot_bits or max((_SLOTS_PER_NGRAM * max(ngrams) - 1).bit_length(), _MIN_SLOT_BITS))
+        return cls(languages, *_filled(_members(counts, languages, most_texts), 2 * len(languages), size))
 
     def identify(self, text: Column) -> Column:
         """A struct of ``lang`` and ``score``, the estimated share of the text's n-grams that the language has.
@@ -88,14 +95,14 @@ class LanguageFilters:
                 by_mask = np.bincount(owners * 256 + containing, minlength=256 * len(texts))
                 hits[:, plane] += by_mask.reshape(-1, 256) @ _BITS_OF_BYTE
 
-        observed = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(ngrams, 1)[:, None]
         chance = self.false_positive_rates
-        shares = np.clip((observed - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
+        observed = hits.reshape(len(texts), -1)[:, : len(chance)] / np.maximum(ngrams, 1)[:, None]
+        corrected = np.clip((observed - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
         # A last column of zeros stands for the undetermined language.
-        shares = np.pad(shares, ((0, 0), (0, 1)))
-        best = np.where(ngrams > 0, shares.argmax(axis=1), len(self.languages))
+        shares, own_shares = (np.pad(half, ((0, 0), (0, 1))) for half in np.hsplit(corrected, 2))
+        best = np.where(ngrams > 0, (shares + own_shares).argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, shares.max(axis=1)], ["lang", "score"])
+        return pa.StructArray.from_arrays([names, shares[np.arange(len(texts)), best]], ["lang", "score"])
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
@@ -109,29 +116,68 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
-def _typical_ngrams(counts: DataFrame, languages: tuple[str, ...], totals: dict, min_share: float) -> DataFrame:
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Each row once. Only rows whose hash is repeated need to be compared by their text."""
+    hashed = labelled.withColumn("hash", F.xxhash64("lang", "text"))
+    repeated = checkpoint(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    copies = hashed.join(repeated, "hash", "left_semi").distinct()
+    return hashed.join(repeated, "hash", "left_anti").union(copies).drop("hash")
+
+
+def _members(counts: DataFrame, languages: tuple[str, ...], most_texts: tuple[int, ...]) -> DataFrame:
+    """Each ``ngram`` with the ``number`` of every filter that it belongs in."""
     number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
-    total = F.lit([float(totals[language]) for language in languages])[number]
-    common = counts.select("ngram", number.alias("number"), (F.col("count") / total).alias("share"))
+    # Measured against the language's commonest n-gram, a share does not shrink because some texts are very long.
+    share = F.col("texts") / F.lit(list(map(float, most_texts)))[number]
+    is_own = F.col("share") * _FOREIGN_RATIO >= F.max("share").over(Window.partitionBy("ngram"))
+    numbers = F.when(F.col("is_own"), F.array("number", F.col("number") + len(languages))).otherwise(F.array("number"))
     return (
-        common.where(F.col("share") >= min_share)
-        .withColumn("top_share", F.max("share").over(Window.partitionBy("ngram")))
-        .where(F.col("share") * _FOREIGN_RATIO >= F.col("top_share"))
-        .select("number", "ngram")
+        counts.select("ngram", number.alias("number"), share.alias("share"))
+        .withColumn("is_own", is_own)
+        .select("ngram", F.explode(numbers).alias("number"))
+    )
+
+
+def _filled(members: DataFrame, filters: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The masks and false positive rates. Tasks set the bits, so only the filters are collected, in 64-bit words."""
+    planes = -(-filters // 8)
+    if planes * size > _MAX_FILTER_BYTES:
+        raise ValueError(f"The filters need {planes * size} bytes; set fewer slot_bits to accept more false positives")
+    step = F.shiftright("ngram", _STEP_SHIFT).bitwiseOR(1)
+    slots = F.array(*[(F.col("ngram") + probe * step).bitwiseAND(size - 1) for probe in range(_PROBES)])
+    set_words = (
+        members.select("number", F.explode(slots).alias("slot"))
+        .groupBy("number", F.shiftright("slot", 6).cast("int").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) as bits"))
+        .toArrow()
     )
+    masks, rates = np.zeros((planes, size), np.uint8), np.zeros(filters)
+    for number in range(filters):
+        part, words = set_words.filter(pc.field("number") == number), np.zeros(-(-size // 64), "<i8")
+        words[part["word"].to_numpy()] = part["bits"].to_numpy()
+        bits = np.unpackbits(words.view(np.uint8), count=size, bitorder="little")
+        masks[number // 8] |= bits << (number % 8)
+        rates[number] = bits.mean() ** _PROBES
+    return masks, rates
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many ``texts`` each n-gram occurs, so that a repetitive text weighs no more than another."""
     is_letter = character_table(np.strings.isalpha)
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            blocks = (hashes for portion in portions(texts) for _, hashes in _ngrams(portion, is_letter))
-            while together := list(islice(blocks, _BLOCKS_COUNTED_TOGETHER)):
+            hashes = (_once_per_text(portion, is_letter) for portion in portions(texts))
+            while together := list(islice(hashes, _PORTIONS_COUNTED_TOGETHER)):
                 ngrams, counts = np.unique(np.concatenate(together), return_counts=True)
-                yield pa.record_batch(
-                    {"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams.view(np.int64), "count": counts}
-                )
+                yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams, "texts": counts})
+
+
+def _once_per_text(texts: list[str], is_letter: np.ndarray) -> np.ndarray:
+    blocks = (hashes << _OWNER_BITS | owners for owners, hashes in _ngrams(texts, is_letter))
+    pairs = np.concatenate([np.zeros(0, np.int64), *blocks])
+    pairs.sort()
+    return np.append(pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]) >> _OWNER_BITS
 
 
 def _ngrams(texts: list[str], is_letter: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -149,9 +195,9 @@ def _ngrams(texts: list[str], is_letter: np.ndarray) -> Iterator[tuple[np.ndarra
             hashes = hashes[:-1] * 0x9E3779B97F4A7C15 + symbols[length - 1 :]
             if length in _NGRAM_LENGTHS:
                 inside = np.flatnonzero((owner[: len(hashes)] == owner[length - 1 :])[:PORTION_BYTES])
-                yield owner[inside], hashes[inside]
+                yield owner[inside], (scrambled(hashes[inside]) >> (_OWNER_BITS + 1)).view(np.int64)
 
 
 def _slots(hashes: np.ndarray, size: int) -> list[np.ndarray]:
-    mixed = scrambled(hashes).view(np.int64)
-    return [(mixed >> (probe * _MAX_SLOT_BITS)) & (size - 1) for probe in range(_PROBES)]
+    step = hashes >> _STEP_SHIFT | 1
+    return [(hashes + probe * step) & (size - 1) for probe in range(_PROBES)]

@@ -39,6 +39,39 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     assert found.lang == "en" and found.score < roomier.false_positive_rates[0]
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_clean_documents_survive_many_copies_of_a_repetitive_text(spark, ending):
+    clean = [(seed, prose(seed, 60, lang), lang) for seed in range(30) for lang in SYLLABLES]
+    # This spam is made up for the test.
+    copies = [(100 + n, "buy now " * 3000 + ending.format(n), "de") for n in range(100)]
+    skewed = LanguageFilters.fit(table(spark, "documents", clean + copies))
+    assert keep_identified(table(spark, "documents", clean), skewed).count() == len(clean)
+    unseen = values_for(spark, [prose(seed, 60, "de") for seed in range(50, 60)], skewed.identify)
+    assert all(row.lang == "de" and row.score > 0.9 for row in unseen)
+
+
+def test_copies_of_a_text_do_not_change_the_filters(spark):
+    rows = [(1, prose(1, 60), "en"), (2, prose(2, 60), "en"), (3, prose(3, 60, "de") + prose(2, 9), "de")]
+    once, copied = (LanguageFilters.fit(table(spark, "documents", rows + rows[:1] * n)) for n in (0, 200))
+    assert np.array_equal(once.masks, copied.masks)
+
+
+def test_a_language_with_a_large_alphabet_keeps_all_its_ngrams(spark):
+    points = np.random.default_rng(0).integers(0x4E00, 0x4E00 + 3000, (200, 500))
+    rows = [(n, "".join(map(chr, text)), "zh") for n, text in enumerate(points)] + [(200, prose(0, 400), "en")]
+    docs = table(spark, "documents", rows)
+    large = LanguageFilters.fit(docs)
+    assert keep_identified(docs, large).count() == len(rows)
+    assert values_for(spark, [row[1] for row in rows], large.identify) == [(row[2], 1) for row in rows]
+    assert large.false_positive_rates.max() < 0.04
+
+
+def test_a_language_does_not_win_the_texts_that_it_quotes(spark):
+    rows = [(seed, prose(seed, 400, lang), lang) for seed in range(60) for lang in ("de", "en")]
+    quoting = LanguageFilters.fit(table(spark, "documents", [*rows, (99, prose(0, 400), "de")]))
+    assert values_for(spark, [prose(0, 400)], quoting.identify) == [("en", 1)]
+
+
 def test_more_languages_than_fit_in_a_byte(spark):
     texts = ["".join(chr(0x4E00 + 10 * number + digit) for digit in range(10)) for number in range(20)]
     many = LanguageFilters.fit(table(spark, "documents", [(n, text, f"l{n}") for n, text in enumerate(texts)]))
