@@ -2,6 +2,9 @@
 
 Fixed limits suit one kind of text and ruin another. Here every language and source gets a robust
 estimate of how its documents usually look, and a document goes if it lies too far from that.
+
+The spread is never taken as less than the fixed scales below. Where a group varies less than they
+allow, as plain prose does, they set the limits and only the centre is the group's own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,7 @@ _SHARES = (
     ("n_letters", "word_chars", 0.08),
     ("n_capitals", "word_chars", 0.07),
     ("n_dup_lines", "n_words", 0.06),
+    ("n_dup_lines", "n_lines", 0.15),
     ("n_repeat_words", "n_words", 0.15),
 )
 _NEGLIGIBLE_LOG_WORD_LENGTH = 0.08

@@ -29,7 +29,7 @@ _PREDICTION_THRESHOLD = 0.7
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether they are usual for its language and source."""
-    return judge_documents(load(spark, data_dir, "documents")).drop("n_letters", "n_capitals")
+    return judge_documents(load(spark, data_dir, "documents")).drop("n_letters", "n_capitals", "n_lines")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,10 @@ def text_statistics(text: Column) -> Column:
     - ``n_dup_lines``: the lines with a word that equal an earlier line
     - ``n_repeat_words``: the words in a window of five words that occurs more than once, the first time included
     - ``n_letters``, and ``n_capitals`` among them
+    - ``n_lines``: the lines with a word
     """
     whole = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(whole, "\n"), has_word)
 
     def characters(character_class: str) -> Column:
         return F.length(F.regexp_replace(whole, f"[^{character_class}]+", ""))
@@ -28,10 +30,11 @@ def text_statistics(text: Column) -> Column:
             "n_words": F.size(all_words),
             "word_chars": F.length(F.array_join(all_words, "")),
             "n_symbols": characters("#*$%&|<>"),
-            "n_dup_lines": using(F.filter(F.split(whole, "\n"), has_word), _repeats),
+            "n_dup_lines": using(lines, _repeats),
             "n_repeat_words": using(_windows(all_words), _words_in_repeated),
             "n_letters": characters(r"\p{L}"),
             "n_capitals": characters(r"\p{Lu}"),
+            "n_lines": F.size(lines),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in named.items()])
 

@@ -67,3 +67,14 @@ def test_a_document_is_judged_among_its_peers(spark):
     assert {row.doc_id for row in judged if row.base_failed} == {1, 2, 3, 7, 8, 404, None}
     assert {row.doc_id for row in judged if row.kept == row.base_failed} == {400, 401, 403}
     assert [(row.kept, row.distance) for row in judged if row.doc_id == 4] == [(True, None)]
+
+
+def test_many_short_duplicate_lines_reject_a_long_text(spark):
+    def with_repeats(repeats: int) -> str:
+        # This page furniture is made up for the test.
+        return prose(0, 378, line_words=18).replace("\n", "\nread further\n", repeats)
+
+    rows = [(n, prose(n, 400), "en", "web") for n in range(40)]
+    rows += [(100, with_repeats(20), "en", "web"), (101, with_repeats(2), "en", "web")]
+    judged = judge_documents(table(spark, "documents", rows)).collect()
+    assert [(row.doc_id, row.base_failed) for row in judged if not row.kept] == [(100, False)]
