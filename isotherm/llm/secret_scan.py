@@ -1,8 +1,8 @@
 """Finding keys and passwords in text, with built-in functions only.
 
-Fixed patterns find the well-known shapes. Any other long token is put before two character Markov
-models, one of random strings and one of ordinary identifiers, and is a secret if the first explains
-it far better.
+Fixed patterns find the well-known shapes. Other tokens are put before two character Markov
+models, one of random strings and one of ordinary identifiers, and are secrets if the first explains
+them far better.
 """
 
 import operator
@@ -33,7 +33,9 @@ _RULES = {
     "access": _Rule("AKIA[A-Z0-9]{16,}"),
     "hex": _Rule("[0-9a-f]{24,}"),
 }
-_CANDIDATE = _Rule("[A-Za-z0-9+/_-]{16,}=*")
+_KEY_CHARACTERS = "A-Za-z0-9+/_-"
+_PASSWORD_SYMBOLS = "!@#$%^&*?~"
+_MIN_LENGTH = 10
 RULE_KINDS = tuple(_RULES)
 KINDS = (*RULE_KINDS, "random")
 
@@ -49,6 +51,7 @@ _RANDOM_ALPHABETS = (
     string.ascii_letters + string.digits,
     string.ascii_letters + string.digits + "+/",
     string.ascii_letters + string.digits + "-_",
+    string.ascii_letters + string.digits + _PASSWORD_SYMBOLS,
 )
 # Words that names in programs and paths are often made of.
 _PROGRAM_WORDS = """
@@ -68,13 +71,17 @@ table target template test text thread timeout type update user utils validate v
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """``log_ratios[a, b]`` says how much likelier character ``b`` follows ``a`` in a random string, as a logarithm."""
+    """``log_ratios[a, b]`` says how much likelier character ``b`` follows ``a`` in a random string, as a logarithm.
+
+    Tokens of ``min_length`` characters or more are scored, and are secrets from ``min_log_ratio`` upwards.
+    """
 
     log_ratios: np.ndarray
     min_log_ratio: float = 12.0
+    min_length: int = _MIN_LENGTH
 
     @classmethod
-    def fit(cls, samples: DataFrame, smoothing: float = 0.02) -> "SecretScanner":
+    def fit(cls, samples: DataFrame, smoothing: float = 0.02, min_length: int = _MIN_LENGTH) -> "SecretScanner":
         """Count the character pairs in every ``token``, for the model that the boolean ``is_random`` names.
 
         Rows with a null are passed over. ``smoothing`` is the probability that each model keeps
@@ -88,7 +95,7 @@ class SecretScanner:
             counts[is_random, transition] = count
         counts = counts.reshape(2, _STATES, _STATES) + 1e-9
         ordinary, random = (1 - smoothing) * counts / counts.sum(axis=2, keepdims=True) + smoothing / _STATES
-        return cls(np.log(random / ordinary).round(4))
+        return cls(np.log(random / ordinary).round(4), min_length=min_length)
 
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood of a token as a random string, less that as an ordinary identifier."""
@@ -100,20 +107,26 @@ class SecretScanner:
 
         Every match of a pattern is there, even where patterns overlap. The models add the kind
         ``random``, unless a pattern has marked that whole token. A null or empty text has no spans.
+
+        A token with password symbols is scored both whole and in the parts between them, so that
+        ordinary text next to a key, as in a URL, cannot hide it.
         """
         whole = F.coalesce(text, F.lit(""))
         by_rule = [
             _spans(whole, kind, rule, lambda secret, least=rule.min_length: F.length(secret) >= least)
             for kind, rule in _RULES.items()
         ]
-        by_model = _spans(whole, "random", _CANDIDATE, lambda token: self.log_ratio(token) >= self.min_log_ratio)
-        return using(F.sort_array(F.concat(*by_rule, by_model)), _without_repeats)
+        by_model = [
+            _spans(whole, "random", rule, lambda token: self.log_ratio(token) >= self.min_log_ratio)
+            for rule in _candidates(self.min_length)
+        ]
+        return using(F.sort_array(F.concat(*by_rule, *by_model)), _without_repeats)
 
 
 def labelled_samples(docs: DataFrame, size: int = 5000) -> DataFrame:
     """``token`` and ``is_random``: training samples for a corpus that comes without any.
 
-    There are ``size`` random strings in the usual alphabets of keys. The ordinary identifiers are
+    There are ``size`` random strings in the usual alphabets of keys and passwords. The ordinary identifiers are
     written in the usual styles, from ``size`` phrases of program words and from short excerpts of at
     most ``size`` documents, so that the long words of the corpus's own languages count as ordinary.
     """
@@ -130,6 +143,12 @@ def labelled_samples(docs: DataFrame, size: int = 5000) -> DataFrame:
 
     snake = F.lower(F.array_join("words", "_"))
     number = F.pmod(F.xxhash64("words"), F.lit(10**8)).cast("string")
+
+    def symbol(place: Column) -> Column:
+        return F.lit(list(_PASSWORD_SYMBOLS))[F.pmod(F.xxhash64("words", place), len(_PASSWORD_SYMBOLS)).cast("int")]
+
+    # Symbols also stand between plain words and in runs, so they must not be evidence by themselves.
+    punctuated = F.array_join(F.transform("words", lambda word, place: F.concat(symbol(place), word)), "")
     styles = F.array(
         snake,
         F.upper(snake),
@@ -137,11 +156,19 @@ def labelled_samples(docs: DataFrame, size: int = 5000) -> DataFrame:
         F.concat_ws("-", "words", number),
         F.array_join(F.transform("words", lambda word: F.initcap(word)), ""),
         number,
+        F.concat(punctuated, symbol(F.lit(-1)), symbol(F.lit(-2))),
     )
     ordinary = phrases.select(F.explode(styles).alias("token"), F.lit(False).alias("is_random"))
     return ordinary.union(numbers.select(random, F.lit(True)))
 
 
+def _candidates(min_length: int) -> tuple[_Rule, _Rule]:
+    """Runs of key characters, and runs that have at least one password symbol among them."""
+    key, either = f"[{_KEY_CHARACTERS}]", f"[{_PASSWORD_SYMBOLS}{_KEY_CHARACTERS}]"
+    with_symbol = f"(?<!{either})(?={key}*+[{_PASSWORD_SYMBOLS}])"
+    return _Rule(f"{key}{{{min_length},}}=*"), _Rule(f"{with_symbol}{either}{{{min_length},}}=*")
+
+
 def _transitions(token: Column) -> Column:
     """Each character with the one before it, as an index into a model. All beyond ASCII are one state."""
 
@@ -162,7 +189,9 @@ def _spans(text: Column, kind: str, rule: _Rule, accept: Callable[[Column], Colu
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
         start, order = end - F.length(secret), F.lit(KINDS.index(kind))
-        return F.when(accept(secret), F.struct(start.alias("start"), order.alias("kind"), end.alias("end")))
+        # Of two spans with the same start and kind, the longer sorts first.
+        fields = start.alias("start"), order.alias("kind"), (-end).alias("rank"), end.alias("end")
+        return F.when(accept(secret), F.struct(*fields))
 
     return F.coalesce(F.array_compact(using(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)), F.array())
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,27 @@ def test_the_models_tell_keys_from_identifiers(spark, scanner):
     assert sum(caught) >= 0.95 * len(keys)
 
 
+@pytest.mark.parametrize(("symbols", "length"), [("", 12), ("", 15), ("!@#$%^&*", 16)])
+def test_short_keys_and_passwords_with_symbols_are_found_whole(spark, scanner, symbols, length):
+    chance = random.Random(0)
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits + symbols, k=length)) for _ in range(200)]
+    found = values_for(spark, [f"use {key} here" for key in keys], scanner.find)
+    assert sum(spans == [("random", 4, 4 + length, False)] for spans in found) >= 0.9 * len(keys)
+
+
+def test_symbols_neither_make_a_secret_nor_hide_one(spark, scanner):
+    ordinary = ["wonderful!!!", "someone@example.org", "**important**", "#" * 30, "index?page&size", "getUserName"]
+    assert values_for(spark, ordinary, scanner.find) == [[]] * len(ordinary)
+    before = "internationalization&" * 10
+    assert values_for(spark, [f"{before}q8Zr2LxV0pTk7Hw3"], scanner.find) == [[("random", 210, 226, False)]]
+
+
+def test_the_least_length_of_a_token_can_be_set(spark, scanner):
+    stricter = SecretScanner(scanner.log_ratios, min_length=11)
+    assert values_for(spark, ["q8Zr2LxV0p"], scanner.find) == [[("random", 0, 10, False)]]
+    assert values_for(spark, ["q8Zr2LxV0p"], stricter.find) == [[]]
+
+
 def test_a_secret_that_a_pattern_found_is_not_reported_again(spark, scanner):
     text = "token = 'q8Zr2LxV0pTk7Hw3Nb5Y' and 7fQx9ZkW2mVb4JtR8yLc3HdP"
     assert values_for(spark, [text], scanner.find) == [[("assign", 9, 29, True), ("random", 35, 59, False)]]
