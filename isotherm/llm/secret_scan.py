@@ -102,7 +102,7 @@ class SecretScanner:
         table = constant_array(self.log_ratios.ravel().tolist(), "double")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, transition: so_far + table[transition])
 
-    def find(self, text: Column) -> Column:
+    def find(self, text: Column, whole_matches: bool = False) -> Column:
         """The spans of the secrets in a whole text, by start and then in the order of ``KINDS``.
 
         Every match of a pattern is there, even where patterns overlap. The models add the kind
@@ -110,10 +110,12 @@ class SecretScanner:
 
         A token with password symbols is scored both whole and in the parts between them, so that
         ordinary text next to a key, as in a URL, cannot hide it.
+
+        The span of an assignment is its value, which suits redaction. With ``whole_matches`` it starts at the name.
         """
         whole = F.coalesce(text, F.lit(""))
         by_rule = [
-            _spans(whole, kind, rule, lambda secret, least=rule.min_length: F.length(secret) >= least)
+            _spans(whole, kind, rule, lambda secret, least=rule.min_length: F.length(secret) >= least, whole_matches)
             for kind, rule in _RULES.items()
         ]
         by_model = [
@@ -178,7 +180,9 @@ def _transitions(token: Column) -> Column:
     return using(F.transform(F.split(token, ""), lambda one: F.least(F.ascii(one), F.lit(_STATES - 1))), paired)
 
 
-def _spans(text: Column, kind: str, rule: _Rule, accept: Callable[[Column], Column]) -> Column:
+def _spans(
+    text: Column, kind: str, rule: _Rule, accept: Callable[[Column], Column], whole_matches: bool = False
+) -> Column:
     """The matches whose secret ``accept`` approves. The lengths of all earlier matches and gaps give a position."""
 
     def located(matches: Column) -> Column:
@@ -188,7 +192,7 @@ def _spans(text: Column, kind: str, rule: _Rule, accept: Callable[[Column], Colu
 
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        start, order = end - F.length(secret), F.lit(KINDS.index(kind))
+        start, order = end - F.length(match if whole_matches else secret), F.lit(KINDS.index(kind))
         # Of two spans with the same start and kind, the longer sorts first.
         fields = start.alias("start"), order.alias("kind"), (-end).alias("rank"), end.alias("end")
         return F.when(accept(secret), F.struct(*fields))

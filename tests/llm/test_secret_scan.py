@@ -27,14 +27,14 @@ IDENTIFIERS = [
 ]
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     rules = {
         "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
         "access": ("AKIA[A-Z0-9]+", 0, 20),
         "hex": ("[0-9a-f]+", 0, 24),
     }
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in rules.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -104,7 +104,19 @@ def test_without_samples_only_the_patterns_apply_and_no_python_runs(spark):
 def test_the_query_reports_the_pattern_matches_of_the_sample_corpus(spark, sample_dir):
     report = {row.doc_id: row for row in queries.secrets(spark, sample_dir).collect()}
     for document in read_rows(sample_dir, "documents"):
-        spans = plain_spans(document["text"])
+        spans = plain_spans(document["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in RULE_KINDS]
         assert report[document["doc_id"]][1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, folder):
+    expected = {
+        "😀 Password : 'abcdef'": (1, 0, 0, "assign:2:20"),
+        f"token={'0' * 24} apikey=AKIA{'A' * 16}": (2, 1, 1, "assign:0:30,hex:6:30,assign:31:58,access:38:58"),
+        "password = abcde": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(expected)).write.parquet(f"{folder}/documents.parquet")
+    report = [row[1:] for row in sorted(queries.secrets(spark, folder).collect())]
+    assert report == [(*n, hashlib.sha256(listed.encode()).hexdigest(), listed) for *n, listed in expected.values()]
