@@ -17,7 +17,7 @@ from isotherm.operators.proximity import nearest_places
 from isotherm.operators.quality import has_sound_time
 from isotherm.operators.quantiles import exact_percentiles
 from isotherm.operators.series import along_series, has_city_and_time
-from isotherm.operators.skew import balanced_join
+from isotherm.operators.skew import balanced_join, small_tasks
 from isotherm.workspace import checkpoint
 
 
@@ -54,20 +54,21 @@ def stale_locations(observations: DataFrame) -> DataFrame:
         1,
         lambda window: {"seconds": whole_seconds(F.lag("timestamp").over(window), F.col("timestamp"))},
     )
-    histogram = checkpoint(
-        intervals.where(F.col("seconds").isNotNull())
-        .groupBy("city", "seconds")
-        .agg(F.count("*").alias("count"), F.max("timestamp").alias("last_seen"))
-    )
     silence = whole_seconds(F.col("last_seen"), observations.agg(F.max("landed_at")).scalar())
-    return (
-        histogram.groupBy("city")
-        .agg(F.max("last_seen").alias("last_seen"))
-        .join(exact_percentiles(histogram, ["city"], "seconds", {"usual_seconds": 50}), "city")
-        .select(F.lit("1").alias("choice"), F.col("city").alias("city_text"), "last_seen", "usual_seconds")
-        .withColumn("overdue_seconds", silence - F.col("usual_seconds"))
-        .where(F.col("overdue_seconds") > 0)
-    )
+    with small_tasks(observations):
+        histogram = checkpoint(
+            intervals.where(F.col("seconds").isNotNull())
+            .groupBy("city", "seconds")
+            .agg(F.count("*").alias("count"), F.max("timestamp").alias("last_seen"))
+        )
+        return checkpoint(
+            histogram.groupBy("city")
+            .agg(F.max("last_seen").alias("last_seen"))
+            .join(exact_percentiles(histogram, ["city"], "seconds", {"usual_seconds": 50}), "city")
+            .select(F.lit("1").alias("choice"), F.col("city").alias("city_text"), "last_seen", "usual_seconds")
+            .withColumn("overdue_seconds", silence - F.col("usual_seconds"))
+            .where(F.col("overdue_seconds") > 0)
+        )
 
 
 def answer_from_history(lookups: DataFrame, observations: DataFrame, max_age_hours: int = 24) -> DataFrame:

@@ -9,6 +9,7 @@ from isotherm.functions.columns import all_of, any_of, names_where
 from isotherm.functions.geo import on_globe
 from isotherm.operators.quantiles import exact_percentiles
 from isotherm.operators.series import along_series, has_city_and_time, is_plausible, revised_series
+from isotherm.operators.skew import small_tasks
 from isotherm.records import BY_CITY, BY_LOCATION, TEMPERATURE_FIELDS
 from isotherm.workspace import checkpoint
 
@@ -107,7 +108,7 @@ def late_arrival_profile(observations: DataFrame, late_after_seconds: int = DAY
     """How long readings took to land, in seconds, per source and month of arrival."""
     key = ["source", "month_start"]
     delay, count = F.col("delay"), F.col("count")
-    histogram = checkpoint(
+    delays = (
         observations.where(F.col("timestamp").isNotNull())
         .groupBy(
             "source",
@@ -116,6 +117,8 @@ def late_arrival_profile(observations: DataFrame, late_after_seconds: int = DAY
         )
         .count()
     )
+    with small_tasks(observations):
+        histogram = checkpoint(delays)
     totals = histogram.groupBy(*key).agg(
         F.sum(count).alias("readings"),
         F.sum(F.when(delay < 0, count).otherwise(0)).alias("early"),

@@ -8,6 +8,7 @@ from pyspark.sql.window import WindowSpec
 
 from isotherm.functions.clock import DAY, HOUR, block_of, day_of, from_micros, to_micros
 from isotherm.operators.readings import keep_greatest
+from isotherm.operators.skew import spread_by_size
 from isotherm.records import HIGHEST_PLAUSIBLE, LOWEST_PLAUSIBLE
 
 # A window over single readings never covers more of a city than this.
@@ -73,10 +74,11 @@ def along_series(series: DataFrame, reach: int, columns: Callable[[WindowSpec],
         behind, ahead = (F.lead("timestamp", offset).over(in_block) for offset in (-rows, rows))
         return behind.isNotNull() & ahead.isNotNull()
 
-    blocked = series.withColumn("block", time_block()).withColumn("inner", deeper_than(reach))
+    by_block = spread_by_size(series.withColumn("block", time_block()), "city", "block")
+    blocked = by_block.withColumn("inner", deeper_than(reach))
     inner = blocked.withColumns(columns(in_block)).where("inner")
     ends = blocked.withColumn("unneeded", deeper_than(2 * reach)).where(~F.col("unneeded")).drop("unneeded")
-    outer = ends.withColumns(columns(across_blocks)).where(~F.col("inner"))
+    outer = spread_by_size(ends, "city").withColumns(columns(across_blocks)).where(~F.col("inner"))
     return inner.unionByName(outer).drop("block", "inner")
 
 

@@ -1,13 +1,20 @@
 """Keeping work evenly divided among tasks, even when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.workspace import session_setting
+
 # A key outside the thousand most frequent holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
 _ROWS_PER_SALT = 1000
+# In a sort or a hash table, narrow rows take more than ten times the space that they take in a file.
+_BYTES_PER_TASK = 8 << 20
+# With more tasks than this, keeping track of a shuffle costs more than letting each task spill.
+_MOST_TASKS = 1 << 16
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:
@@ -23,6 +30,41 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(_shuffle_tasks(rows), *key)
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to occupy every core, and to give each a fixed share of the files that ``rows`` come from."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [sources.apply(number).stats().sizeInBytes() for number in range(sources.size())]
+    tasks = sum(sizes) // _BYTES_PER_TASK + 1 if max(sizes) < unknown else _shuffle_tasks(rows)
+    return max(min(tasks, _MOST_TASKS), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_by_size(rows: DataFrame, *key: str) -> DataFrame:
+    """Divide rows by ``key`` so that more input makes more tasks, not larger ones."""
+    return rows.repartition(_tasks_for(rows), *key)
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within a block, scans and shuffles of ``rows`` take more tasks for more input, not larger ones.
+
+    This is for grouping by keys that hardly repeat, where a task holds all that it reads. Finer settings are kept.
+    """
+    spark = rows.sparkSession
+    conf = spark._jsparkSession.sessionState().conf()
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    advised = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(advisory))
+    # A shuffle is about three times the size of the same rows in columnar files.
+    tasks = max(conf.numShufflePartitions(), min(3 * _tasks_for(rows), _MOST_TASKS))
+    split = min(conf.filesMaxPartitionBytes(), _BYTES_PER_TASK)
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", str(split)),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(tasks)),
+        session_setting(spark, advisory, str(min(advised, _BYTES_PER_TASK))),
+    ):
+        yield
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's broadcast threshold, going by the size of their files.
 

@@ -1,6 +1,7 @@
 """Properties of the plans that matter once the data is large or one key dominates it."""
 
 import re
+import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -36,6 +37,32 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, no_broa
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def _most_tasks_in_a_stage(spark, action) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return max(stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (lookups.stale_locations, lookups.STALE_LOCATIONS_SQL),
+        (climate.resample_six_hourly, climate.RESAMPLE_SIX_HOURLY_SQL),
+    ],
+    ids=["stale_locations", "resample_six_hourly"],
+)
+def test_work_along_series_takes_as_many_tasks_as_its_input_calls_for(spark, monkeypatch, sample_dir, query, sql):
+    input_bytes = sum(spark.read.format("binaryFile").load(f"{sample_dir}/observations.parquet").toPandas()["length"])
+    monkeypatch.setattr(skew, "_BYTES_PER_TASK", input_bytes // 40, raising=False)
+    assert _most_tasks_in_a_stage(spark, lambda: assert_matches_sql(query(spark, sample_dir), sql, sample_dir)) >= 40
+
+
 def test_results_do_not_depend_on_broadcasting(spark, no_broadcasts, sample_dir):
     assert_matches_sql(geography.local_day_summary(spark, sample_dir), geography.LOCAL_DAY_SUMMARY_SQL, sample_dir)
     assert_matches_sql(lookups.nearest_place(spark, sample_dir), lookups.NEAREST_PLACE_SQL, sample_dir)
