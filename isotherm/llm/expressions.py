@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isotherm.functions.columns import using
+from isotherm.functions.columns import any_of, using
 
 
 def words(text: Column) -> Column:
@@ -15,8 +15,9 @@ def words(text: Column) -> Column:
 
 def split_at_spaces(text: Column) -> Column:
     """The words, with an empty one wherever white space is doubled or at an end."""
-    # Splitting at one fixed character is twice as fast as splitting at a pattern.
-    spaced = F.when(text.rlike(r"[\t-\r]"), F.regexp_replace(text, r"[\t-\r]", " ")).otherwise(text)
+    # Looking for fixed characters, and splitting at one, is far quicker than doing so with a pattern.
+    has_others = any_of(text.contains(space) for space in "\n\t\r\v\f")
+    spaced = F.when(has_others, F.regexp_replace(text, r"[\t-\r]", " ")).otherwise(text)
     return F.split(spaced, " ")
 
 

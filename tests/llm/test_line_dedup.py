@@ -6,6 +6,7 @@ import pytest
 
 from isotherm.llm import line_dedup, queries
 from isotherm.llm.line_dedup import deduplicate_lines, drop_duplicate_lines
+from isotherm.workspace import session_setting
 from tests.builders import read_rows
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from tests.sql_comparison import assert_same_rows
@@ -76,6 +77,33 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(verified) < 100
 
 
+def test_the_position_filter_admits_exactly_the_sizes_that_can_still_match(spark):
+    cases = [(size, position) for size in range(1, 60) for position in range(size // 5 + 1)]
+    rows = table(spark, "size int, position int", cases)
+    largest = line_dedup._Threshold(Fraction(4, 5)).largest_partner(rows["size"], rows["position"])
+    for size, position, found in rows.select("*", largest).collect():
+        assert found == max(other for other in range(100) if 5 * (size - position) >= 4 * (other + position))
+
+
+def test_words_are_counted_in_few_tables_however_finely_files_are_split(spark, monkeypatch, folder):
+    texts = [prose(number, 50) for number in range(200)]
+    documents(spark, texts).repartition(100).write.parquet(f"{folder}/docs")
+    docs, scans, store = spark.read.parquet(f"{folder}/docs"), {}, line_dedup.checkpoint
+
+    def noting_scans(rows):
+        scans[tuple(rows.columns)] = docs.select("text").rdd.getNumPartitions()
+        return store(rows)
+
+    monkeypatch.setattr(line_dedup, "checkpoint", noting_scans)
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "16m"),
+        session_setting(spark, "spark.sql.files.minPartitionNum", "1"),
+    ):
+        assert_same_rows(deduplicate_lines(docs).collect(), plain_dedup(list(enumerate(texts))))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert scans["bucket", "frequency"] <= 4 < max(scans.values())
+
+
 def test_the_query_on_a_sample_corpus(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(f"{data_root}/sf0.001", "documents")]
     assert_same_rows(queries.deduplicated_lines(spark, f"{data_root}/sf0.001").collect(), plain_dedup(rows))
