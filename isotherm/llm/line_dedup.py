@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.columns import computed_once, total, using
-from isotherm.llm.expressions import constant_array, document_key, has_word, split_at_spaces, words
+from isotherm.functions.columns import any_of, computed_once, total, using
+from isotherm.llm.expressions import constant_array, document_key, has_word, words
 from isotherm.operators.skew import balanced_join
 from isotherm.workspace import checkpoint, session_setting
 
@@ -32,6 +32,8 @@ _ANCHORS = 2
 _EARLIEST_PER_ANCHOR = 32
 # Fewer lines than this have so few pairs that the join can have them.
 _CROWD = 4
+# The documents whose text is needed are marked in at most 2 to the power of this many 64-bit slots.
+_SLOT_BITS = 18
 _PLACE = ("line_id", "document", "line_no")
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
@@ -167,12 +169,14 @@ def _frequency_masks(texts: DataFrame) -> Column:
     # Every task fills and sends a table of all buckets. It should fit Spark's quick hash map, and cover much text.
     with (
         session_setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", str(_BUCKET_BITS)),
+        # Kept in columns, the table is less than half as large, so that fewer lookups have to wait for memory.
+        session_setting(spark, "spark.sql.codegen.aggregate.map.vectorized.enable", "true"),
         session_setting(spark, "spark.sql.files.maxPartitionBytes", "128m"),
     ):
         counts = checkpoint(
             texts.select(F.explode_outer(F.split("text", "\n")).alias("line"))
             .select(F.explode_outer(F.split(spaced, " ")).alias("word"))
-            .groupBy(_bucket(F.xxhash64("word")).alias("bucket"))
+            .groupBy(_bucket(F.xxhash64("word")).cast("int").alias("bucket"))
             .agg(F.least(F.ceil(1.5 * F.log2(F.count("*"))), F.lit(63)).alias("frequency"))
         )
     every_bucket = spark.range(_COUNT_BUCKETS).toDF("bucket").join(counts, "bucket", "left").fillna(0)
@@ -192,14 +196,15 @@ def _distinct_sets(texts: DataFrame, threshold: _Threshold) -> DataFrame:
     Sets are told apart by 96 bits of hash.
     """
     masks = _frequency_masks(texts)
+    # Inside a lambda, looking a number up is quicker than working it out.
+    at_top = F.array(*[F.expr(f"shiftleft({mask}L, {64 - _FREQUENCY_BITS})") for mask in range(2**_FREQUENCY_BITS)])
 
     def token(word_hash: Column) -> Column:
-        mask = F.shiftleft(masks[_bucket(word_hash)].cast("long"), 64 - _FREQUENCY_BITS)
         # Spark sorts an array far more quickly if it can tell that no element is null.
-        return F.coalesce(mask, F.lit(0)).bitwiseXOR(word_hash)
+        return F.coalesce(at_top[masks[_bucket(word_hash)]], F.lit(0)).bitwiseXOR(word_hash)
 
     # The arrays pass through as few lambdas as possible, because Spark generates no code for those.
-    hashes = F.transform(split_at_spaces(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
     token_set = F.array_remove(F.array_distinct(F.transform(hashes, token)), token(F.xxhash64(F.lit(""))))
     tokens = F.col("tokens")
     length = threshold.probing_length(F.size(tokens))
@@ -214,7 +219,7 @@ def _distinct_sets(texts: DataFrame, threshold: _Threshold) -> DataFrame:
         F.array(*anchors).alias("anchors"),
     )
     return (
-        texts.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+        texts.select("document", F.posexplode_outer(_spaced_lines(F.col("text"))).alias("line_no", "line"))
         .withColumn("tokens", F.sort_array(token_set))
         .select(F.xxhash64(tokens).alias("set_hash"), F.hash(tokens).alias("set_check"), line.alias("line"))
         .groupBy("set_hash", "set_check")
@@ -226,6 +231,12 @@ def _distinct_sets(texts: DataFrame, threshold: _Threshold) -> DataFrame:
     )
 
 
+def _spaced_lines(text: Column) -> Column:
+    """The lines of a text, with a space for every other kind of white space."""
+    has_others = any_of(text.contains(space) for space in "\t\r\v\f")
+    return F.split(F.when(has_others, F.regexp_replace(text, r"[\t\x0B-\r]", " ")).otherwise(text), "\n")
+
+
 def _bitmap(tokens: Column, half: int) -> Column:
     """One half of 128 bits, of which every token flips one."""
     own = [*(1 << place for place in range(63)), -(1 << 63)]
@@ -302,13 +313,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: _T
 
 def _fetched(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows that have a ``document`` and a ``line_no``, with the text of that ``line``. Few lines ever need theirs."""
-    by_document = _per_document(wanted, F.collect_list(F.struct(*wanted.drop("document").columns)).alias("wanted"))
+    rows = F.collect_list(F.struct(*wanted.drop("document").columns))
+    by_document = checkpoint(_per_document(wanted, rows.alias("wanted")))
 
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
     picked = F.inline_outer(using(F.split("text", "\n"), pick))
-    return texts.join(by_document, "document").select("document", picked).distinct()
+    return _possibly_among(texts, by_document).join(by_document, "document").select("document", picked).distinct()
+
+
+def _possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Without a shuffle, the texts of all ``wanted`` documents, and the others that share a bit of a bitmap with one.
+
+    The bitmap's size is bounded, so it lets more others through once many millions of documents are wanted.
+    """
+    text_hash = F.col("document.text_hash")
+    slot = F.shiftrightunsigned(text_hash, 64 - _SLOT_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), text_hash.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(bitmap), (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
 
 
 def _word_set(line: str) -> Column:

@@ -5,6 +5,7 @@ from fractions import Fraction
 import pytest
 
 from isotherm.llm import line_dedup, queries
+from isotherm.llm.expressions import document_key
 from isotherm.llm.line_dedup import deduplicate_lines, drop_duplicate_lines
 from isotherm.workspace import session_setting
 from tests.builders import read_rows
@@ -104,6 +105,24 @@ def test_words_are_counted_in_few_tables_however_finely_files_are_split(spark, m
     assert scans["bucket", "frequency"] <= 4 < max(scans.values())
 
 
+def test_every_kind_of_white_space_ends_a_word_and_only_a_line_feed_ends_a_line(spark):
+    texts = ["a b c", *(f"own{n}\n{space}c{space}b{space} a{space}\n{space}" for n, space in enumerate("\t\r\v\f\xa0"))]
+    result = deduplicate_lines(documents(spark, texts)).collect()
+    assert_same_rows(result, plain_dedup(list(enumerate(texts))))
+    assert sorted(row.doc_id for row in result if row.removed_lines) == [1, 2, 3, 4]
+
+
+def test_only_the_texts_that_are_needed_are_shuffled_to_fetch_a_few_lines(spark):
+    docs = documents(spark, [f"first {number}\nsecond {number}" for number in range(2000)])
+    texts = docs.select(document_key().alias("document"), "text")
+    wanted = texts.where("document.doc_id % 200 = 0").selectExpr("document", "1 AS line_no")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        fetched = line_dedup._fetched(wanted, texts)
+        assert sorted(row.line for row in fetched.collect()) == sorted(f"second {n}" for n in range(0, 2000, 200))
+    plan = spark._jvm.PythonSQLUtils.explainString(fetched._jdf.queryExecution(), "formatted")
+    assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+)", plan))) == 10
+
+
 def test_the_query_on_a_sample_corpus(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(f"{data_root}/sf0.001", "documents")]
     assert_same_rows(queries.deduplicated_lines(spark, f"{data_root}/sf0.001").collect(), plain_dedup(rows))
