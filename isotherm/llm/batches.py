@@ -14,13 +14,19 @@ PORTION_BYTES = 1 << 18
 _ROW_BYTES = 128
 
 
-def portions(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in order, null as empty, in lists of about ``PORTION_BYTES``. No text is cut."""
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in order, in arrays of about ``size`` bytes. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    portion = np.cumsum(np.maximum(sizes, _ROW_BYTES), dtype=np.int64) // PORTION_BYTES
+    portion = np.cumsum(np.maximum(sizes, _ROW_BYTES), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield [text or "" for text in texts[start:end].to_pylist()]
+        yield texts[start:end]
+
+
+def portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, null as empty, in lists of about ``PORTION_BYTES``. No text is cut."""
+    for portion in slices(texts, PORTION_BYTES):
+        yield [text or "" for text in portion.to_pylist()]
 
 
 def map_texts(text: Column, prepare: Callable[[], Callable[[list[str]], pa.Array]], result_type: str) -> Column:

@@ -3,17 +3,19 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from isotherm.llm.batches import portions
+from isotherm.llm.batches import character_table, portions, slices
 
 # How token ids are laid out in a binary column.
 TOKEN_TYPE = np.dtype("<u4")
@@ -22,7 +24,9 @@ _PIECES_TYPE = "doc_id long, piece int, start long, length long, token_ids binar
 _PIECES_ARROW_TYPE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
 )
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+# Each slice of texts takes one pass over the remembered words, so it should not be much smaller than they are.
+_SLICE_BYTES = 1 << 22
+_REMEMBERED_BYTES = 1 << 23
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_PHRASE = 200
 
@@ -59,40 +63,95 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_at_words(json.loads(definition))
-        self.known: dict[str, bytes] = {}
+        self.known = self.known_ids = pa.array([], pa.large_binary())
         if self.by_word:
             self.token_bytes = _token_bytes(self.tokenizer)
+            self.word_ends = _WordEnds(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Words stay in Arrow arrays, as an object for each costs more than tokenizing does."""
         if not self.by_word:
             return self._encode_each(texts)
 
-        split = list(map(_SPACE_AFTER_WORD.split, texts))
-        openings = self._encode_each([words.pop(0) for words in split])
-        self._learn(set().union(*split).difference(self.known))
-        encoded = [opening + b"".join(map(self.known.__getitem__, words)) for opening, words in zip(openings, split)]
+        data, text_bounds = _joined(texts.fill_null(""))
+        is_bound = self.word_ends.mark(data)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        words = _divided(data, word_bounds).dictionary_encode()
+        ids, id_bounds = _joined(self._look_up(words.dictionary).take(words.indices))
+        return _divided(ids, id_bounds[word_bounds.searchsorted(text_bounds)]).to_pylist()
+
+    def _encode_each(self, texts: pa.Array) -> list[bytes]:
+        return [
+            np.array(encoding.ids, TOKEN_TYPE).tobytes()
+            for portion in portions(texts)
+            for encoding in self.tokenizer.encode_batch_fast(portion, add_special_tokens=False)
+        ]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those that are not known yet are encoded, and remembered while there is room."""
+        matches = pc.index_in(self.known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        unknown = words.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(unknown))
+        known = pa.concat_arrays([self.known, unknown])
+        known_ids = pa.concat_arrays([self.known_ids, self._encode_words(unknown)])
         # Common words turn up early, so the latest arrivals are the ones to forget.
-        while len(self.known) > _REMEMBERED_WORDS:
-            self.known.popitem()
-        return encoded
+        kept = min(_REMEMBERED_WORDS, _joined(known)[1].searchsorted(_REMEMBERED_BYTES, "right") - 1)
+        self.known, self.known_ids = known[:kept], known_ids[:kept]
+        return known_ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. That is far quicker in phrases, which the tokens' lengths then divide."""
+        data, word_bounds = _joined(words)
+        # A phrase has to end where a token could reach from one word into the next.
+        ends_phrase = ~self.word_ends.mark(data)[word_bounds]
+        ends_phrase[::_WORDS_PER_PHRASE] = True
+        phrases = _divided(data, word_bounds[ends_phrase]).cast(pa.large_string())
+        ids = np.frombuffer(b"".join(self._encode_each(phrases)), TOKEN_TYPE)
+        return _divided(ids, self.token_bytes[ids].cumsum().searchsorted(word_bounds, "right") * TOKEN_TYPE.itemsize)
+
+
+class _WordEnds:
+    """Places in UTF-8 text where a byte-level tokenizer starts afresh, whatever stands further left or right.
+
+    They lie before ASCII white space that follows anything but white space, and before ASCII punctuation that
+    follows an ASCII letter or digit, unless that punctuation is part of one of the ``added_tokens``.
+    """
+
+    def __init__(self, added_tokens: Iterable[str]):
+        spaces = [chr(point).encode() for point in np.flatnonzero(character_table(np.strings.isspace))]
+        self.wide_space_endings = [int.from_bytes(space[-2:]) for space in spaces if len(space) > 1]
+        # A word ends between two bytes if the first one's bits in ``before`` meet the second one's in ``after``.
+        space, punctuation = 1, 2
+        self.before, self.after = np.full(256, space, np.uint8), np.zeros(256, np.uint8)
+        self.before[[ord(narrow) for narrow in spaces if len(narrow) == 1]] = 0
+        self.before[list(map(ord, string.ascii_letters + string.digits))] |= punctuation
+        self.after[list(map(ord, string.whitespace))] = space
+        self.after[list(map(ord, set(string.punctuation).difference(*added_tokens)))] = punctuation
+
+    def mark(self, data: np.ndarray) -> np.ndarray:
+        """Whether each place from 0 to ``len(data)`` is such a place. The first and the last are not."""
+        ends = np.zeros(len(data) + 1, bool)
+        ends[1:-1] = self.before[data[:-1]] & self.after[data[1:]]
+        wide = np.flatnonzero(ends[1:] & (data > 127))
+        ends[wide + 1] = ~np.isin(data[wide - 1].astype(np.int32) << 8 | data[wide], self.wide_space_endings)
+        return ends
+
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
+def _joined(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binary values, none of them null, and the bounds of the values in them, from 0."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, values.offset + len(values) + 1)[values.offset :]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
-    def _learn(self, unknown: set[str]) -> None:
-        """Encode words, each after a space. That is far quicker in phrases, which the tokens' lengths then divide."""
-        # Trailing white space would be tokenized together with the next word's space.
-        endings = {word for word in unknown if not word or word[-1].isspace()}
-        self.known.update(zip(endings, self._encode_each([f" {ending}" for ending in endings])))
 
-        words = list(unknown - endings)
-        phrases = [" " + " ".join(words[at : at + _WORDS_PER_PHRASE]) for at in range(0, len(words), _WORDS_PER_PHRASE)]
-        ids = b"".join(self._encode_each(phrases))
-        token_ends = self.token_bytes[np.frombuffer(ids, TOKEN_TYPE)].cumsum()
-        word_ends = (np.fromiter(map(len, map(str.encode, words)), np.int64) + 1).cumsum()
-        cuts = (token_ends.searchsorted(word_ends, "right") * TOKEN_TYPE.itemsize).tolist()
-        self.known.update(zip(words, [ids[start:end] for start, end in zip([0, *cuts], cuts)]))
+def _divided(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each two bounds as binary values, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
@@ -111,7 +170,10 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["model"].get("dropout")
-        and not any(added["rstrip"] or re.search(r"\s", added["content"]) for added in definition["added_tokens"])
+        and not any(
+            added["lstrip"] or added["rstrip"] or added["single_word"] or re.search(r"\s", added["content"])
+            for added in definition["added_tokens"]
+        )
     )
 
 
@@ -122,7 +184,7 @@ def _cut_documents(
     ending = np.array(end_id, TOKEN_TYPE).tobytes()
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
-        for texts in portions(batch["text"]):
+        for texts in slices(batch["text"], _SLICE_BYTES):
             pieces = []
             for encoded, doc_id in zip(encoder.encode(texts), doc_ids):
                 ids = np.frombuffer(encoded + ending, TOKEN_TYPE)
