@@ -112,6 +112,22 @@ def test_every_kind_of_white_space_ends_a_word_and_only_a_line_feed_ends_a_line(
     assert sorted(row.doc_id for row in result if row.removed_lines) == [1, 2, 3, 4]
 
 
+def test_white_space_is_looked_for_in_bytes_and_never_found_inside_a_wide_character(spark, monkeypatch):
+    plans, store = [], line_dedup.checkpoint
+
+    def noting_plans(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(line_dedup, "checkpoint", noting_plans)
+    wide = "\u0909 \u0d0d \u010b \u010c"
+    texts = [wide, f"\r{wide}\t\u010c\v x\f", f"{wide}\ty\tz", "a b", *(f"a{letter}b" for letter in wide.split())]
+    result = deduplicate_lines(documents(spark, texts).repartition(2)).collect()
+    assert_same_rows(result, plain_dedup(list(enumerate(texts))))
+    assert [row.doc_id for row in result if row.removed_lines] == [1]
+    assert not any("Contains(" in plan for plan in plans)
+
+
 def test_only_the_texts_that_are_needed_are_shuffled_to_fetch_a_few_lines(spark):
     docs = documents(spark, [f"first {number}\nsecond {number}" for number in range(2000)])
     texts = docs.select(document_key().alias("document"), "text")
