suspect_readings: stitch blocks of time with less shuffle

Symptom: suspect_readings wrote three times its input to shuffles and read back four times its input.
Evidence: On 3.6 million rows (0.07 GB), the 71 MB shuffle into 14-day blocks carried two derived columns and was read twice, and 2.26 of 3.18 million values were shuffled again as ends of blocks.
Fix: Blocks now travel as city, time and temperature and are read once; the search for a stuck run stops at the first change, so only flagged values and the few that a neighbouring block can affect move on. Repeats are still reduced before the first shuffle, and a busy city is still divided by block.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 657 s, shuffle 2.33 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6127 -> 2362 s, shuffle 14.79 -> 12.10 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 1198 -> 669 s, shuffle 2.25 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -86,22 +86,24 @@ def suspect_readings(
     ``spike_hours`` from each. A value is ``stuck`` in a run of ``stuck_length`` or more equal ones.
     """
     reach = max(stuck_length - 1, 1)
-    temp, at = F.col("temp"), F.col("at")
+    temp, at = F.col("temp"), to_micros(F.col("timestamp"))
 
     def flag(window: WindowSpec) -> dict[str, Column]:
         def neighbour(name: str, offset: int) -> Column:
             return F.lead(name, offset).over(window)
 
-        close = all_of(F.abs(neighbour("at", side) - at) <= spike_hours * HOUR for side in (-1, 1))
+        def equal_in_a_row(side: int) -> Column:
+            differs = [~neighbour("temp", side * step).eqNullSafe(temp) for step in range(1, reach + 1)]
+            return F.coalesce(*[F.when(stop, passed) for passed, stop in enumerate(differs)], F.lit(reach))
+
+        close = all_of(F.abs(to_micros(neighbour("timestamp", side)) - at) <= spike_hours * HOUR for side in (-1, 1))
         rises = [F.round(temp - neighbour("temp", side), 2) for side in (-1, 1)]
         spike = close & ((F.least(*rises) > spike_degrees) | (F.greatest(*rises) < -spike_degrees))
-        same = {offset: neighbour("temp", offset) == temp for offset in range(-reach, reach + 1)}
-        runs = [range(start, start + stuck_length) for start in range(1 - stuck_length, 1)]
-        stuck = any_of(all_of(same[offset] for offset in run) for run in runs)
+        stuck = F.lit(stuck_length > 0) & (equal_in_a_row(-1) + 1 + equal_in_a_row(1) >= stuck_length)
         return {"flag": F.when(spike, "spike").when(stuck, "stuck")}
 
-    series = revised_series(observations).withColumn("at", to_micros(F.col("timestamp")))
-    return along_series(series, reach, flag).where(F.col("flag").isNotNull()).drop("at")
+    series = revised_series(observations)
+    return along_series(series, reach, flag, until_change_of="temp", where=F.col("flag").isNotNull())
 
 
 def late_arrival_profile(observations: DataFrame, late_after_seconds: int = DAY // SECOND) -> DataFrame:

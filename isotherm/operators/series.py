@@ -1,12 +1,14 @@
 """Each city's temperature series, and windows over it that no city is too large for."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from isotherm.functions.clock import DAY, HOUR, block_of, day_of, from_micros, to_micros
+from isotherm.functions.columns import all_of
 from isotherm.operators.readings import keep_greatest
 from isotherm.operators.skew import spread_by_size
 from isotherm.records import HIGHEST_PLAUSIBLE, LOWEST_PLAUSIBLE
@@ -60,26 +62,48 @@ def time_block() -> Column:
     return block_of(to_micros(F.col("timestamp")), BLOCK_LENGTH)
 
 
-def along_series(series: DataFrame, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
+def along_series(
+    series: DataFrame,
+    reach: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    until_change_of: str | None = None,
+    where: Column | None = None,
+) -> DataFrame:
     """Add ``columns(window)``, as if the window held a city's whole series in time order.
 
     The columns may look at most ``reach`` rows back or ahead, and a city's timestamps must be
     distinct. Rows deep inside a block of time find their neighbours in that block. The few near
     its ends find them in a second window, which holds only the ends of the city's blocks.
+
+    If the columns never look past the first row in which some value differs, name that value in
+    ``until_change_of``, and the ends are shorter. If only a few rows are wanted, select them with
+    ``where`` instead of afterwards, and the blocks are read once instead of twice.
     """
     in_block = Window.partitionBy("city", "block").orderBy("timestamp")
-    across_blocks = Window.partitionBy("city").orderBy("timestamp")
-
-    def deeper_than(rows: int) -> Column:
-        behind, ahead = (F.lead("timestamp", offset).over(in_block) for offset in (-rows, rows))
-        return behind.isNotNull() & ahead.isNotNull()
-
-    by_block = spread_by_size(series.withColumn("block", time_block()), "city", "block")
-    blocked = by_block.withColumn("inner", deeper_than(reach))
-    inner = blocked.withColumns(columns(in_block)).where("inner")
-    ends = blocked.withColumn("unneeded", deeper_than(2 * reach)).where(~F.col("unneeded")).drop("unneeded")
-    outer = spread_by_size(ends, "city").withColumns(columns(across_blocks)).where(~F.col("inner"))
-    return inner.unionByName(outer).drop("block", "inner")
+    inner, unneeded = F.col("inner"), F.col("unneeded")
+
+    def deeper_than(reaches: int) -> Column:
+        behind, ahead = (F.lead("timestamp", side * reaches * reach).over(in_block) for side in (-1, 1))
+        deep = behind.isNotNull() & ahead.isNotNull()
+        if until_change_of is None:
+            return deep
+        # Where the value changes with every row, the reach is a single row.
+        values = [F.lead(until_change_of, offset).over(in_block) for offset in range(-reaches, reaches + 1)]
+        return F.when(all_of(one != other for one, other in pairwise(values)), True).otherwise(deep)
+
+    # The block's number is added after the shuffle, which then does not carry it.
+    by_block = spread_by_size(series, "city", time_block()).withColumn("block", time_block())
+    blocked = by_block.withColumns({"inner": deeper_than(1), "unneeded": deeper_than(2)})
+    within_blocks = blocked.withColumns(columns(in_block))
+    if where is None:
+        across_blocks = Window.partitionBy("city").orderBy("timestamp")
+        outer = spread_by_size(blocked.where(~unneeded), "city").withColumns(columns(across_blocks)).where(~inner)
+        return within_blocks.where(inner).unionByName(outer).drop("block", "inner", "unneeded")
+
+    # A city's ends meet in the null block. Its other wanted rows stay divided by block, as there may be many.
+    kept = within_blocks.where(~unneeded | where).withColumn("block", F.when(unneeded, F.col("block")))
+    stitched = {name: F.when(inner, F.col(name)).otherwise(column) for name, column in columns(in_block).items()}
+    return spread_by_size(kept, "city", "block").withColumns(stitched).where(where).drop("block", "inner", "unneeded")
 
 
 def resample(observations: DataFrame, step_hours: int = 6, longest_gap_hours: int = 48) -> DataFrame:

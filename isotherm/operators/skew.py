@@ -39,7 +39,7 @@ def _tasks_for(rows: DataFrame) -> int:
     return max(min(tasks, _MOST_TASKS), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread_by_size(rows: DataFrame, *key: str) -> DataFrame:
+def spread_by_size(rows: DataFrame, *key: str | Column) -> DataFrame:
     """Divide rows by ``key`` so that more input makes more tasks, not larger ones."""
     return rows.repartition(_tasks_for(rows), *key)
 

@@ -4,9 +4,11 @@ import datetime
 import random
 from itertools import accumulate, groupby
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from isotherm.operators.quality import suspect_readings
 from isotherm.operators.quantiles import exact_percentiles
 from isotherm.operators.reply_cache import plan_cached_lookups
 from isotherm.operators.series import along_series
@@ -45,6 +47,42 @@ def test_neighbours_are_found_across_full_sparse_and_empty_blocks(spark):
     assert_same_rows(along_series(series, 3, neighbours).collect(), expected.collect(), tolerance=0)
 
 
+def _suspects(series: list[tuple], stuck_length: int) -> list[tuple]:
+    """The flagged values of one city's ``(time, temp)`` pairs, which are in time order."""
+    runs = [list(run) for _, run in groupby(series, key=lambda value: value[1])]
+    flags = {value: "stuck" for run in runs if 0 < stuck_length <= len(run) for value in run}
+    for (start, before), (time, temp), (end, after) in zip(series, series[1:], series[2:]):
+        close = max(time - start, end - time) <= datetime.timedelta(hours=48)
+        if close and (temp - max(before, after) > 15 or min(before, after) - temp > 15):
+            flags[time, temp] = "spike"
+    return [(*value, flag) for value, flag in flags.items()]
+
+
+@pytest.mark.parametrize("stuck_length", [0, 1, 2, 3, 6])
+def test_spikes_and_stuck_runs_are_found_wherever_blocks_end(spark, stuck_length):
+    rng = random.Random(14)
+    gaps = {"Dense": [1, 5], "Daily": [24, 48, 49], "Sparse": [100, 900], "": [1] * 8 + [30, 2000]}
+    rows, expected = [], []
+    for city in gaps:
+        runs = [[rng.choice([0.0, 1.0, 15.0, 16.0, 40.0])] * rng.choice([1] * 6 + [2, 5, 6, 25]) for _ in range(400)]
+        temps = [temp for run in runs for temp in run]
+        series = list(zip(_times(rng, len(temps), "hours", gaps[city]), temps))
+        rows += [observation(city, time, temp) for time, temp in series]
+        expected += [(city, *suspect) for suspect in _suspects(series, stuck_length)]
+    flagged = suspect_readings(frame(spark, "observations", rows), stuck_length=stuck_length)
+    assert_same_rows(flagged.collect(), expected)
+
+
+def test_nulls_repeats_and_revised_values_neither_break_nor_make_a_run(spark):
+    times = [at("2023-01-01", days=5 * number) for number in range(6)]
+    rows = [observation(city, time) for city in ("Alba", None) for time in times]
+    rows += [observation("Brin", time) for time in [*times[:5], None]] * 2
+    rows += [observation("Alba", at("2023-01-08"), temp) for temp in (None, float("nan"), 61.0)]
+    rows += [observation("Alba", times[2], 30.0, landed_at=earlier) for earlier in (times[1], None)]
+    flagged = suspect_readings(frame(spark, "observations", rows))
+    assert_same_rows(flagged.collect(), [("Alba", time, 10.0, "stuck") for time in times])
+
+
 def test_a_station_that_moves_back_and_forth_gets_unbroken_periods(spark):
     rng = random.Random(11)
     latitudes = [latitude for _ in range(60) for latitude in [float(rng.randrange(3))] * rng.choice([1, 2, 40])]

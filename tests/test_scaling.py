@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.operators import skew
+from isotherm.operators.quality import suspect_readings
 from isotherm.operators.skew import balanced_join
 from isotherm.queries import climate, geography, lookups, report
 from isotherm.sources import files
 from isotherm.workspace import checkpoint, new_folder, session_setting, shared_folder
+from tests.builders import at, frame, observation
 from tests.sql_comparison import assert_matches_sql, assert_same_rows
 
 
@@ -63,6 +65,35 @@ def test_work_along_series_takes_as_many_tasks_as_its_input_calls_for(spark, mon
     assert _most_tasks_in_a_stage(spark, lambda: assert_matches_sql(query(spark, sample_dir), sql, sample_dir)) >= 40
 
 
+def _shuffles(plan) -> list[tuple[int, int]]:
+    """The rows and columns of each shuffle that an executed plan reads, the last one first."""
+    children = plan.children()
+    below = [shuffle for number in range(children.size()) for shuffle in _shuffles(children.apply(number))]
+    if "Exchange" not in plan.nodeName():
+        return below
+    exchange = plan.child() if plan.nodeName() == "ReusedExchange" else plan
+    return [(exchange.longMetric("shuffleRecordsWritten").value(), plan.output().size()), *below]
+
+
+def test_suspect_readings_read_each_block_once_and_pass_on_only_its_ends(spark):
+    # Ten whole blocks of fourteen days, with every reading sent three times.
+    rows = [observation(timestamp=at("1970-01-01", days=day), temp=float(day % 3)) for day in range(140)] * 3
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        flagged = suspect_readings(frame(spark, "observations", rows))
+        assert flagged.collect() == []
+        (end_rows, _), *blocks, _ = _shuffles(flagged._jdf.queryExecution().executedPlan())
+    assert end_rows == 10 * 4
+    assert blocks == [(140, 3)]
+
+
+def test_a_city_that_is_stuck_throughout_is_still_divided_among_tasks(spark):
+    rows = [observation(timestamp=at("2023-01-01", hours=hour)) for hour in range(20_000)]
+    flagged = suspect_readings(frame(spark, "observations", rows))
+    sizes = [row["count"] for row in flagged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 2 * len(rows) / min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_results_do_not_depend_on_broadcasting(spark, no_broadcasts, sample_dir):
     assert_matches_sql(geography.local_day_summary(spark, sample_dir), geography.LOCAL_DAY_SUMMARY_SQL, sample_dir)
     assert_matches_sql(lookups.nearest_place(spark, sample_dir), lookups.NEAREST_PLACE_SQL, sample_dir)
