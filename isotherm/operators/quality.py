suspect_readings: keep the rows of the last sort narrow

Symptom: For cities that report rarely, the last sort of suspect_readings took more memory than it needs.
Evidence: Its rows carried a separate marker for values settled within their block. On 3.6 million rows in which every value ends a block, the event log of a local run shows 47.2 MB in the largest task of that sort.
Fix: A null flag now marks the values that wait for a neighbouring block, and the flag is a number until the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 657 s, shuffle 2.33 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6127 -> 2362 s, shuffle 14.79 -> 12.10 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 1198 -> 669 s, shuffle 2.25 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -100,10 +100,11 @@ def suspect_readings(
         rises = [F.round(temp - neighbour("temp", side), 2) for side in (-1, 1)]
         spike = close & ((F.least(*rises) > spike_degrees) | (F.greatest(*rises) < -spike_degrees))
         stuck = F.lit(stuck_length > 0) & (equal_in_a_row(-1) + 1 + equal_in_a_row(1) >= stuck_length)
-        return {"flag": F.when(spike, "spike").when(stuck, "stuck")}
+        # The flag is a number until the end, as its name would widen the rows that are sorted.
+        return {"flag": F.when(spike, 1).when(stuck, 2).otherwise(0)}
 
-    series = revised_series(observations)
-    return along_series(series, reach, flag, until_change_of="temp", where=F.col("flag").isNotNull())
+    flagged = along_series(revised_series(observations), reach, flag, until_change_of="temp", where=F.col("flag") > 0)
+    return flagged.withColumn("flag", F.when(F.col("flag") == 1, "spike").when(F.col("flag") == 2, "stuck"))
 
 
 def late_arrival_profile(observations: DataFrame, late_after_seconds: int = DAY // SECOND) -> DataFrame:

@@ -77,7 +77,8 @@ def along_series(
 
     If the columns never look past the first row in which some value differs, name that value in
     ``until_change_of``, and the ends are shorter. If only a few rows are wanted, select them with
-    ``where`` instead of afterwards, and the blocks are read once instead of twice.
+    ``where`` instead of afterwards, and the blocks are read once instead of twice. The columns
+    must then never be null, because null marks the rows that wait for the second window.
     """
     in_block = Window.partitionBy("city", "block").orderBy("timestamp")
     inner, unneeded = F.col("inner"), F.col("unneeded")
@@ -94,15 +95,15 @@ def along_series(
     # The block's number is added after the shuffle, which then does not carry it.
     by_block = spread_by_size(series, "city", time_block()).withColumn("block", time_block())
     blocked = by_block.withColumns({"inner": deeper_than(1), "unneeded": deeper_than(2)})
-    within_blocks = blocked.withColumns(columns(in_block))
     if where is None:
         across_blocks = Window.partitionBy("city").orderBy("timestamp")
         outer = spread_by_size(blocked.where(~unneeded), "city").withColumns(columns(across_blocks)).where(~inner)
-        return within_blocks.where(inner).unionByName(outer).drop("block", "inner", "unneeded")
+        return blocked.withColumns(columns(in_block)).where(inner).unionByName(outer).drop("block", "inner", "unneeded")
 
+    settled = blocked.withColumns({name: F.when(inner, column) for name, column in columns(in_block).items()})
     # A city's ends meet in the null block. Its other wanted rows stay divided by block, as there may be many.
-    kept = within_blocks.where(~unneeded | where).withColumn("block", F.when(unneeded, F.col("block")))
-    stitched = {name: F.when(inner, F.col(name)).otherwise(column) for name, column in columns(in_block).items()}
+    kept = settled.where(~unneeded | where).withColumn("block", F.when(unneeded, F.col("block")))
+    stitched = {name: F.coalesce(name, column) for name, column in columns(in_block).items()}
     return spread_by_size(kept, "city", "block").withColumns(stitched).where(where).drop("block", "inner", "unneeded")
 
 

@@ -81,8 +81,8 @@ def test_suspect_readings_read_each_block_once_and_pass_on_only_its_ends(spark):
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         flagged = suspect_readings(frame(spark, "observations", rows))
         assert flagged.collect() == []
-        (end_rows, _), *blocks, _ = _shuffles(flagged._jdf.queryExecution().executedPlan())
-    assert end_rows == 10 * 4
+        ends, *blocks, _ = _shuffles(flagged._jdf.queryExecution().executedPlan())
+    assert ends == (10 * 4, 5)
     assert blocks == [(140, 3)]
 
 
